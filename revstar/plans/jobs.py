@@ -2,51 +2,64 @@
 tables (``<folder>/<table>.parquet``) and returns its result as a DataFrame.
 
 Jobs whose result is a stored table write it into a warehouse in the
-session's shared folder and return the table as read back from storage.
+session's shared folder (``spark.checkpoint.dir``) layered over the input
+tables, and return the table as read back from storage. Jobs that depend on
+the clock take ``now``; it defaults to the current UTC time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revstar.plans import marts
+from revstar.functions.filenames import category_from_filename
+from revstar.functions.review_json import REVIEW_KEY, USER_KEY
+from revstar.plans import audits, ingest, marts, quality, runlog
+from revstar.plans.build import build_review_marts
 from revstar.plans.models import ReviewModels
+from revstar.plans.refresh import review_refresh_run
+from revstar.session import utc_now
+from revstar.sources import ledger as ledger_ops
 from revstar.sources.tables import read_table, seed_paths
-from revstar.sources.warehouse import open_warehouse
+from revstar.sources.warehouse import Warehouse, open_warehouse
+
+
+def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    return open_warehouse(spark, seeds=seed_paths(tables_dir))
 
 
 def _models(spark: SparkSession, tables_dir: str, stored: bool = False) -> ReviewModels:
     raw = read_table(spark, tables_dir, "reviews_raw")
-    store = open_warehouse(spark, seeds=seed_paths(tables_dir)) if stored else None
-    return ReviewModels(raw, store=store)
+    return ReviewModels(raw, store=_warehouse(spark, tables_dir) if stored else None)
+
+
+def _view(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    view = _models(spark, tables_dir).staging_view(name)
+    view.createOrReplaceTempView(name)
+    return view
 
 
-# -- staging views ------------------------------------------------------------
+# -- staging views --------------------------------------------------------------
 
 def stg_subscription_boxes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = _models(spark, tables_dir).staging_view("stg_subscription_boxes")
-    view.createOrReplaceTempView("stg_subscription_boxes")
-    return view
+    return _view(spark, tables_dir, "stg_subscription_boxes")
 
 
 def stg_gift_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = _models(spark, tables_dir).staging_view("stg_gift_cards")
-    view.createOrReplaceTempView("stg_gift_cards")
-    return view
+    return _view(spark, tables_dir, "stg_gift_cards")
 
 
 def stg_digital_music_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = _models(spark, tables_dir).staging_view("stg_digital_music")
-    view.createOrReplaceTempView("stg_digital_music")
-    return view
+    return _view(spark, tables_dir, "stg_digital_music")
 
 
-# -- star schema and marts ----------------------------------------------------
+# -- star schema and marts ------------------------------------------------------
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _models(spark, tables_dir)
-    store = open_warehouse(spark)
-    return store.replace(models.dim_products, "dim_products")
+    return open_warehouse(spark).replace(models.dim_products, "dim_products")
 
 
 def fact_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +73,7 @@ def dim_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _models(spark, tables_dir)
-    store = open_warehouse(spark)
-    return store.replace(models.product_analysis, "product_analysis")
+    return open_warehouse(spark).replace(models.product_analysis, "product_analysis")
 
 
 def reviewer_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +87,199 @@ def monthly_product_ratings_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def product_rating_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.product_rating_change(_models(spark, tables_dir).product_analysis)
+
+
+def build_review_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_table(spark, tables_dir, "reviews_raw")
+    return build_review_marts(_warehouse(spark, tables_dir), raw, utc_now())
+
+
+# -- audits -------------------------------------------------------------------------
+
+def category_review_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.category_review_summary(_models(spark, tables_dir).fact_reviews)
+
+
+def reviewer_segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.reviewer_segment_counts(
+        _models(spark, tables_dir, stored=True).reviewer_analysis)
+
+
+def cross_category_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    models = _models(spark, tables_dir)
+    return audits.cross_category_products(models.raw, models.dim_products)
+
+
+def reviewer_name_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.reviewer_name_conflicts(_models(spark, tables_dir).fact_reviews)
+
+
+def keyword_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.keyword_mentions(read_table(spark, tables_dir, "reviews_raw"))
+
+
+# -- checks -------------------------------------------------------------------------
+
+def check_not_null_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.not_null_key_counts(_models(spark, tables_dir, stored=True))
+
+
+def check_unique_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unique_key_violations(_models(spark, tables_dir, stored=True))
+
+
+def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.accepted_value_violations(_models(spark, tables_dir, stored=True))
+
+
+def check_relationships_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.relationship_violations(_models(spark, tables_dir, stored=True))
+
+
+def check_value_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.value_range_violations(_models(spark, tables_dir, stored=True))
+
+
+def check_rating_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_rating_range(_models(spark, tables_dir).fact_reviews)
+
+
+def check_review_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_review_length(_models(spark, tables_dir).fact_reviews)
+
+
+def check_vote_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_vote_outliers(_models(spark, tables_dir).fact_reviews)
+
+
+def check_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_completeness(read_table(spark, tables_dir, "reviews_raw"))
+
+
+def check_freshness_job(spark: SparkSession, tables_dir: str,
+                        now: dt.datetime | None = None) -> DataFrame:
+    return quality.check_freshness(read_table(spark, tables_dir, "reviews_raw"), now or utc_now())
+
+
+def check_freshness_hour_field_job(spark: SparkSession, tables_dir: str,
+                                   now: dt.datetime | None = None) -> DataFrame:
+    return quality.check_freshness(read_table(spark, tables_dir, "reviews_raw"), now or utc_now(),
+                                   use_hour_field=True)
+
+
+def source_freshness_job(spark: SparkSession, tables_dir: str,
+                         now: dt.datetime | None = None) -> DataFrame:
+    return quality.source_freshness(read_table(spark, tables_dir, "reviews_raw"), now or utc_now())
+
+
+def data_quality_report_job(spark: SparkSession, tables_dir: str,
+                            now: dt.datetime | None = None) -> DataFrame:
+    now = now or utc_now()
+    raw = read_table(spark, tables_dir, "reviews_raw")
+    return quality.data_quality_report(ReviewModels(raw, now, _warehouse(spark, tables_dir)), now)
+
+
+# -- file versions and landed lines -------------------------------------------------
+
+def _landing(spark: SparkSession, tables_dir: str):
+    return read_table(spark, tables_dir, "landed_files"), read_table(spark, tables_dir, "file_ledger")
+
+
+def file_version_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.file_version_status(read_table(spark, tables_dir, "file_ledger"))
+
+
+def category_from_filename_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ledger_ops.known_file_names(*_landing(spark, tables_dir))
+    return names.select("file_name", category_from_filename(F.col("file_name")).alias("category"))
+
+
+def file_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.file_changes(*_landing(spark, tables_dir))
+
+
+def version_is_new_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.version_is_new(*_landing(spark, tables_dir))
+
+
+def register_file_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, ledger = _landing(spark, tables_dir)
+    registered = ledger_ops.register_versions(ledger, landed, utc_now())
+    return _warehouse(spark, tables_dir).replace(registered, "file_ledger")
+
+
+def pending_file_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, ledger = _landing(spark, tables_dir)
+    return ledger_ops.pending_versions(ledger_ops.register_versions(ledger, landed, utc_now()))
+
+
+def validate_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.validate_landed_files(read_table(spark, tables_dir, "review_lines"))
+
+
+def bad_landed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bad = ingest.bad_landed_lines(read_table(spark, tables_dir, "review_lines"))
+    return _warehouse(spark, tables_dir).replace(bad, "quarantine_lines")
+
+
+def normalize_review_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.normalize_review_lines(read_table(spark, tables_dir, "review_lines"))
+
+
+def landing_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, ledger = _landing(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "review_lines")
+    now = utc_now()
+    plan = ingest.plan_ingestion(landed, ledger, lines, now)
+    if not plan.to_load:
+        return spark.createDataFrame(
+            [], "category string, review_id string, lines bigint, winner_path string, "
+                "winner_line_no bigint, distinct_texts bigint")
+    rows = ingest.version_rows(spark, lines, plan, ingest.load_stamps(plan, now))
+    return ingest.landing_key_conflicts(rows)
+
+
+# -- ingestion ------------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY):
+    store = _warehouse(spark, tables_dir)
+    result = ingest.ingest_landed_reviews(
+        store, read_table(spark, tables_dir, "landed_files"),
+        read_table(spark, tables_dir, "review_lines"), utc_now(), review_key)
+    return store, result
+
+
+def ingest_landed_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir)[1].appended
+
+
+def ingest_landed_reviews_review_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, REVIEW_KEY)[1].appended
+
+
+def raw_after_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _ingest(spark, tables_dir)
+    return store.read("reviews_raw")
+
+
+def ledger_after_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir)[1].ledger
+
+
+def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_refresh_run(
+        _warehouse(spark, tables_dir), read_table(spark, tables_dir, "landed_files"),
+        read_table(spark, tables_dir, "review_lines"), utc_now())
+
+
+# -- run log --------------------------------------------------------------------------
+
+def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.run_summary(read_table(spark, tables_dir, "run_results"))
+
+
+def upsert_run_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _warehouse(spark, tables_dir)
+    summary = runlog.run_summary(read_table(spark, tables_dir, "run_results"))
+    updated = runlog.upsert_run_log(store.read("run_log"), summary, utc_now())
+    return store.replace(updated, "run_log")

@@ -55,3 +55,14 @@ class ReviewModels:
     @cached_property
     def reviewer_analysis(self) -> DataFrame:
         return marts.reviewer_analysis(self.fact_reviews, self.dim_reviewers)
+
+
+def stored_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime) -> ReviewModels:
+    """Models as a build left them in ``store``; staging views stay lazy."""
+    models = ReviewModels(raw, built_at, store)
+    for name in ("dim_products", "fact_reviews", "dim_reviewers", "product_analysis",
+                 "reviewer_analysis"):
+        table = store.read(name)
+        if table is not None:
+            models.__dict__[name] = table
+    return models

@@ -53,22 +53,19 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder all executors can reach, taken from ``spark.checkpoint.dir``.
 
     A cluster names it; the library never invents one there. Only a local-mode
-    session without the setting gets a fresh temporary folder, which is then
-    recorded as its checkpoint folder too.
+    session without the setting gets a fresh temporary folder, which then also
+    becomes its checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="revstar-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def utc_now() -> dt.datetime:

@@ -23,11 +23,9 @@ def sf_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="revstar-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="revstar-test-")
+    session = build_session(master="local[4]", shuffle_partitions=8,
+                            extra_conf={"spark.checkpoint.dir": folder})
     yield session
     session.stop()
 
