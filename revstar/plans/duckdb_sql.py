@@ -1,8 +1,11 @@
 """DuckDB statements stating what each job returns, as an independent check.
 
-Each ``<name>.sql`` in this folder is a query body over the review models,
-which ``review_models.sql`` defines as common table expressions over the view
-``reviews_raw``; bodies that read other tables name them as views too.
+Each ``<name>.sql`` in this folder is a query body. Two shared files define
+common table expressions it may use: ``review_models.sql`` (staging views,
+star schema and marts over the view ``reviews_raw``) and
+``landing_models.sql`` (ledger registration, load order, line checks and
+parsed lines over ``landed_files``, ``file_ledger`` and ``review_lines``).
+The input tables are views under their own names.
 """
 
 from __future__ import annotations
@@ -10,15 +13,19 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_MODELS = "review_models"
+_SHARED = ("review_models", "landing_models")
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _MODELS)
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)
+
+
+def with_shared_ctes(body: str) -> str:
+    """A query body preceded by the shared common table expressions."""
+    parts = [(_HERE / f"{shared}.sql").read_text() for shared in _SHARED]
+    return "\n".join([*parts, body])
 
 
 def duckdb_sql(name: str) -> str:
-    """Full DuckDB statement for ``name``: model CTEs, then the query body."""
-    models = (_HERE / f"{_MODELS}.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
-    return f"{models}\n{body}"
+    """Full DuckDB statement for ``name``: shared CTEs, then the query body."""
+    return with_shared_ctes((_HERE / f"{name}.sql").read_text())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import tempfile
@@ -39,7 +40,9 @@ def duck(folder: str):
     return con
 
 
-def _norm(value, digits: int):
+def _norm(value, digits: int, as_json: bool = False):
+    if as_json and isinstance(value, str):
+        return json.dumps(json.loads(value), sort_keys=True)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -49,18 +52,19 @@ def _norm(value, digits: int):
     return value
 
 
-def rows_of_spark(df, columns=None, digits: int = 6) -> Counter:
+def rows_of_spark(df, columns=None, digits: int = 6, json_columns=()) -> Counter:
     columns = columns or df.columns
-    return Counter(tuple(_norm(r[c], digits) for c in columns) for r in df.select(*columns).collect())
+    return Counter(tuple(_norm(r[c], digits, c in json_columns) for c in columns)
+                   for r in df.select(*columns).collect())
 
 
-def rows_of_duck(con, sql: str, columns, digits: int = 6) -> Counter:
+def rows_of_duck(con, sql: str, columns, digits: int = 6, json_columns=()) -> Counter:
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     out = Counter()
     for row in rel.fetchall():
         rec = dict(zip(names, row))
-        out[tuple(_norm(rec[c], digits) for c in columns)] += 1
+        out[tuple(_norm(rec[c], digits, c in json_columns) for c in columns)] += 1
     return out
 
 
