@@ -30,7 +30,7 @@ from revstar.functions.review_json import (
     MALFORMED, MISSING_USER_ID, USER_KEY, is_blank, line_problem, parse_line, review_columns,
 )
 from revstar.operators.relational import first_per_key, insert_if_absent
-from revstar.schemas import RAW_COLUMNS
+from revstar.schemas import LEDGER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from revstar.sources.ledger import mark_loaded, pending_versions, register_versions
 from revstar.sources.warehouse import Warehouse
 
@@ -219,7 +219,11 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
     """
     spark = store.spark
     ledger = store.read("file_ledger")
+    if ledger is None:
+        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     raw = store.read("reviews_raw")
+    if raw is None:
+        raw = spark.createDataFrame([], RAW_SCHEMA)
     plan = plan_ingestion(landed, ledger, lines, now)
     registered = store.replace(plan.registered, "file_ledger")
     if plan.first_bad is not None:
