@@ -38,15 +38,18 @@ def build_session(master: str | None = None, app_name: str = "revstar",
     return spark
 
 
+RUNTIME_KEYS = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
+                "spark.sql.adaptive.coalescePartitions.enabled",
+                "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.parquet.inferTimestampNTZ.enabled",
+                "spark.sql.sources.partitionOverwriteMode")
+
+
 def ensure_session_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of BASE_CONF to an existing session."""
-    for key, value in BASE_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change at runtime
-            pass
+    """Apply the runtime settings of BASE_CONF to an existing session."""
+    for key in RUNTIME_KEYS:
+        if spark.conf.get(key, None) != BASE_CONF[key]:
+            spark.conf.set(key, BASE_CONF[key])
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -14,7 +14,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table; Parquet column pruning and filter pushdown apply."""
+    """One input table; Parquet column pruning and filter pushdown apply.
+
+    Also applies the library's runtime settings (UTC session zone, adaptive
+    execution) to the session, since every job starts by reading a table.
+    """
+    from revstar.session import ensure_session_conf
+    ensure_session_conf(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
