@@ -3,33 +3,45 @@ fingerprint (MD5 of the compressed bytes) that names a file version."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# binaryFile holds a whole file in one value; Spark caps such values at 2 GiB.
-MAX_FINGERPRINT_BYTES = 2 * 1024 ** 3 - 1
 
+def scan_jsonl(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Lines of gzip or plain JSON-lines files as (source_path, line_no, line).
 
-def scan_jsonl(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines of gzip (or plain) JSON-lines files as (source_path, line_no, line).
-
-    A gzip file cannot be split, so each file is read whole by one task and
-    ``monotonically_increasing_id`` numbers its lines consecutively; a file's
-    smallest id gives line 1. Lines are kept as text so a malformed line can
-    be reported instead of silently parsed.
+    Text sources expose no row index, so line numbers are derived exactly and
+    in a distributed way: every line gets a ``monotonically_increasing_id``,
+    which is consecutive within one file split (a gzip file is one split; a
+    large plain file is several). Per split, the first id and the line count
+    are aggregated; a window over the splits of a file, in file-offset order,
+    gives each split its number of preceding lines. The window sees one row
+    per split, never the lines themselves. Lines are kept as text so a
+    malformed line can be reported instead of silently parsed.
     """
-    text = (spark.read.text(paths)
-            .select(F.col("_metadata.file_path").alias("source_path"),
-                    F.col("value").alias("line"),
-                    F.monotonically_increasing_id().alias("_id")))
-    starts = text.groupBy("source_path").agg(F.min("_id").alias("_first"))
-    numbered = text.join(starts, on="source_path", how="inner")
-    return numbered.select("source_path",
-                           (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")
+    text = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("source_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"))
+    splits = text.groupBy("source_path", "_block").agg(
+        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))
+    earlier = (Window.partitionBy("source_path").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("source_path", "_block", "_first_id",
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = text.join(splits, on=["source_path", "_block"], how="inner")
+    return numbered.select(
+        "source_path",
+        (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"),
+        "line")
 
 
 def file_fingerprint(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """MD5 and size of each file's bytes as (path, hash, size_bytes)."""
+    """MD5 and size of each file's bytes as (path, hash, size_bytes).
+
+    ``binaryFile`` holds a whole file in one value, which Spark caps at 2 GiB.
+    """
     files = spark.read.format("binaryFile").load(paths)
     return files.select(F.col("path"), F.md5(F.col("content")).alias("hash"),
                         F.col("length").alias("size_bytes"))
