@@ -56,3 +56,15 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     rest. ``updates`` must hold at most one row per key."""
     kept = target.join(updates.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(updates.select(*target.columns))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the session has cores
+    (a single Parquet row group is one task) over all cores before CPU-heavy
+    per-row work such as JSON parsing. A large input already has at least as
+    many partitions as cores and is returned unchanged, so no shuffle is added
+    at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -29,7 +29,7 @@ from revstar.functions.filenames import category_from_filename
 from revstar.functions.review_json import (
     MALFORMED, MISSING_USER_ID, USER_KEY, is_blank, line_problem, parse_line, review_columns,
 )
-from revstar.operators.relational import first_per_key, insert_if_absent
+from revstar.operators.relational import first_per_key, insert_if_absent, spread_small_input
 from revstar.schemas import LEDGER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from revstar.sources.ledger import mark_loaded, pending_versions, register_versions
 from revstar.sources.warehouse import Warehouse
@@ -49,8 +49,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with their blank flag and, for a line that blocks its file, the
     reason (``malformed`` or ``missing_user_id``)."""
     parsed = parse_line("line")
-    return lines.select("source_path", "line_no", "line",
-                        is_blank("line").alias("blank"),
+    return spread_small_input(lines).select("source_path", "line_no", "line",
+                                            is_blank("line").alias("blank"),
                         line_problem("line", parsed).alias("reason"))
 
 
@@ -76,7 +76,7 @@ def normalize_review_lines(lines: DataFrame, review_key: str = USER_KEY) -> Data
     """Every JSON-object line with a user id, parsed into raw review columns
     with the loader's defaults; no keys, ledger or deduplication."""
     parsed = parse_line("line")
-    keep = lines.select("source_path", "line_no", "line", parsed.alias("_v"))
+    keep = spread_small_input(lines).select("source_path", "line_no", "line", parsed.alias("_v"))
     keep = keep.where(line_problem(F.col("line"), F.col("_v")).isNull() & ~is_blank("line"))
     return keep.select("source_path", "line_no", *review_columns(F.col("_v"), review_key))
 
@@ -161,6 +161,7 @@ def version_rows(spark: SparkSession, lines: DataFrame, plan: IngestPlan,
     if len(plan.to_load) <= BROADCAST_VERSIONS_UP_TO:
         versions = F.broadcast(versions)
     parsed = parse_line("line")
+    lines = spread_small_input(lines)
     joined = lines.join(versions, lines.source_path == versions.file_path, "inner")
     joined = joined.where(~is_blank("line")).select(
         "source_path", "line_no", "load_order", "file_name", "_loaded_at", parsed.alias("_v"))

@@ -58,8 +58,7 @@ def stg_digital_music_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- star schema and marts ------------------------------------------------------
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = _models(spark, tables_dir)
-    return open_warehouse(spark).replace(models.dim_products, "dim_products")
+    return _models(spark, tables_dir, stored=True).dim_products
 
 
 def fact_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,18 +66,17 @@ def fact_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = _models(spark, tables_dir, stored=True)
-    return models.store.replace(models.dim_reviewers, "dim_reviewers")
+    return _models(spark, tables_dir, stored=True).dim_reviewers
 
 
 def product_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full build in one plan from the raw table; only the mart is stored."""
     models = _models(spark, tables_dir)
     return open_warehouse(spark).replace(models.product_analysis, "product_analysis")
 
 
 def reviewer_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = _models(spark, tables_dir, stored=True)
-    return models.store.replace(models.reviewer_analysis, "reviewer_analysis")
+    return _models(spark, tables_dir, stored=True).reviewer_analysis
 
 
 def monthly_product_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

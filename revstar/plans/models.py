@@ -15,9 +15,10 @@ from revstar.sources.warehouse import Warehouse
 class ReviewModels:
     """The staging views, star schema and marts of one raw table.
 
-    With a ``store``, the fact table is written once and later models read it
-    back, so the join behind it runs once however many models use it and the
-    lineage of every later model starts at a stored table.
+    With a ``store``, every model table is written once when first used and
+    later models and checks read it back: each join and aggregate runs once
+    however many consumers it has, and the lineage of every consumer starts
+    at stored files. Staging views stay lazy, as views.
     """
 
     def __init__(self, raw: DataFrame, built_at: dt.datetime | None = None,
@@ -26,6 +27,9 @@ class ReviewModels:
         self.built_at = built_at or utc_now()
         self.store = store
 
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        return self.store.replace(df, name) if self.store is not None else df
+
     @cached_property
     def staged(self) -> DataFrame:
         return staging.staged_reviews(self.raw)
@@ -35,26 +39,24 @@ class ReviewModels:
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return core.dim_products(self.staged)
+        return self._stored("dim_products", core.dim_products(self.staged))
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        fact = core.fact_reviews(self.staged, self.dim_products)
-        if self.store is not None:
-            fact = self.store.replace(fact, "fact_reviews")
-        return fact
+        return self._stored("fact_reviews", core.fact_reviews(self.staged, self.dim_products))
 
     @cached_property
     def dim_reviewers(self) -> DataFrame:
-        return core.dim_reviewers(self.fact_reviews, self.built_at)
+        return self._stored("dim_reviewers", core.dim_reviewers(self.fact_reviews, self.built_at))
 
     @cached_property
     def product_analysis(self) -> DataFrame:
-        return marts.product_analysis(self.fact_reviews)
+        return self._stored("product_analysis", marts.product_analysis(self.fact_reviews))
 
     @cached_property
     def reviewer_analysis(self) -> DataFrame:
-        return marts.reviewer_analysis(self.fact_reviews, self.dim_reviewers)
+        return self._stored("reviewer_analysis",
+                            marts.reviewer_analysis(self.fact_reviews, self.dim_reviewers))
 
 
 def stored_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime) -> ReviewModels:

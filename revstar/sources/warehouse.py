@@ -38,6 +38,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        # Versions this object committed or already looked up; the store has
+        # one writer, so a version seen here stays the newest.
+        self._versions: dict[str, str | None] = {}
 
     # -- paths ---------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -58,11 +61,11 @@ class Warehouse:
 
     # -- replaced tables -----------------------------------------------------
     def current_version(self, name: str) -> str | None:
-        commits = self._read_parquet(f"{self.path(name)}/_commits")
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+        if name not in self._versions:
+            commits = self._read_parquet(f"{self.path(name)}/_commits")
+            row = None if commits is None else commits.agg(F.max("version").alias("v")).first()
+            self._versions[name] = row["v"] if row else None
+        return self._versions[name]
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return it read back."""
@@ -76,6 +79,7 @@ class Warehouse:
             [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "version string, committed_at timestamp_ntz")
         commit.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/_commits")
+        self._versions[name] = version
         return self.read_version(name, version, df.columns)
 
     def read_version(self, name: str, version: str, columns: list[str] | None = None) -> DataFrame:
