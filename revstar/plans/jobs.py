@@ -44,28 +44,34 @@ def _view(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # -- staging views --------------------------------------------------------------
 
 def stg_subscription_boxes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging view of subscription-box reviews: renamed raw columns, text length, helpful flag."""
     return _view(spark, tables_dir, "stg_subscription_boxes")
 
 
 def stg_gift_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging view of gift-card reviews, with a flag for mentions of redeeming."""
     return _view(spark, tables_dir, "stg_gift_cards")
 
 
 def stg_digital_music_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging view of digital-music reviews, with streaming and download mention flags."""
     return _view(spark, tables_dir, "stg_digital_music")
 
 
 # -- star schema and marts ------------------------------------------------------
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension: one row per product, from its most recently loaded listing; stored."""
     return _models(spark, tables_dir, stored=True).dim_products
 
 
 def fact_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review fact table: modelled reviews of known products with category, sentiment and month; stored."""
     return _models(spark, tables_dir, stored=True).fact_reviews
 
 
 def dim_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer dimension: activity, tenure and tier per reviewer id and name; stored."""
     return _models(spark, tables_dir, stored=True).dim_reviewers
 
 
@@ -76,18 +82,22 @@ def product_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviewer_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer mart: activity, rating-to-votes correlation, median votes and impact tier; stored."""
     return _models(spark, tables_dir, stored=True).reviewer_analysis
 
 
 def monthly_product_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean rating per product and the previous month with reviews."""
     return marts.monthly_product_ratings(_models(spark, tables_dir).fact_reviews)
 
 
 def product_rating_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest minus previous monthly mean rating per product."""
     return marts.product_rating_change(_models(spark, tables_dir).product_analysis)
 
 
 def build_review_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transformation job: build and store every model in order; rows held by each model."""
     raw = read_table(spark, tables_dir, "reviews_raw")
     return build_review_marts(_warehouse(spark, tables_dir), raw, utc_now())
 
@@ -95,83 +105,101 @@ def build_review_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- audits -------------------------------------------------------------------------
 
 def category_review_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact-table category: reviews, products, reviewers, mean rating, sentiment counts."""
     return audits.category_review_summary(_models(spark, tables_dir).fact_reviews)
 
 
 def reviewer_segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer mart rows per (activity tier, impact tier)."""
     return audits.reviewer_segment_counts(
         _models(spark, tables_dir, stored=True).reviewer_analysis)
 
 
 def cross_category_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products listed under two or more modelled categories, with the dimension's choice."""
     models = _models(spark, tables_dir)
     return audits.cross_category_products(models.raw, models.dim_products)
 
 
 def reviewer_name_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers seen under two or more names, whose mart rows repeat their totals."""
     return audits.reviewer_name_conflicts(_models(spark, tables_dir).fact_reviews)
 
 
 def keyword_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of staged reviews mentioning each category keyword."""
     return audits.keyword_mentions(read_table(spark, tables_dir, "reviews_raw"))
 
 
 # -- checks -------------------------------------------------------------------------
 
 def check_not_null_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of every key declared not null (seven targets, 0 included)."""
     return quality.not_null_key_counts(_models(spark, tables_dir, stored=True))
 
 
 def check_unique_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values seen more than once where the key is declared unique."""
     return quality.unique_key_violations(_models(spark, tables_dir, stored=True))
 
 
 def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category, sentiment and impact values outside their accepted sets."""
     return quality.accepted_value_violations(_models(spark, tables_dir, stored=True))
 
 
 def check_relationships_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model keys missing from the model they must refer to."""
     return quality.relationship_violations(_models(spark, tables_dir, stored=True))
 
 
 def check_value_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and positive ratios outside their declared inclusive ranges."""
     return quality.value_range_violations(_models(spark, tables_dir, stored=True))
 
 
 def check_rating_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact reviews rated below 1 or above 5."""
     return quality.check_rating_range(_models(spark, tables_dir).fact_reviews)
 
 
 def check_review_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact reviews longer than 10,000 characters."""
     return quality.check_review_length(_models(spark, tables_dir).fact_reviews)
 
 
 def check_vote_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews more than three deviations from their product's mean helpful votes."""
     return quality.check_vote_outliers(_models(spark, tables_dir).fact_reviews)
 
 
 def check_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging views with missing ids, products, reviewers or ratings, with percentages."""
     return quality.check_completeness(read_table(spark, tables_dir, "reviews_raw"))
 
 
 def check_freshness_job(spark: SparkSession, tables_dir: str,
                         now: dt.datetime | None = None) -> DataFrame:
+    """Staging views whose newest load is more than 48 whole hours before ``now``."""
     return quality.check_freshness(read_table(spark, tables_dir, "reviews_raw"), now or utc_now())
 
 
 def check_freshness_hour_field_job(spark: SparkSession, tables_dir: str,
                                    now: dt.datetime | None = None) -> DataFrame:
+    """The freshness check comparing only the hour field of the age; it never fails."""
     return quality.check_freshness(read_table(spark, tables_dir, "reviews_raw"), now or utc_now(),
                                    use_hour_field=True)
 
 
 def source_freshness_job(spark: SparkSession, tables_dir: str,
                          now: dt.datetime | None = None) -> DataFrame:
+    """Each raw category graded pass, warn (over a day) or error (over two days)."""
     return quality.source_freshness(read_table(spark, tables_dir, "reviews_raw"), now or utc_now())
 
 
 def data_quality_report_job(spark: SparkSession, tables_dir: str,
                             now: dt.datetime | None = None) -> DataFrame:
+    """All 28 declared checks with violation counts and pass or fail."""
     now = now or utc_now()
     raw = read_table(spark, tables_dir, "reviews_raw")
     return quality.data_quality_report(ReviewModels(raw, now, _warehouse(spark, tables_dir)), now)
@@ -184,47 +212,57 @@ def _landing(spark: SparkSession, tables_dir: str):
 
 
 def file_version_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file name: versions known, loaded and pending, and the newest version."""
     return ledger_ops.file_version_status(read_table(spark, tables_dir, "file_ledger"))
 
 
 def category_from_filename_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-table category of every known file name."""
     names = ledger_ops.known_file_names(*_landing(spark, tables_dir))
     return names.select("file_name", category_from_filename(F.col("file_name")).alias("category"))
 
 
 def file_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landed file differs from the newest version its name has in the ledger."""
     return ledger_ops.file_changes(*_landing(spark, tables_dir))
 
 
 def version_is_new_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the ledger lacks each landed (path, hash)."""
     return ledger_ops.version_is_new(*_landing(spark, tables_dir))
 
 
 def register_file_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after registering unknown landed versions as not loaded; stored."""
     landed, ledger = _landing(spark, tables_dir)
     registered = ledger_ops.register_versions(ledger, landed, utc_now())
     return _warehouse(spark, tables_dir).replace(registered, "file_ledger")
 
 
 def pending_file_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions still to load after registration, numbered in load order."""
     landed, ledger = _landing(spark, tables_dir)
     return ledger_ops.pending_versions(ledger_ops.register_versions(ledger, landed, utc_now()))
 
 
 def validate_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: blank, malformed and key-less line counts and whether it may load."""
     return ingest.validate_landed_files(read_table(spark, tables_dir, "review_lines"))
 
 
 def bad_landed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine listing of every landed line that blocks its file; stored."""
     bad = ingest.bad_landed_lines(read_table(spark, tables_dir, "review_lines"))
     return _warehouse(spark, tables_dir).replace(bad, "quarantine_lines")
 
 
 def normalize_review_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loadable landed line parsed into raw review columns with the loader's defaults."""
     return ingest.normalize_review_lines(read_table(spark, tables_dir, "review_lines"))
 
 
 def landing_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys on several loadable lines, with the winning line and distinct texts."""
     landed, ledger = _landing(spark, tables_dir)
     lines = read_table(spark, tables_dir, "review_lines")
     now = utc_now()
@@ -248,23 +286,28 @@ def _ingest(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY):
 
 
 def ingest_landed_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingestion job; returns the rows it appended to the raw table."""
     return _ingest(spark, tables_dir)[1].appended
 
 
 def ingest_landed_reviews_review_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingestion keyed by review (hash of user, product and time) instead of user."""
     return _ingest(spark, tables_dir, REVIEW_KEY)[1].appended
 
 
 def raw_after_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole raw table after ingestion: stored rows plus appended ones."""
     store, _ = _ingest(spark, tables_dir)
     return store.read("reviews_raw")
 
 
 def ledger_after_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger as ingestion leaves it, loaded versions marked."""
     return _ingest(spark, tables_dir)[1].ledger
 
 
 def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end run: ingest, build, check, log; returns the run log after the run."""
     return review_refresh_run(
         _warehouse(spark, tables_dir), read_table(spark, tables_dir, "landed_files"),
         read_table(spark, tables_dir, "review_lines"), utc_now())
@@ -273,10 +316,12 @@ def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- run log --------------------------------------------------------------------------
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: model and test counters and the overall status from node results."""
     return runlog.run_summary(read_table(spark, tables_dir, "run_results"))
 
 
 def upsert_run_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run summaries upserted into the run log by run id; stored."""
     store = _warehouse(spark, tables_dir)
     summary = runlog.run_summary(read_table(spark, tables_dir, "run_results"))
     updated = runlog.upsert_run_log(store.read("run_log"), summary, utc_now())
