@@ -46,9 +46,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def insert_if_absent(stored_keys: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet (conflicts are ignored)."""
-    return batch.join(stored_keys.select(*keys), on=keys, how="left_anti")
+# Batches with at most this many keys are broadcast to the stored-key scan
+# (about 100 MB for 36-character keys).
+BROADCAST_KEYS_UP_TO = 1_000_000
+
+
+def insert_if_absent(stored_keys: DataFrame, batch: DataFrame, keys: list[str],
+                     batch_rows: int | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored yet (conflicts are ignored).
+
+    With ``batch_rows`` known and under :data:`BROADCAST_KEYS_UP_TO`, the
+    stored keys are first narrowed to the batch's keys by a broadcast
+    semi-join, which filters them inside the scan tasks; only keys that hit
+    the batch reach the shuffle. A larger or unmeasured batch takes a plain
+    shuffled anti-join.
+    """
+    stored = stored_keys.select(*keys)
+    if batch_rows is not None and batch_rows <= BROADCAST_KEYS_UP_TO:
+        stored = stored.join(F.broadcast(batch.select(*keys)), on=keys, how="left_semi")
+    return batch.join(stored, on=keys, how="left_anti")
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,8 @@ Order of work in :func:`ingest_landed_reviews`:
    malformed and key-less lines - only these per-file counts reach the driver;
 3. load every version ordered before the first bad one: parse its lines, keep
    the first row per (category, review_id), drop keys already stored;
+   (the deduplicated batch is stored first, so its size is known and the
+   stored keys can be narrowed by a broadcast of the batch's keys);
 4. append the rows to the raw table, partitioned by category;
 5. store the ledger again with the loaded versions marked.
 
@@ -235,8 +237,9 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
         empty = spark.createDataFrame([], raw.select(*RAW_COLUMNS).schema)
         return IngestResult(empty, registered, plan)
     stamps = load_stamps(plan, now)
-    batch = first_rows(version_rows(spark, lines, plan, stamps, review_key))
-    new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY)
+    batch = store.replace(first_rows(version_rows(spark, lines, plan, stamps, review_key)),
+                          "ingest_batch")
+    new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY, batch_rows=batch.count())
     store.append(new_rows, "reviews_raw", partition_by=["category"])
     appended = (store.read_appended("reviews_raw")
                 .where(F.col("_loaded_at").isin([ts_literal(t) for t in stamps.values()]))

@@ -67,8 +67,12 @@ def check_accepted_values(df: DataFrame, column: str, values, target: str) -> Da
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str,
                         target: str) -> DataFrame:
-    """Non-NULL child values missing from the parent, one row per child row."""
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    """Non-NULL child values missing from the parent, one row per child row.
+
+    Parent keys are deduplicated first, which combines map-side, so the
+    anti-join shuffles distinct keys rather than every parent row."""
+    keys = (parent.select(F.col(field).alias("_parent_key"))
+            .where(F.col("_parent_key").isNotNull()).distinct())
     missing = child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti")
     return missing.select(F.lit(target).alias("target"), F.col(column).cast("string").alias("value"))

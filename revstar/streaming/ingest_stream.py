@@ -85,9 +85,10 @@ class StreamBatchLoader:
             "_arrived", "_file", "line_no")
         first = first_per_key(rows, RAW_KEY, [F.col("_arrived"), F.col("_file"), F.col("line_no")])
         stored = self.store.read("reviews_raw")
-        new_rows = first.select(*RAW_COLUMNS)
+        new_rows = self.store.replace(first.select(*RAW_COLUMNS), "stream_batch")
         if stored is not None:
-            new_rows = insert_if_absent(stored.select(*RAW_KEY), new_rows, RAW_KEY)
+            new_rows = insert_if_absent(stored.select(*RAW_KEY), new_rows, RAW_KEY,
+                                        batch_rows=new_rows.count())
         self.store.append(new_rows, "reviews_raw", partition_by=["category"])
 
     def _quarantine(self, lines: DataFrame) -> None:
