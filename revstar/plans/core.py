@@ -26,8 +26,11 @@ def dim_products(staged: DataFrame) -> DataFrame:
 
     ``staged`` is :func:`revstar.plans.staging.staged_reviews` output.
     """
+    # Distinct listings first: a hash aggregate that combines map-side, so
+    # the ordered pick below sorts listings, not reviews.
     listings = staged.select(
-        "product_id", "parent_asin", F.col("category").alias("product_category"), "_loaded_at")
+        "product_id", "parent_asin", F.col("category").alias("product_category"),
+        "_loaded_at").distinct()
     order = [descending_time(F.col("_loaded_at")), F.col("product_category"),
              *ascending_nulls_last(F.col("parent_asin"))]
     return first_per_key(listings, ["product_id"], order)

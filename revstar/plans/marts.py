@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revstar.functions.columns import impact_tier, safe_ratio
+from revstar.functions.columns import (
+    NEGATIVE_AT_MOST, POSITIVE_AT_LEAST, impact_tier, review_month, safe_ratio,
+)
 from revstar.operators.aggregates import exact_median, pearson_corr
 from revstar.schemas import PRODUCT_ANALYSIS_COLUMNS
 
@@ -30,14 +32,18 @@ def monthly_product_ratings(fact: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_partials(fact: DataFrame) -> DataFrame:
-    """Per product and month: the sums and counts product totals roll up from."""
-    return fact.groupBy("product_id", "product_category", "review_month").agg(
+def _monthly_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` (product and month): the sums and counts that product
+    totals roll up from. Combines map-side, so a product with a large share
+    of the reviews leaves one row per month and task."""
+    positive = F.col("overall_rating") >= POSITIVE_AT_LEAST
+    negative = F.col("overall_rating") <= NEGATIVE_AT_MOST
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("overall_rating").alias("rating_sum"),
         F.count("overall_rating").alias("rating_n"),
-        F.count_if(F.col("sentiment") == "positive").alias("positive"),
-        F.count_if(F.col("sentiment") == "negative").alias("negative"),
+        F.count_if(positive).alias("positive"),
+        F.count_if(negative).alias("negative"),
         F.sum("helpful_vote").alias("votes"),
         F.min("review_time").alias("first_time"),
         F.max("review_time").alias("last_time"),
@@ -46,35 +52,58 @@ def _monthly_partials(fact: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_partials(fact: DataFrame) -> DataFrame:
+    """Monthly sums per product of fact rows (which carry the category)."""
+    return _monthly_sums(fact, ["product_id", "product_category", "review_month"])
+
+
+def _rollup(partials: DataFrame) -> DataFrame:
+    """Product totals and the newest two monthly means from monthly sums; the
+    trend window partitions by product, so the roll-up adds no shuffle."""
+    newest_first = Window.partitionBy("product_id").orderBy(F.col("review_month").desc_nulls_first())
+    months = partials.select(
+        "*", F.try_divide(F.col("rating_sum"), F.col("rating_n")).alias("month_avg"))
+    ranked = months.select(
+        "*", F.row_number().over(newest_first).alias("month_rank"),
+        F.lead("month_avg").over(newest_first).alias("next_older_avg"))
+    return ranked.groupBy("product_id", "product_category").agg(
+        *_totals(),
+        F.max(F.when(F.col("month_rank") == 1, F.col("month_avg"))).alias("latest_month_rating"),
+        F.max(F.when(F.col("month_rank") == 1, F.col("next_older_avg"))).alias("previous_month_rating"),
+    )
+
+
 def product_stats(fact: DataFrame, trend_fact: DataFrame | None = None) -> DataFrame:
     """Product mart rows from fact rows.
 
     Totals come from ``fact``; the monthly trend (newest month with rows, a
     NULL month counting as newest, and the next newest) from ``trend_fact``,
-    which defaults to ``fact``. With one input, one aggregation to
-    product-months feeds both, and the trend window already partitions by
-    product, so the final roll-up adds no shuffle.
+    which defaults to ``fact``.
     """
     partials = _monthly_partials(fact)
-    newest_first = Window.partitionBy("product_id").orderBy(F.col("review_month").desc_nulls_first())
     if trend_fact is None:
-        months = partials.select(
-            "*", F.try_divide(F.col("rating_sum"), F.col("rating_n")).alias("month_avg"))
-        ranked = months.select(
-            "*", F.row_number().over(newest_first).alias("month_rank"),
-            F.lead("month_avg").over(newest_first).alias("next_older_avg"))
-        rolled = ranked.groupBy("product_id", "product_category").agg(
-            *_totals(),
-            F.max(F.when(F.col("month_rank") == 1, F.col("month_avg"))).alias("latest_month_rating"),
-            F.max(F.when(F.col("month_rank") == 1, F.col("next_older_avg"))).alias("previous_month_rating"),
-        )
-    else:
-        totals = partials.groupBy("product_id", "product_category").agg(*_totals())
-        trends = latest_month_trends(trend_fact)
-        rolled = totals.join(trends, on="product_id", how="left")
+        return _finish(_rollup(partials))
+    totals = partials.groupBy("product_id", "product_category").agg(*_totals())
+    rolled = totals.join(latest_month_trends(trend_fact), on="product_id", how="left")
     return _finish(rolled)
 
 
+def product_analysis_from_staged(staged: DataFrame, products: DataFrame) -> DataFrame:
+    """The full product mart straight from staged reviews and the product
+    dimension, equal to :func:`product_analysis` of their fact table.
+
+    Reviews are summed per product and month before the dimension join, so
+    the join sees one row per product-month and a hot product cannot skew it;
+    the dimension only adds the category and drops NULL products.
+    """
+    rows = staged.where(F.col("product_id").isNotNull()).select(
+        "product_id", review_month("review_time").alias("review_month"), "overall_rating",
+        "helpful_vote", "review_time", "review_length")
+    sums = _monthly_sums(rows, ["product_id", "review_month"])
+    dim = products.where(F.col("product_id").isNotNull()).select("product_id", "product_category")
+    return _finish(_rollup(sums.join(dim, on="product_id", how="inner")))
+
+
 def latest_month_trends(fact: DataFrame) -> DataFrame:
     """Per product: mean rating of its newest month with rows (NULL month
     newest) and of the next newest month present."""

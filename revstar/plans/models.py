@@ -51,6 +51,10 @@ class ReviewModels:
 
     @cached_property
     def product_analysis(self) -> DataFrame:
+        if self.store is None:
+            # No stored fact table to read: build from staged rows, summing
+            # per product-month before the dimension join.
+            return marts.product_analysis_from_staged(self.staged, self.dim_products)
         return self._stored("product_analysis", marts.product_analysis(self.fact_reviews))
 
     @cached_property
