@@ -8,9 +8,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revstar.operators.relational import upsert_by_key
-from revstar.plans import core, marts, staging
+from revstar.plans import core, incremental, marts, staging
 from revstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,37 @@ class ModelOutcome:
     message: str | None = None
 
 
+WATERMARK = "product_analysis_watermark"
+FULL = "full"
+
+
+def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str) -> DataFrame:
+    """Write the product mart keyed by product_id.
+
+    ``full`` rebuilds every product and upserts the result. ``recompute``
+    rebuilds only products touched by reviews loaded after the stored
+    watermark (the newest load time the mart has seen) and upserts them; with
+    no stored mart or watermark it falls back to a full build. The watermark
+    is stored beside the mart after each write.
+    """
+    stored = store.read("product_analysis")
+    mark = store.read(WATERMARK)
+    seen = mark.first()["loaded_until"] if mark is not None else None
+    if mode == incremental.RECOMPUTE and stored is not None and seen is not None:
+        mart = incremental.product_analysis_incremental(
+            stored, fact, mode=incremental.RECOMPUTE,
+            loaded_since=seen + dt.timedelta(microseconds=1))
+    else:
+        mart = marts.product_analysis(fact)
+        if stored is not None:
+            mart = upsert_by_key(stored.select(*mart.columns), mart, ["product_id"])
+    written = store.replace(mart, "product_analysis")
+    store.replace(fact.agg(F.max("_loaded_at").alias("loaded_until")), WATERMARK)
+    return written
+
+
 def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Warehouse,
-               built_at: dt.datetime) -> DataFrame:
+               built_at: dt.datetime, product_mode: str = FULL) -> DataFrame:
     if name in staging.STAGING_VIEWS:
         view = staging.stage_category(raw, staging.STAGING_VIEWS[name])
         view.createOrReplaceTempView(name)
@@ -50,11 +80,7 @@ def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Wa
         staged = staging.staged_reviews(raw)
         return store.replace(core.fact_reviews(staged, built["dim_products"]), name)
     if name == "product_analysis":
-        full = marts.product_analysis(built["fact_reviews"])
-        stored = store.read(name)
-        if stored is not None:
-            full = upsert_by_key(stored.select(*full.columns), full, ["product_id"])
-        return store.replace(full, name)
+        return _build_product_mart(store, built["fact_reviews"], product_mode)
     if name == "dim_reviewers":
         return store.replace(core.dim_reviewers(built["fact_reviews"], built_at), name)
     if name == "reviewer_analysis":
@@ -63,9 +89,11 @@ def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Wa
     raise KeyError(name)
 
 
-def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime) -> list[ModelOutcome]:
+def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
+                 product_mode: str = FULL) -> list[ModelOutcome]:
     """Build and store every model; stored tables are re-read by later models
-    so each join and aggregate runs once."""
+    so each join and aggregate runs once. ``product_mode`` is ``full`` or
+    ``recompute`` (see :func:`_build_product_mart`)."""
     built: dict[str, DataFrame] = {}
     outcomes: list[ModelOutcome] = []
     failed: set[str] = set()
@@ -75,7 +103,7 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime) -> lis
             outcomes.append(ModelOutcome(name, kind, "skipped", None, "upstream model failed"))
             continue
         try:
-            df = _build_one(name, raw, built, store, built_at)
+            df = _build_one(name, raw, built, store, built_at, product_mode)
             built[name] = df
             outcomes.append(ModelOutcome(name, kind, "success", df.count()))
         except Exception as exc:  # a failed model stops only its dependents
@@ -91,6 +119,7 @@ def outcomes_frame(spark, outcomes: list[ModelOutcome]) -> DataFrame:
         "model string, kind string, row_count bigint")
 
 
-def build_review_marts(store: Warehouse, raw: DataFrame, built_at: dt.datetime) -> DataFrame:
+def build_review_marts(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
+                       product_mode: str = FULL) -> DataFrame:
     """Run the transformation job; one row per model with its stored rows."""
-    return outcomes_frame(store.spark, build_models(store, raw, built_at))
+    return outcomes_frame(store.spark, build_models(store, raw, built_at, product_mode))

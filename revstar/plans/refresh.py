@@ -22,15 +22,18 @@ PACKAGE = "revstar"
 
 def review_refresh_run(store: Warehouse, landed: DataFrame, lines: DataFrame,
                        now: dt.datetime, run_id: str | None = None,
-                       target: str = "prod", schema: str = "reviews_dw") -> DataFrame:
+                       target: str = "prod", schema: str = "reviews_dw",
+                       product_mode: str = "recompute") -> DataFrame:
     """Run ingestion, the model build and the 28 checks, append the node
     results to ``run_results`` and upsert the run into ``run_log``. Returns
-    the run log after the run. Failed checks do not stop the run."""
+    the run log after the run. Failed checks do not stop the run. The product
+    mart is refreshed incrementally (``recompute``) once a stored mart and its
+    watermark exist, and built in full before that."""
     spark = store.spark
     run_id = run_id or str(uuid.uuid4())
     ingest_landed_reviews(store, landed, lines, now)
     raw = store.read("reviews_raw")
-    outcomes = build_models(store, raw, now)
+    outcomes = build_models(store, raw, now, product_mode)
     report = data_quality_report(stored_models(store, raw, now), now).collect()
     results = [(run_id, f"model.{PACKAGE}.{o.model}", "model", o.status, None, now, o.message)
                for o in outcomes]

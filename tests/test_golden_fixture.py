@@ -167,3 +167,31 @@ def test_rerun_loads_nothing(loaded, spark):
     result = ingest_landed_reviews(store, landed, lines, dt.datetime(2024, 5, 1))
     assert result.appended.count() == 0 and store.read("reviews_raw").count() == before
     assert store.read("file_ledger").count() == 3
+
+
+def test_build_refreshes_product_mart_from_watermark(spark):
+    from revstar.plans.build import build_models
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="revstar-build-"))
+    rows = [(f"landing/{i:08x}_{name}", n + 1, text)
+            for i, name in enumerate(LINES) for n, text in enumerate(LINES[name])]
+    lines = spark.createDataFrame(rows, "source_path string, line_no bigint, line string")
+    schema = ("path string, filename string, hash string, size_bytes bigint, "
+              "fetched_at timestamp_ntz, url string")
+
+    def land(i, name):
+        return spark.createDataFrame([(f"landing/{i:08x}_{name}", name, f"{i:08x}" * 4, 100,
+                                       LOAD_TIMES[name], "u")], schema)
+    ingest_landed_reviews(store, land(0, SB), lines, LOAD_TIMES[SB])
+    build_models(store, store.read("reviews_raw"), dt.datetime(2024, 4, 1), "recompute")
+    for i, name in [(1, GC), (2, DM)]:
+        ingest_landed_reviews(store, land(i, name), lines, LOAD_TIMES[name])
+    outcomes = build_models(store, store.read("reviews_raw"), dt.datetime(2024, 4, 2), "recompute")
+    assert all(o.status == "success" for o in outcomes)
+    refreshed = {r["product_id"]: r.asDict() for r in store.read("product_analysis").collect()}
+    full = {r["product_id"]: r.asDict()
+            for r in ReviewModels(store.read("reviews_raw")).product_analysis.collect()}
+    assert refreshed.keys() == full.keys()
+    for product in full:
+        for column, value in full[product].items():
+            assert refreshed[product][column] == (pytest.approx(value) if isinstance(value, float)
+                                                  else value)
