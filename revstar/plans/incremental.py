@@ -2,8 +2,8 @@
 
 Two modes:
 
-* ``latest_only`` reproduces the original refresh: the mark is the stored
-  mart's newest review time; each product with a review at or after the mark
+* ``latest_only`` is the mark-based refresh, kept so existing marts refresh
+  as they always have: the mark is the stored mart's newest review time; each product with a review at or after the mark
   is rebuilt from its reviews tied at its own newest time only, with monthly
   trends from a two-month lookback, and upserted. Reviews loaded late but
   dated before the mark are missed (see :func:`late_reviews_missed`).

@@ -159,7 +159,7 @@ def check_freshness(raw: DataFrame, now: dt.datetime, hours: int = STALE_AFTER_H
     """Staging views whose newest load is more than ``hours`` old.
 
     ``use_hour_field`` compares only the hour component (0 to 23) of the age,
-    as the original check was written; such a check can never fail.
+    the legacy form of this check, kept for comparison; it can never fail.
     """
     age = hour_field if use_hour_field else hours_between
     out = _last_loads(raw).select(
