@@ -3,9 +3,10 @@
 Two modes:
 
 * ``latest_only`` is the mark-based refresh, kept so existing marts refresh
-  as they always have: the mark is the stored mart's newest review time; each product with a review at or after the mark
-  is rebuilt from its reviews tied at its own newest time only, with monthly
-  trends from a two-month lookback, and upserted. Reviews loaded late but
+  as they always have: the mark is the stored mart's newest review time;
+  each product with a review at or after the mark is rebuilt from its
+  reviews tied at its own newest time only, with monthly trends from a
+  two-month lookback, and upserted. Reviews loaded late but
   dated before the mark are missed (see :func:`late_reviews_missed`).
 * ``recompute`` rebuilds every product touched by reviews loaded since the
   mart was built, from all of its reviews, so the result equals a full build.
@@ -64,7 +65,11 @@ def latest_only_rows(fact: DataFrame, mark: dt.datetime, as_of: dt.date) -> Data
     """New mart rows of the changed products, each from its reviews at or
     after its own newest review time (ties kept)."""
     changed = changed_products(fact, mark)
-    newest = fact.join(changed, on="product_id", how="inner").where(
+    # A product's newest review time is at or after the mark, so filtering by
+    # the mark first (a literal, pushed to the scan) keeps every needed row
+    # and keeps a product's older history out of the join.
+    recent = fact.where(F.col("review_time") >= ts_literal(mark))
+    newest = recent.join(changed, on="product_id", how="inner").where(
         F.col("review_time") >= F.col("latest_review_time")).drop("latest_review_time")
     trend_rows = trend_lookback(fact, as_of).join(
         changed.select("product_id"), on="product_id", how="left_semi")
