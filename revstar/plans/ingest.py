@@ -147,6 +147,16 @@ def plan_ingestion(landed: DataFrame, ledger: DataFrame, lines: DataFrame,
     return plan
 
 
+def version_report(spark: SparkSession, plan: IngestPlan) -> DataFrame:
+    """One row per pending version: load order, line counts and what the run
+    does with it (``load``, ``bad``, ``missing`` or ``blocked``)."""
+    return spark.createDataFrame(
+        [(v.file_path, v.file_name, v.file_hash, v.load_order, v.lines, v.blank_lines,
+          v.malformed_lines, v.missing_user_lines, v.status) for v in plan.versions],
+        "file_path string, file_name string, file_hash string, load_order int, lines bigint, "
+        "blank_lines bigint, malformed_lines bigint, missing_user_lines bigint, status string")
+
+
 def load_stamps(plan: IngestPlan, now: dt.datetime) -> dict[str, dt.datetime]:
     """One load time per loaded version, increasing in load order."""
     return {v.file_path: now + dt.timedelta(microseconds=i)
@@ -203,11 +213,7 @@ class IngestResult:
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per pending version of the run with its outcome."""
-        return spark.createDataFrame(
-            [(v.file_path, v.file_name, v.file_hash, v.load_order, v.lines, v.blank_lines,
-              v.malformed_lines, v.missing_user_lines, v.status) for v in self.plan.versions],
-            "file_path string, file_name string, file_hash string, load_order int, lines long, "
-            "blank_lines long, malformed_lines long, missing_user_lines long, status string")
+        return version_report(spark, self.plan)
 
 
 def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,

@@ -275,6 +275,15 @@ def landing_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.landing_key_conflicts(rows)
 
 
+def ingest_version_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an ingestion run does with each pending version: load order, line
+    counts and status (load, bad, missing or blocked), without loading."""
+    landed, ledger = _landing(spark, tables_dir)
+    plan = ingest.plan_ingestion(landed, ledger, read_table(spark, tables_dir, "review_lines"),
+                                 utc_now())
+    return ingest.version_report(spark, plan)
+
+
 # -- ingestion ------------------------------------------------------------------------
 
 def _ingest(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY):
