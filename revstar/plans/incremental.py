@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from revstar.functions.columns import ts_literal
 from revstar.operators.relational import upsert_by_key
-from revstar.plans.marts import latest_month_trends, product_analysis, product_stats
+from revstar.plans.marts import product_analysis, product_stats
 from revstar.schemas import PRODUCT_ANALYSIS_COLUMNS
 
 LATEST_ONLY = "latest_only"
