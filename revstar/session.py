@@ -71,6 +71,31 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+# Target bytes of one shuffle partition before adaptive coalescing; keeps a
+# task's sort and aggregation buffers well inside executor memory.
+TARGET_SHUFFLE_PARTITION_BYTES = 256 * 1024 ** 2
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int,
+                           target_bytes: int = TARGET_SHUFFLE_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``: enough that
+    each holds about ``target_bytes``, and at least twice the cores. Adaptive
+    execution then coalesces small partitions and splits skewed ones."""
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a large run, to pass as ``build_session(extra_conf=...)``."""
+    partitions = shuffle_partitions_for(input_bytes, cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_SHUFFLE_PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_SHUFFLE_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def utc_now() -> dt.datetime:
     """Current UTC time as a naive datetime, the form of every stored time."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
