@@ -19,7 +19,6 @@ from revstar.functions.columns import (
     hours_between, safe_ratio, ts_literal, z_score,
 )
 from revstar.plans.models import ReviewModels
-from revstar.plans.staging import STAGING_VIEWS
 
 # Limits of the custom checks.
 MAX_REVIEW_LENGTH = 10000
@@ -121,48 +120,60 @@ def check_vote_outliers(fact: DataFrame, min_reviews: int = OUTLIER_MIN_REVIEWS,
     return scored.where(F.abs(F.round("z_score", COMPARE_DECIMALS)) > z)
 
 
-def check_completeness(raw: DataFrame) -> DataFrame:
+def raw_profile(raw: DataFrame, categories=MODELLED_CATEGORIES) -> DataFrame:
+    """One row per modelled category, empty ones included: staging-view name,
+    rows, non-NULL ids, products, reviewers and ratings, NULL review ids and
+    the newest load time. One scan of the raw table with a single global
+    aggregate (partial in every task) serves the not-null, completeness and
+    freshness checks together."""
+    cat = F.col("category")
+
+    def per(c: str, name: str, value):
+        return value.alias(f"{name}__{c}")
+    measures = []
+    for c in categories:
+        here = cat == c
+        measures += [
+            per(c, "total_rows", F.count_if(here)),
+            per(c, "review_id_count", F.count_if(here & F.col("review_id").isNotNull())),
+            per(c, "product_id_count", F.count_if(here & F.col("asin").isNotNull())),
+            per(c, "reviewer_id_count", F.count_if(here & F.col("user_id").isNotNull())),
+            per(c, "rating_count", F.count_if(here & F.col("overall_rating").isNotNull())),
+            per(c, "last_loaded", F.max(F.when(here, F.col("_loaded_at")))),
+        ]
+    wide = raw.where(cat.isin(list(categories))).agg(*measures)
+    names = ["total_rows", "review_id_count", "product_id_count", "reviewer_id_count",
+             "rating_count", "last_loaded"]
+    rows = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(f"stg_{c}").alias("table_name"),
+                              *[F.col(f"{n}__{c}").alias(n) for n in names])
+                     for c in categories])
+    return wide.select(F.explode(rows).alias("p")).select("p.*")
+
+
+def check_completeness(raw: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Per staging view: rows, non-NULL ids, products, reviewers and ratings,
-    and their percentages; only views with a gap. Empty views pass.
-
-    All three views are counted in one grouped pass over the raw table.
-    """
-    names = F.create_map(*[x for view, cat in STAGING_VIEWS.items()
-                           for x in (F.lit(cat), F.lit(view))])
-    counts = (raw.where(F.col("category").isin(list(STAGING_VIEWS.values())))
-              .groupBy("category").agg(
-                  F.count(F.lit(1)).alias("total_rows"),
-                  F.count("review_id").alias("review_id_count"),
-                  F.count("asin").alias("product_id_count"),
-                  F.count("user_id").alias("reviewer_id_count"),
-                  F.count("overall_rating").alias("rating_count")))
+    and their percentages; only views with a gap. Empty views pass."""
+    profile = raw_profile(raw) if profile is None else profile
     parts = ["review_id", "product_id", "reviewer_id", "rating"]
-    out = counts.select(
-        names[F.col("category")].alias("table_name"), "total_rows",
-        *[f"{p}_count" for p in parts],
+    out = profile.where(F.col("total_rows") > 0).select(
+        "table_name", "total_rows", *[f"{p}_count" for p in parts],
         *[safe_ratio(F.col(f"{p}_count") * 100, "total_rows").alias(f"{p}_completeness")
           for p in parts])
     gap = reduce(lambda a, b: a | b, [F.col(f"{p}_count") != F.col("total_rows") for p in parts])
     return out.where(gap)
 
 
-def _last_loads(raw: DataFrame) -> DataFrame:
-    names = F.create_map(*[x for view, cat in STAGING_VIEWS.items()
-                           for x in (F.lit(cat), F.lit(view))])
-    return (raw.where(F.col("category").isin(list(STAGING_VIEWS.values())))
-            .groupBy("category").agg(F.max("_loaded_at").alias("last_loaded"))
-            .select(names[F.col("category")].alias("table_name"), "last_loaded"))
-
-
 def check_freshness(raw: DataFrame, now: dt.datetime, hours: int = STALE_AFTER_HOURS,
-                    use_hour_field: bool = False) -> DataFrame:
-    """Staging views whose newest load is more than ``hours`` old.
+                    use_hour_field: bool = False, profile: DataFrame | None = None) -> DataFrame:
+    """Staging views whose newest load is more than ``hours`` old; an empty
+    view gives no row.
 
     ``use_hour_field`` compares only the hour component (0 to 23) of the age,
     the legacy form of this check, kept for comparison; it can never fail.
     """
+    profile = raw_profile(raw) if profile is None else profile
     age = hour_field if use_hour_field else hours_between
-    out = _last_loads(raw).select(
+    out = profile.where(F.col("last_loaded").isNotNull()).select(
         "table_name", "last_loaded",
         age(F.col("last_loaded"), ts_literal(now)).cast("long").alias("hours_since_load"))
     return out.where(F.col("hours_since_load") > hours)
@@ -183,15 +194,12 @@ def source_freshness(raw: DataFrame, now: dt.datetime, warn_hours: float = WARN_
 
 # -- the declared suites -----------------------------------------------------------
 
-def not_null_key_counts(models: ReviewModels) -> DataFrame:
+def not_null_key_counts(models: ReviewModels, profile: DataFrame | None = None) -> DataFrame:
     """Seven rows: NULL count of each key declared not null."""
-    raw_counts = models.raw.agg(*[
-        F.count_if((F.col("category") == c) & F.col("review_id").isNull()).alias(c)
-        for c in MODELLED_CATEGORIES])
-    raw_rows = raw_counts.select(F.explode(F.array(*[
-        F.struct(F.lit(_raw_target(c, "review_id")).alias("target"),
-                 F.col(c).alias("violations")) for c in MODELLED_CATEGORIES])).alias("r")
-    ).select("r.*")
+    profile = raw_profile(models.raw) if profile is None else profile
+    raw_rows = profile.select(
+        F.concat(F.lit("reviews_raw."), F.col("category"), F.lit(".review_id")).alias("target"),
+        (F.col("total_rows") - F.col("review_id_count")).alias("violations"))
     parts = [raw_rows,
              count_nulls(models.dim_products, "product_id", "dim_products.product_id"),
              count_nulls(models.fact_reviews, "review_id", "fact_reviews.review_id"),
@@ -287,7 +295,8 @@ def data_quality_report(models: ReviewModels, now: dt.datetime) -> DataFrame:
     def name(kind: str, target: str) -> str:
         return f"{kind}_{target.replace('reviews_raw.', '').replace('.', '_')}"
 
-    not_null = not_null_key_counts(models)
+    profile = raw_profile(models.raw)
+    not_null = not_null_key_counts(models, profile)
     nn_names = {t: name("not_null", t) for t in
                 [_raw_target(c, "review_id") for c in MODELLED_CATEGORIES]
                 + ["dim_products.product_id", "fact_reviews.review_id",
@@ -310,8 +319,8 @@ def data_quality_report(models: ReviewModels, now: dt.datetime) -> DataFrame:
         _rows(check_vote_outliers(models.fact_reviews), "vote_outliers"),
         _rows(check_rating_range(models.fact_reviews), "rating_range"),
         _rows(check_review_length(models.fact_reviews), "review_length"),
-        _rows(check_completeness(models.raw), "completeness"),
-        _rows(check_freshness(models.raw, now), "freshness"),
+        _rows(check_completeness(models.raw, profile), "completeness"),
+        _rows(check_freshness(models.raw, now, profile=profile), "freshness"),
     ]
     found = reduce(DataFrame.unionByName, parts)
     spark = models.raw.sparkSession

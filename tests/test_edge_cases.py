@@ -183,3 +183,10 @@ def test_bad_file_stays_pending_and_blocks_later_versions(spark):
     assert [r.user_id for r in result.appended.collect()] == ["u1"]
     flags = {r.file_hash[0]: r.loaded_to_dw for r in store.read("file_ledger").collect()}
     assert flags == {"a": True, "b": False, "c": False}
+
+
+def test_cluster_sizing():
+    from revstar.session import cluster_conf, shuffle_partitions_for
+    assert shuffle_partitions_for(100 * 1024 ** 4, 8000) == 409600
+    assert shuffle_partitions_for(1, 8) == 16
+    assert cluster_conf(10 ** 12, 64)["spark.sql.shuffle.partitions"] == "3726"
