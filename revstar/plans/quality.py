@@ -122,8 +122,8 @@ def check_vote_outliers(fact: DataFrame, min_reviews: int = OUTLIER_MIN_REVIEWS,
 
 def raw_profile(raw: DataFrame, categories=MODELLED_CATEGORIES) -> DataFrame:
     """One row per modelled category, empty ones included: staging-view name,
-    rows, non-NULL ids, products, reviewers and ratings, NULL review ids and
-    the newest load time. One scan of the raw table with a single global
+    rows, non-NULL ids, products, reviewers and ratings, and the newest load
+    time. One scan of the raw table with a single global
     aggregate (partial in every task) serves the not-null, completeness and
     freshness checks together."""
     cat = F.col("category")
