@@ -75,11 +75,15 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the session has cores
-    (a single Parquet row group is one task) over all cores before CPU-heavy
+    """Spread a table read as fewer partitions than the session has cores (a
+    single Parquet row group is one task) over all cores before CPU-heavy
     per-row work such as JSON parsing. A large input already has at least as
     many partitions as cores and is returned unchanged, so no shuffle is added
-    at scale."""
+    at scale.
+
+    Apply it to a plain table scan only: counting the partitions of a scan
+    needs no execution, while for a plan with shuffles it would run them.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

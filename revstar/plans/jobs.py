@@ -22,7 +22,7 @@ from revstar.plans.models import ReviewModels
 from revstar.plans.refresh import review_refresh_run
 from revstar.session import utc_now
 from revstar.sources import ledger as ledger_ops
-from revstar.sources.tables import read_table, seed_paths
+from revstar.sources.tables import read_lines, read_table, seed_paths
 from revstar.sources.warehouse import Warehouse, open_warehouse
 
 
@@ -247,24 +247,24 @@ def pending_file_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def validate_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: blank, malformed and key-less line counts and whether it may load."""
-    return ingest.validate_landed_files(read_table(spark, tables_dir, "review_lines"))
+    return ingest.validate_landed_files(read_lines(spark, tables_dir))
 
 
 def bad_landed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine listing of every landed line that blocks its file; stored."""
-    bad = ingest.bad_landed_lines(read_table(spark, tables_dir, "review_lines"))
+    bad = ingest.bad_landed_lines(read_lines(spark, tables_dir))
     return _warehouse(spark, tables_dir).replace(bad, "quarantine_lines")
 
 
 def normalize_review_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable landed line parsed into raw review columns with the loader's defaults."""
-    return ingest.normalize_review_lines(read_table(spark, tables_dir, "review_lines"))
+    return ingest.normalize_review_lines(read_lines(spark, tables_dir))
 
 
 def landing_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on several loadable lines, with the winning line and distinct texts."""
     landed, ledger = _landing(spark, tables_dir)
-    lines = read_table(spark, tables_dir, "review_lines")
+    lines = read_lines(spark, tables_dir)
     now = utc_now()
     plan = ingest.plan_ingestion(landed, ledger, lines, now)
     if not plan.to_load:
@@ -279,7 +279,7 @@ def ingest_version_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """What an ingestion run does with each pending version: load order, line
     counts and status (load, bad, missing or blocked), without loading."""
     landed, ledger = _landing(spark, tables_dir)
-    plan = ingest.plan_ingestion(landed, ledger, read_table(spark, tables_dir, "review_lines"),
+    plan = ingest.plan_ingestion(landed, ledger, read_lines(spark, tables_dir),
                                  utc_now())
     return ingest.version_report(spark, plan)
 
@@ -290,7 +290,7 @@ def _ingest(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY):
     store = _warehouse(spark, tables_dir)
     result = ingest.ingest_landed_reviews(
         store, read_table(spark, tables_dir, "landed_files"),
-        read_table(spark, tables_dir, "review_lines"), utc_now(), review_key)
+        read_lines(spark, tables_dir), utc_now(), review_key)
     return store, result
 
 
@@ -319,7 +319,7 @@ def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end run: ingest, build, check, log; returns the run log after the run."""
     return review_refresh_run(
         _warehouse(spark, tables_dir), read_table(spark, tables_dir, "landed_files"),
-        read_table(spark, tables_dir, "review_lines"), utc_now())
+        read_lines(spark, tables_dir), utc_now())
 
 
 # -- run log --------------------------------------------------------------------------
