@@ -1,0 +1 @@
+"""Column expressions: review rules, time arithmetic, JSON-line parsing and file names."""

@@ -1,0 +1 @@
+"""Relational building blocks and aggregate expressions shared by the jobs."""

@@ -1,0 +1 @@
+"""Models, marts, checks, ingestion, builds and the runnable jobs."""

@@ -82,6 +82,11 @@ class Warehouse:
         self._versions[name] = version
         return self.read_version(name, version, df.columns)
 
+    def versions(self, name: str) -> DataFrame | None:
+        """Committed versions of a replaced table with their commit times;
+        any of them can be read back with :meth:`read_version`."""
+        return self._read_parquet(f"{self.path(name)}/_commits")
+
     def read_version(self, name: str, version: str, columns: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(f"{self.path(name)}/data/{version}")
         return df.select(*columns) if columns else df

@@ -1,0 +1 @@
+"""Structured Streaming front end of ingestion."""
