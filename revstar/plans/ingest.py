@@ -246,7 +246,10 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
                           "ingest_batch")
     new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY, batch_rows=batch.count())
     store.append(new_rows, "reviews_raw", partition_by=["category"])
-    appended = (store.read_appended("reviews_raw")
+    stored_rows = store.read_appended("reviews_raw")
+    if stored_rows is None:  # nothing appended yet, e.g. only blank lines loaded
+        stored_rows = spark.createDataFrame([], RAW_SCHEMA)
+    appended = (stored_rows
                 .where(F.col("_loaded_at").isin([ts_literal(t) for t in stamps.values()]))
                 .select(*RAW_COLUMNS))
     if stop_after_append:

@@ -190,3 +190,15 @@ def test_cluster_sizing():
     assert shuffle_partitions_for(100 * 1024 ** 4, 8000) == 409600
     assert shuffle_partitions_for(1, 8) == 16
     assert cluster_conf(10 ** 12, 64)["spark.sql.shuffle.partitions"] == "3726"
+
+
+def test_loading_only_blank_lines_appends_nothing(spark):
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="revstar-edge-"))
+    lines = spark.createDataFrame([("landing/aaaaaaaa_G.jsonl.gz", 1, "   ")],
+                                  "source_path string, line_no bigint, line string")
+    landed = spark.createDataFrame(
+        [("landing/aaaaaaaa_G.jsonl.gz", "G.jsonl.gz", "a" * 32, 1, dt.datetime(2025, 1, 1), "u")],
+        LANDED)
+    result = ingest_landed_reviews(store, landed, lines, dt.datetime(2025, 2, 1))
+    assert result.appended.count() == 0
+    assert [r.loaded_to_dw for r in store.read("file_ledger").collect()] == [True]
