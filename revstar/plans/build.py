@@ -89,6 +89,13 @@ def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Wa
     raise KeyError(name)
 
 
+def _view_row_counts(raw: DataFrame) -> dict[str, int]:
+    """Rows per staged category; one small row per category reaches the driver."""
+    counts = (raw.where(F.col("category").isin(list(staging.STAGING_VIEWS.values())))
+              .groupBy("category").count().collect())
+    return {r["category"]: r["count"] for r in counts}
+
+
 def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
                  product_mode: str = FULL) -> list[ModelOutcome]:
     """Build and store every model; stored tables are re-read by later models
@@ -97,6 +104,7 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
     built: dict[str, DataFrame] = {}
     outcomes: list[ModelOutcome] = []
     failed: set[str] = set()
+    view_rows: dict[str, int] | None = None
     for name, kind, needs in MODEL_GRAPH:
         if failed.intersection(needs):
             failed.add(name)
@@ -105,7 +113,13 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
         try:
             df = _build_one(name, raw, built, store, built_at, product_mode)
             built[name] = df
-            outcomes.append(ModelOutcome(name, kind, "success", df.count()))
+            if kind == "view":
+                # All views are counted in one grouped pass over the raw table.
+                view_rows = _view_row_counts(raw) if view_rows is None else view_rows
+                rows = view_rows.get(staging.STAGING_VIEWS[name], 0)
+            else:
+                rows = df.count()
+            outcomes.append(ModelOutcome(name, kind, "success", rows))
         except Exception as exc:  # a failed model stops only its dependents
             log.exception("model %s failed", name)
             failed.add(name)
