@@ -18,11 +18,13 @@ from revstar.plans import jobs
 
 
 def available_jobs() -> dict[str, object]:
+    """Job name (without ``_job``) to job function."""
     return {name[: -len("_job")]: getattr(jobs, name)
             for name in sorted(dir(jobs)) if name.endswith("_job")}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments and run one job."""
     catalogue = available_jobs()
     parser = argparse.ArgumentParser(prog="revstar", description="Run one review-analytics job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. product_analysis")

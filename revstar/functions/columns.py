@@ -32,6 +32,7 @@ REVIEWER_TIERS = ("power_reviewer", "active_reviewer", "casual_reviewer")
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -51,6 +52,7 @@ def review_length(text: Column | str) -> Column:
 
 
 def sentiment(rating: Column | str) -> Column:
+    """``positive`` at 4 or more, ``negative`` at 2 or less, else ``neutral`` (NULL too)."""
     r = col(rating)
     return (F.when(r >= POSITIVE_AT_LEAST, F.lit("positive"))
             .when(r <= NEGATIVE_AT_MOST, F.lit("negative"))
@@ -58,6 +60,7 @@ def sentiment(rating: Column | str) -> Column:
 
 
 def reviewer_tier(products: Column | str) -> Column:
+    """Activity tier from the number of distinct products reviewed."""
     p = col(products)
     return (F.when(p > POWER_REVIEWER_ABOVE, F.lit("power_reviewer"))
             .when(p > ACTIVE_REVIEWER_ABOVE, F.lit("active_reviewer"))
@@ -65,6 +68,7 @@ def reviewer_tier(products: Column | str) -> Column:
 
 
 def impact_tier(corr: Column | str) -> Column:
+    """Impact tier from the rating-to-votes correlation, rounded first; NULL is low."""
     c = F.round(col(corr), COMPARE_DECIMALS)
     return (F.when(c > HIGH_IMPACT_ABOVE, F.lit("high_impact"))
             .when(c > MEDIUM_IMPACT_ABOVE, F.lit("medium_impact"))

@@ -44,6 +44,7 @@ def is_json_object(line: Column | str, parsed: Column) -> Column:
 
 
 def field(parsed: Column, key: str, type_name: str) -> Column:
+    """Value at ``$.key`` cast to ``type_name``; NULL when absent, null or not castable."""
     return F.try_variant_get(parsed, f"$.{key}", type_name)
 
 
@@ -53,6 +54,7 @@ def is_present(parsed: Column, key: str) -> Column:
 
 
 def user_id(parsed: Column) -> Column:
+    """The reviewer id of a parsed line."""
     return field(parsed, "user_id", "string")
 
 

@@ -27,6 +27,3 @@ def exact_median(c: Column) -> Column:
     one counter per distinct value, small for vote counts."""
     return F.percentile(c, 0.5)
 
-
-def count_where(condition: Column) -> Column:
-    return F.count_if(condition)

@@ -32,6 +32,7 @@ MODEL_GRAPH = [
 
 @dataclass
 class ModelOutcome:
+    """What the build did with one model."""
     model: str
     kind: str
     status: str  # success, error, skipped
@@ -128,6 +129,7 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
 
 
 def outcomes_frame(spark, outcomes: list[ModelOutcome]) -> DataFrame:
+    """Model outcomes as rows of (model, kind, row_count)."""
     return spark.createDataFrame(
         [(o.model, o.kind, o.row_count) for o in outcomes],
         "model string, kind string, row_count bigint")

@@ -17,6 +17,7 @@ _SHARED = ("review_models", "landing_models")
 
 
 def available() -> list[str]:
+    """Names of the query statements in this folder."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)
 
 

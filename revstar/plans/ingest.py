@@ -101,6 +101,7 @@ class VersionPlan:
 
 @dataclass
 class IngestPlan:
+    """The registered ledger and the decision for every pending version."""
     registered: DataFrame
     versions: list[VersionPlan] = field(default_factory=list)
 
@@ -206,6 +207,7 @@ def landing_key_conflicts(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
+    """Rows a run appended, the ledger it left, and its plan."""
     appended: DataFrame
     ledger: DataFrame
     plan: IngestPlan

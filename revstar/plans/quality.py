@@ -88,12 +88,14 @@ def check_between(df: DataFrame, column: str, low: float, high: float, row_key:
 # -- custom checks ------------------------------------------------------------------
 
 def check_rating_range(fact: DataFrame) -> DataFrame:
+    """Fact reviews rated below 1 or above 5 (NULL passes)."""
     low, high = RATING_RANGE
     return fact.where((F.col("overall_rating") < low) | (F.col("overall_rating") > high)).select(
         "review_id", "overall_rating")
 
 
 def check_review_length(fact: DataFrame, limit: int = MAX_REVIEW_LENGTH) -> DataFrame:
+    """Fact reviews whose text has more than ``limit`` characters."""
     return fact.where(F.col("review_length") > limit).select("review_id", "review_length")
 
 
@@ -209,6 +211,7 @@ def not_null_key_counts(models: ReviewModels, profile: DataFrame | None = None)
 
 
 def unique_key_violations(models: ReviewModels) -> DataFrame:
+    """Duplicated keys of the raw categories, the product dimension and the fact table."""
     raw = models.raw.where(F.col("category").isin(list(MODELLED_CATEGORIES)))
     raw_dups = (raw.where(F.col("review_id").isNotNull())
                 .groupBy("category", "review_id").count().where(F.col("count") > 1)
@@ -223,6 +226,7 @@ def unique_key_violations(models: ReviewModels) -> DataFrame:
 
 
 def accepted_value_violations(models: ReviewModels) -> DataFrame:
+    """Category, sentiment and impact values outside their accepted sets."""
     return reduce(DataFrame.unionByName, [
         check_accepted_values(models.dim_products, "product_category", MODELLED_CATEGORIES,
                               "dim_products.product_category"),
@@ -234,6 +238,7 @@ def accepted_value_violations(models: ReviewModels) -> DataFrame:
 
 
 def relationship_violations(models: ReviewModels) -> DataFrame:
+    """Product and reviewer keys missing from the model they refer to."""
     return reduce(DataFrame.unionByName, [
         check_relationships(models.dim_products, "product_id", models.fact_reviews, "product_id",
                             "dim_products.product_id"),
@@ -245,6 +250,7 @@ def relationship_violations(models: ReviewModels) -> DataFrame:
 
 
 def value_range_violations(models: ReviewModels) -> DataFrame:
+    """Raw and fact ratings outside 1 to 5 and positive ratios outside 0 to 1."""
     low, high = RATING_RANGE
     raw = models.raw.where(F.col("category").isin(list(MODELLED_CATEGORIES)))
     raw_bad = (raw.where(~F.col("overall_rating").between(low, high))

@@ -49,14 +49,17 @@ def stage_category(raw: DataFrame, category: str) -> DataFrame:
 
 
 def stg_subscription_boxes(raw: DataFrame) -> DataFrame:
+    """Staging view of subscription-box reviews."""
     return stage_category(raw, "subscription_boxes")
 
 
 def stg_gift_cards(raw: DataFrame) -> DataFrame:
+    """Staging view of gift-card reviews with the redeeming flag."""
     return stage_category(raw, "gift_cards")
 
 
 def stg_digital_music(raw: DataFrame) -> DataFrame:
+    """Staging view of digital-music reviews with streaming and download flags."""
     return stage_category(raw, "digital_music")
 
 

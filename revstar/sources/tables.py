@@ -10,6 +10,7 @@ INPUT_TABLES = ("review_lines", "landed_files", "file_ledger", "reviews_raw",
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -44,6 +44,7 @@ class Warehouse:
 
     # -- paths ---------------------------------------------------------------
     def path(self, name: str) -> str:
+        """Folder of a table."""
         return f"{self.root}/{name}"
 
     def _read_parquet(self, path: str, schema: str | None = None) -> DataFrame | None:
@@ -61,6 +62,7 @@ class Warehouse:
 
     # -- replaced tables -----------------------------------------------------
     def current_version(self, name: str) -> str | None:
+        """Newest committed version of a replaced table, or None."""
         if name not in self._versions:
             commits = self._read_parquet(f"{self.path(name)}/_commits")
             row = None if commits is None else commits.agg(F.max("version").alias("v")).first()
@@ -88,6 +90,7 @@ class Warehouse:
         return self._read_parquet(f"{self.path(name)}/_commits")
 
     def read_version(self, name: str, version: str, columns: list[str] | None = None) -> DataFrame:
+        """One committed version of a replaced table."""
         df = self.spark.read.parquet(f"{self.path(name)}/data/{version}")
         return df.select(*columns) if columns else df
 
