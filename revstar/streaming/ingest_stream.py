@@ -61,6 +61,16 @@ class StreamBatchLoader:
         self.review_key = review_key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read by the validation, the quarantine and the load;
+        # persisting it reads each landed file once (a lost copy is rebuilt
+        # from the files).
+        batch = batch.persist()
+        try:
+            self._load(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         counts = validate_landed_files(batch).select("source_path", "loadable").collect()
         if not counts:
             return
