@@ -259,3 +259,21 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
     loaded = spark.createDataFrame([(p,) for p in stamps], "file_path string")
     marked = store.replace(mark_loaded(registered, loaded), "file_ledger")
     return IngestResult(appended, marked, plan)
+
+
+def ingest_landing_folder(store: Warehouse, landing_dir: str, now: dt.datetime,
+                          url_prefix: str = "", review_key: str = USER_KEY) -> IngestResult:
+    """Ingest the files of a landing folder: fingerprint every file (MD5 of its
+    bytes), describe it as a landed version named without its hash prefix,
+    scan its lines and run :func:`ingest_landed_reviews`. Running it again on
+    the same folder registers and loads nothing new."""
+    from revstar.functions.filenames import unversioned_name
+    from revstar.sources.landing import file_fingerprint, scan_jsonl
+    spark = store.spark
+    files = spark.read.format("binaryFile").load(landing_dir).select("path", "modificationTime")
+    prints = file_fingerprint(spark, landing_dir).join(files, on="path")
+    landed = prints.select(
+        "path", unversioned_name("path").alias("filename"), "hash", "size_bytes",
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.concat(F.lit(url_prefix), unversioned_name("path")).alias("url"))
+    return ingest_landed_reviews(store, landed, scan_jsonl(spark, landing_dir), now, review_key)
