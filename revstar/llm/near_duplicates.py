@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstar.llm.components import connected_components
-from revstar.llm.shingles import hashed_words, mix, shingles
+from revstar.llm.shingles import mix, shingles, sliced_words
 from revstar.llm.staging import stored
 
 PERMUTATIONS = 60
@@ -48,11 +49,10 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     multipliers = np.random.default_rng(7).integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import blake2b
         for b in batches:
             sizes, ids, bands = [], [], []
-            for text in b.column(1):
-                values = np.unique(shingles(hashed_words(text.as_py()), width))
+            for words in sliced_words(b.column(1).to_pylist()):
+                values = np.unique(shingles(words, width))
                 sizes.append(len(values))
                 ids.append(blake2b(values.tobytes(), digest_size=16).hexdigest() if len(values) else None)
                 bands.append(band_keys(min_max_signature(values, multipliers)) if len(values) else None)
@@ -70,7 +70,8 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                sets = [np.unique(shingles(hashed_words(t.as_py()), width)).view(np.int64) for t in part.column(1)]
+                sets = [np.unique(shingles(words, width)).view(np.int64)
+                        for words in sliced_words(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                                  names=["id", "shingles"])
 

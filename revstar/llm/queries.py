@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revstar.llm.decontamination import contaminated
 from revstar.llm.exact_duplicates import exact_duplicates
+from revstar.llm.languages import identify_languages, train
 from revstar.llm.near_duplicates import near_duplicates
 from revstar.llm.packing import pack
+from revstar.llm.perplexity import score_quality
 from revstar.llm.staging import new_folder, read_input
 from revstar.llm.token_files import read_token_files, token_checksums, write_token_files
 from revstar.llm.url_filter import filter_urls, hosts_naming
@@ -51,3 +54,35 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each that stays."""
     return near_duplicates(read_input(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model that never sees a third of the labels.
+
+    Documents with ``held_out`` true took no part in training and measure its accuracy.
+    """
+    docs = read_input(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    model = train(docs.where(fold != 1))
+    return identify_languages(docs, model).select("doc_id", (fold == 1).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items as question and answer: the text before its last line break, and after it."""
+    text = F.coalesce("text", F.lit(""))
+    last_line = r"(?s)^(.*\S)\s*\n\s*(\S[^\n]*)\s*$"
+    has_answer = text.rlike(last_line)
+    return read_input(spark, folder, "benchmark").select(
+        "item_id", F.when(has_answer, F.regexp_extract(text, last_line, 1)).otherwise(text).alias("question"),
+        F.when(has_answer, F.regexp_extract(text, last_line, 2)).otherwise("").alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents of the corpus hold."""
+    return contaminated(read_input(spark, folder, "documents"), benchmark_items(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good, and whether it stays."""
+    trusted = read_input(spark, folder, "labels").where("quality = 1")
+    return score_quality(read_input(spark, folder, "documents"), trusted)

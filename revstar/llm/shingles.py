@@ -1,29 +1,20 @@
-"""Hashed word shingles of whole texts."""
+"""Hashed words and word shingles of whole texts."""
 
 from __future__ import annotations
 
-import functools
-from hashlib import blake2b
+from collections.abc import Iterator
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+from revstar.llm.tokens import text_slices
+
+SPACES = b" \t\n\v\f\r"
+MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 #: Odd 64-bit multipliers, one for each word of a shingle.
 PLACES = np.random.default_rng(5).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        self[word] = value
-        return value
-
-
-@functools.cache
-def word_hashes() -> WordHashes:
-    return WordHashes()
+#: A random value for every byte; white space adds nothing to a word.
+BYTE_VALUES = np.random.default_rng(6).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES[list(SPACES)] = 0
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,13 +24,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashed_words(text: str | None) -> np.ndarray:
-    """Hashes of the words of a text: runs without ASCII white space, A-Z in lower case."""
-    hashes = word_hashes()
-    if len(hashes) > CACHED_WORDS:
-        hashes.clear()
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def hashed_words(texts: list[str | None], marks: bool = True) -> list[np.ndarray]:
+    """64-bit hashes of the words of each text: runs without ASCII white space, A-Z in lower case.
+
+    Without ``marks``, ASCII punctuation separates words as well. Null is an empty text.
+    """
+    encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    joined = (b"\n".join(encoded) + b"\n").lower()
+    if not marks:
+        joined = joined.translate(bytes.maketrans(MARKS, b" " * len(MARKS)))
+    values = BYTE_VALUES[np.frombuffer(joined, dtype=np.uint8)]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return [np.empty(0, dtype=np.uint64) for _ in texts]
+    lengths = np.diff(np.append(starts, len(values)))
+    places = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64)) | np.uint64(1)
+    values[starts[0]:] *= places[np.arange(starts[0], len(values)) - np.repeat(starts, lengths)]
+    text_starts = np.cumsum([0] + [len(t) + 1 for t in encoded[:-1]])
+    return np.split(mix(np.add.reduceat(values, starts)), np.searchsorted(starts, text_starts[1:]))
+
+
+def sliced_words(texts: list[str | None], marks: bool = True) -> Iterator[np.ndarray]:
+    """The hashed words of one text after the other, with bounded memory for all."""
+    for lo, hi in text_slices(texts, 2_000_000):
+        yield from hashed_words(texts[lo:hi], marks)
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
