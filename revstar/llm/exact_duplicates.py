@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revstar.llm.staging import new_folder, stored
 
+INDEX = "key bigint, text_sha256 string, keep_id bigint, group_size bigint, bucket int"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -17,29 +18,29 @@ def normalised(text) -> F.Column:
 
 def prefix(key, depth: int) -> F.Column:
     """The first ``depth`` bits of a 64-bit hash."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("bigint")
+    return F.shiftrightunsigned(key, 64 - depth)
 
 
 def directory(counts: dict[int, int], bits: int, bucket_rows: int) -> tuple[int, list[int]]:
     """Depth of the directory and the bucket of each of its slots.
 
-    ``counts`` has the entries under each prefix of ``bits`` bits. The directory doubles
-    while a bucket is overfull; only overfull buckets split, so several slots may share one.
+    ``counts`` has the entries under each prefix of ``bits`` bits. It starts with two slots and
+    doubles while a bucket is overfull; only overfull buckets split, so several slots may share one.
     """
     sums = [[counts.get(i, 0) for i in range(1 << bits)]]
     for _ in range(bits):
         sums.append([a + b for a, b in zip(sums[-1][::2], sums[-1][1::2])])
     sums.reverse()  # sums[d][p]: entries under the d-bit prefix p
     depth, slots = 0, [(0, 0)]  # the local depth and prefix of each slot's bucket
-    while depth < bits and any(sums[d][p] > bucket_rows for d, p in slots):
+    while depth < bits and (not depth or any(sums[d][p] > bucket_rows for d, p in slots)):
         depth += 1
-        slots = [(d + 1, 2 * p + low) if d == depth - 1 and sums[d][p] > bucket_rows else (d, p)
+        slots = [(d + 1, 2 * p + low) if d == depth - 1 and (not d or sums[d][p] > bucket_rows) else (d, p)
                  for d, p in slots for low in (0, 1)]
     numbers = {bucket: i for i, bucket in enumerate(dict.fromkeys(slots))}
     return depth, [numbers[s] for s in slots]
 
 
-def build_index(docs: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
+def build_index(docs: DataFrame, bucket_rows: int = 200_000) -> DataFrame:
     """Index of the distinct normalised texts of ``docs`` (doc_id, text), stored by bucket.
 
     Grouping by hash and text compares texts byte by byte, so texts whose hashes collide
@@ -61,10 +62,10 @@ def build_index(docs: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
     (entries.withColumn("slot", prefix(F.col("key"), depth)).join(F.broadcast(table), "slot").drop("slot")
      .repartition("bucket").sortWithinPartitions("bucket", "key", "keep_id")
      .write.partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path)
+    return spark.read.schema(INDEX).parquet(path)
 
 
-def exact_duplicates(docs: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bucket_rows: int = 200_000) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): the row of its text that stays.
 
     Texts are equal when identical after white-space runs are made single spaces; null

@@ -153,19 +153,20 @@ def perplexities(docs: DataFrame, table: np.ndarray) -> DataFrame:
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, low: float = 0.001, high: float = 0.99) -> DataFrame:
     """Keep the documents of ``docs`` (doc_id, text, lang) that read like trusted ones.
 
-    The model learns from the documents in ``trusted_ids`` (doc_id). A document is kept if its
-    perplexity lies between the ``low`` and ``high`` quantiles of trusted documents in its
-    language; languages without any, null among them, use those of all trusted documents.
+    The model learns from four fifths of the documents in ``trusted_ids`` (doc_id); the others
+    show how it rates trusted text that it has not seen. A document is kept if its perplexity lies between the ``low`` and ``high`` quantiles of these in its
+    language; languages without any, null among them, use those of all languages.
     Very predictable text is mostly repetition, hence the lower bound. Returns doc_id, lang,
     perplexity, the two bounds and kept. A null text counts as empty. Without trusted
     documents the bounds are null and everything is kept. Repeated rows are scored each;
     further columns are ignored; an empty table gives no rows.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    table = log_probabilities(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+    measured = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    table = log_probabilities(docs.select("doc_id", "text").join(ids.where(~measured), "doc_id", "left_semi"))
     scored = stored(perplexities(docs, table), "perplexities")
     bounds = F.percentile_approx("perplexity", [low, high], 10_000)
-    trusted = scored.join(ids, "doc_id", "left_semi")
+    trusted = scored.join(ids.where(measured), "doc_id", "left_semi")
     overall = trusted.agg(bounds.alias("b")).first()["b"] or [None, None]
     by_lang = trusted.where("lang is not null").groupBy("lang").agg(bounds.alias("b"))
     lowest, highest = (F.coalesce(F.col("b")[i], F.lit(overall[i]).cast("double")) for i in (0, 1))

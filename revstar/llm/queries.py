@@ -13,6 +13,8 @@ from revstar.llm.languages import identify_languages, train
 from revstar.llm.near_duplicates import near_duplicates
 from revstar.llm.packing import pack
 from revstar.llm.perplexity import score_quality
+from revstar.llm.repeated_spans import remove_repeated_spans
+from revstar.llm.similar_lines import similar_lines
 from revstar.llm.staging import new_folder, read_input
 from revstar.llm.token_files import read_token_files, token_checksums, write_token_files
 from revstar.llm.url_filter import filter_urls, hosts_naming
@@ -86,3 +88,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good, and whether it stays."""
     trusted = read_input(spark, folder, "labels").where("quality = 1")
     return score_quality(read_input(spark, folder, "documents"), trusted)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return remove_repeated_spans(read_input(spark, folder, "documents"), length=50).drop("kept")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the corpus that repeat with at most two edits."""
+    return similar_lines(read_input(spark, folder, "documents"), edits=2)

@@ -8,8 +8,10 @@ import re
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 40
+#: A control character that is a token of its own and hardly occurs in texts.
+MARK = "\x01"
 ODD_SPACE = re.compile(r" (?:\s|$)")
 
 
@@ -33,6 +35,20 @@ class WordCacheEncoder:
         found = self._tokenizer.encode_batch(pieces, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of many words, each after a space, from few long texts with marks between them."""
+        mark = self._tokenizer.encode(" " + MARK, add_special_tokens=False).ids
+        ids: list[bytes] = []
+        groups = [words[i:i + 2000] for i in range(0, len(words), 2000)]
+        texts = [f" {MARK} ".join(["", *group, ""]) for group in groups]
+        for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            flat = np.array(found.ids, dtype="<u4")
+            ends = np.flatnonzero(flat == mark[-1])
+            data, before = flat.tobytes(), 4 * (len(mark) - 1)
+            at = (4 * ends).tolist()
+            ids += [data[i + 4:j - before] for i, j in zip(at, at[1:])]
+        return ids
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         """Pieces after the first, without the space each of them starts with."""
@@ -52,10 +68,12 @@ class WordCacheEncoder:
         split = [self._pieces(t) if t else [""] for t in texts]
         if len(self._cache) > CACHED_WORDS:
             self._cache.clear()
-        new = list({p for pieces in split for p in pieces[1:]} - self._cache.keys())
-        own = dict(zip(new, self._ids([" " + p for p in new])))
-        self._cache.update((p, ids) for p, ids in own.items() if len(p) <= LONGEST_CACHED_WORD)
-        known = self._cache | own if any(len(p) > LONGEST_CACHED_WORD for p in new) else self._cache
+        new = set().union(*(pieces[1:] for pieces in split)).difference(self._cache)
+        odd = [p for p in new if len(p) > LONGEST_CACHED_WORD or MARK in p]
+        own = dict(zip(odd, self._ids([" " + p for p in odd])))
+        plain = list(new.difference(odd))
+        self._cache.update(zip(plain, self._word_ids(plain)))
+        known = self._cache | own if own else self._cache
         first = self._ids([pieces[0] for pieces in split])
         return [a + b"".join(map(known.__getitem__, pieces[1:])) for a, pieces in zip(first, split)]
 
