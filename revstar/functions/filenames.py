@@ -18,13 +18,13 @@ def category_from_filename(name: Column | str) -> Column:
 
     Drops one trailing ``.gz``, any directory part and the last extension,
     removes every ``meta_`` (case-sensitive) and lower-cases the rest; an empty
-    stem gives ``unknown``. ``Gift_Cards.jsonl.gz`` gives ``gift_cards``.
+    result gives ``unknown``. ``Gift_Cards.jsonl.gz`` gives ``gift_cards``.
     """
     no_gz = F.regexp_replace(col(name), r"\.gz$", "")
     base = F.substring_index(no_gz, "/", -1)
     stem = F.regexp_replace(base, r"\.[^.]*$", "")
-    return (F.when(stem == "", F.lit("unknown"))
-            .otherwise(F.lower(F.replace(stem, F.lit(META_PREFIX), F.lit("")))))
+    category = F.lower(F.replace(stem, F.lit(META_PREFIX), F.lit("")))
+    return F.when(category == "", F.lit("unknown")).otherwise(category)
 
 
 def versioned_name(file_hash: Column | str, filename: Column | str) -> Column:

@@ -17,6 +17,13 @@ from revstar.functions.columns import col, review_time_from_millis
 # Characters JSON treats as white space around a value.
 JSON_WHITESPACE = " \t\r\n"
 
+# Keys around a line while it is parsed; the parser alone would ignore what follows
+# the line's first value.
+LINE_KEY, END_KEY = "landed line", "end of line"
+
+# Times that a calendar date between the years 1 and 9999 can hold, as epoch milliseconds.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 # Reasons a non-blank line keeps its file from loading.
 MALFORMED = "malformed"
 MISSING_USER_ID = "missing_user_id"
@@ -28,8 +35,12 @@ REVIEW_KEY = "review"
 
 
 def parse_line(line: Column | str) -> Column:
-    """Variant of the line, or NULL when it is not valid JSON."""
-    return F.try_parse_json(col(line))
+    """Variant of the line, or NULL when it is not exactly one JSON value."""
+    wrapped = F.try_parse_json(F.concat(
+        F.lit(f'{{"{LINE_KEY}":'), col(line), F.lit(f',"{END_KEY}":1}}')))
+    keys = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
+    whole = (F.size(keys) == 2) & F.array_contains(keys, END_KEY)
+    return F.when(whole, F.try_variant_get(wrapped, f"$['{LINE_KEY}']", "variant"))
 
 
 def is_blank(line: Column | str) -> Column:
@@ -58,10 +69,16 @@ def user_id(parsed: Column) -> Column:
     return field(parsed, "user_id", "string")
 
 
+def has_valid_time(parsed: Column) -> Column:
+    """The review time is absent or a date that a timestamp can hold."""
+    millis = field(parsed, "timestamp", "bigint")
+    return millis.isNull() | millis.between(FIRST_MILLIS, LAST_MILLIS)
+
+
 def line_problem(line: Column | str, parsed: Column) -> Column:
     """NULL for a loadable or blank line, else why the line blocks its file."""
     return (F.when(is_blank(line), F.lit(None).cast("string"))
-            .when(~is_json_object(line, parsed), F.lit(MALFORMED))
+            .when(~is_json_object(line, parsed) | ~has_valid_time(parsed), F.lit(MALFORMED))
             .when(user_id(parsed).isNull(), F.lit(MISSING_USER_ID))
             .otherwise(F.lit(None).cast("string")))
 
@@ -101,7 +118,7 @@ def review_columns(parsed: Column, review_key: str = USER_KEY) -> list[Column]:
         field(parsed, "rating", "double").alias("overall_rating"),
         field(parsed, "title", "string").alias("summary"),
         millis.alias("unix_review_time"),
-        review_time_from_millis(millis).alias("review_time"),
+        review_time_from_millis(F.when(has_valid_time(parsed), millis)).alias("review_time"),
         votes.alias("helpful_vote"),
         verified.alias("verified_purchase"),
         images.alias("images"),

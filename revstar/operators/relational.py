@@ -4,9 +4,6 @@ task."""
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,29 +38,13 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
                           for k in df.columns])
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate frames on their column names, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-# Batches with at most this many keys are broadcast to the stored-key scan
-# (about 100 MB for 36-character keys).
-BROADCAST_KEYS_UP_TO = 1_000_000
-
-
-def insert_if_absent(stored_keys: DataFrame, batch: DataFrame, keys: list[str],
-                     batch_rows: int | None = None) -> DataFrame:
+def insert_if_absent(stored_keys: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet (conflicts are ignored).
 
-    With ``batch_rows`` known and under :data:`BROADCAST_KEYS_UP_TO`, the
-    stored keys are first narrowed to the batch's keys by a broadcast
-    semi-join, which filters them inside the scan tasks; only keys that hit
-    the batch reach the shuffle. A larger or unmeasured batch takes a plain
-    shuffled anti-join.
+    The stored keys are first narrowed to those of the batch. Spark sends a batch that it
+    measures as small to the tasks that scan the stored keys, so these are not shuffled.
     """
-    stored = stored_keys.select(*keys)
-    if batch_rows is not None and batch_rows <= BROADCAST_KEYS_UP_TO:
-        stored = stored.join(F.broadcast(batch.select(*keys)), on=keys, how="left_semi")
+    stored = stored_keys.select(*keys).join(batch.select(*keys), on=keys, how="left_semi")
     return batch.join(stored, on=keys, how="left_anti")
 
 
@@ -72,19 +53,3 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     rest. ``updates`` must hold at most one row per key."""
     kept = target.join(updates.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(updates.select(*target.columns))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer partitions than the session has cores (a
-    single Parquet row group is one task) over all cores before CPU-heavy
-    per-row work such as JSON parsing. A large input already has at least as
-    many partitions as cores and is returned unchanged, so no shuffle is added
-    at scale.
-
-    Apply it to a plain table scan only: counting the partitions of a scan
-    needs no execution, while for a plan with shuffles it would run them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revstar.operators.relational import upsert_by_key
 from revstar.plans import core, incremental, marts, staging
 from revstar.sources.warehouse import Warehouse
 
@@ -47,7 +46,7 @@ FULL = "full"
 def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str) -> DataFrame:
     """Write the product mart keyed by product_id.
 
-    ``full`` rebuilds every product and upserts the result. ``recompute``
+    ``full`` rebuilds every product and replaces the mart. ``recompute``
     rebuilds only products touched by reviews loaded after the stored
     watermark (the newest load time the mart has seen) and upserts them; with
     no stored mart or watermark it falls back to a full build. The watermark
@@ -62,8 +61,6 @@ def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str) -> DataFra
             loaded_since=seen + dt.timedelta(microseconds=1))
     else:
         mart = marts.product_analysis(fact)
-        if stored is not None:
-            mart = upsert_by_key(stored.select(*mart.columns), mart, ["product_id"])
     written = store.replace(mart, "product_analysis")
     store.replace(fact.agg(F.max("_loaded_at").alias("loaded_until")), WATERMARK)
     return written
@@ -102,6 +99,8 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
     """Build and store every model; stored tables are re-read by later models
     so each join and aggregate runs once. ``product_mode`` is ``full`` or
     ``recompute`` (see :func:`_build_product_mart`)."""
+    if product_mode not in (FULL, incremental.RECOMPUTE):
+        raise ValueError(f"unknown product_mode {product_mode!r}")
     built: dict[str, DataFrame] = {}
     outcomes: list[ModelOutcome] = []
     failed: set[str] = set()

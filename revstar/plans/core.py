@@ -36,6 +36,23 @@ def dim_products(staged: DataFrame) -> DataFrame:
     return first_per_key(listings, ["product_id"], order)
 
 
+def _review_facts(reviews: DataFrame, *more: str) -> DataFrame:
+    return reviews.select(
+        "review_id", "product_id", "reviewer_id", "reviewer_name", "overall_rating",
+        "review_time", "helpful_vote", "verified_purchase", "review_length", "is_helpful",
+        *more, "_loaded_at",
+        sentiment("overall_rating").alias("sentiment"),
+        review_month("review_time").alias("review_month"),
+    )
+
+
+def known_product_reviews(staged: DataFrame) -> DataFrame:
+    """The fact rows without their product's category. The dimension is built from
+    the same reviews, so only those without a product are missing from it, and jobs
+    that need no category are spared the join."""
+    return _review_facts(staged.where(F.col("product_id").isNotNull()))
+
+
 def fact_reviews(staged: DataFrame, products: DataFrame) -> DataFrame:
     """Every staged review whose product is a known (non-NULL) dimension key,
     with the dimension's category, the sentiment and the review month.
@@ -47,13 +64,7 @@ def fact_reviews(staged: DataFrame, products: DataFrame) -> DataFrame:
     """
     dim = products.where(F.col("product_id").isNotNull()).select("product_id", "product_category")
     joined = staged.drop("category").join(dim, on="product_id", how="inner")
-    return joined.select(
-        "review_id", "product_id", "reviewer_id", "reviewer_name", "overall_rating",
-        "review_time", "helpful_vote", "verified_purchase", "review_length", "is_helpful",
-        "product_category", "_loaded_at",
-        sentiment("overall_rating").alias("sentiment"),
-        review_month("review_time").alias("review_month"),
-    )
+    return _review_facts(joined, "product_category")
 
 
 def dim_reviewers(fact: DataFrame, built_at: dt.datetime) -> DataFrame:

@@ -7,9 +7,8 @@ Order of work in :func:`ingest_landed_reviews`:
 2. number the pending versions in load order and count each file's blank,
    malformed and key-less lines - only these per-file counts reach the driver;
 3. load every version ordered before the first bad one: parse its lines, keep
-   the first row per (category, review_id), drop keys already stored;
-   (the deduplicated batch is stored first, so its size is known and the
-   stored keys can be narrowed by a broadcast of the batch's keys);
+   the first row per (category, review_id), drop keys already stored
+   (the deduplicated batch is stored first, so Spark knows its size);
 4. append the rows to the raw table, partitioned by category;
 5. store the ledger again with the loaded versions marked.
 
@@ -38,10 +37,6 @@ from revstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Version tables up to this many rows are broadcast to the line scan; the
-# count is known exactly because the plan is collected first.
-BROADCAST_VERSIONS_UP_TO = 100_000
-
 RAW_KEY = ["category", "review_id"]
 
 
@@ -117,20 +112,23 @@ class IngestPlan:
 def plan_ingestion(landed: DataFrame, ledger: DataFrame, lines: DataFrame,
                    now: dt.datetime) -> IngestPlan:
     """Register the landing and decide which pending versions load: those
-    ordered before the first version with a malformed or key-less line (or no
-    lines at all). Only one small row per pending version is collected."""
+    ordered before the first version with a malformed or key-less line. A file
+    without lines loads empty if the landing lists it; otherwise it is missing and
+    blocks as well. Only one small row per pending version is collected."""
     registered = register_versions(ledger, landed, now)
     pending = pending_versions(registered)
     counts = validate_landed_files(
         lines.join(pending.select(F.col("file_path").alias("source_path")).distinct(),
                    on="source_path", how="left_semi"))
-    joined = pending.join(counts, pending.file_path == counts.source_path, "left")
+    listed = landed.select(F.col("path").alias("file_path")).distinct().withColumn("_listed", F.lit(True))
+    joined = (pending.join(counts, pending.file_path == counts.source_path, "left")
+              .join(listed, "file_path", "left"))
     rows = joined.select("file_path", "file_name", "file_hash", "load_order",
                          F.coalesce("lines", F.lit(0)).alias("lines"),
                          F.coalesce("blank_lines", F.lit(0)).alias("blank_lines"),
                          F.coalesce("malformed_lines", F.lit(0)).alias("malformed_lines"),
                          F.coalesce("missing_user_lines", F.lit(0)).alias("missing_user_lines"),
-                         F.col("source_path").isNull().alias("missing")).collect()
+                         (F.col("source_path").isNull() & F.col("_listed").isNull()).alias("missing")).collect()
     plan = IngestPlan(registered)
     blocked = False
     for r in sorted(rows, key=lambda r: r["load_order"]):
@@ -171,8 +169,6 @@ def version_rows(spark: SparkSession, lines: DataFrame, plan: IngestPlan,
     versions = spark.createDataFrame(
         [(v.file_path, v.file_name, v.load_order, stamps[v.file_path]) for v in plan.to_load],
         "file_path string, file_name string, load_order int, _loaded_at timestamp_ntz")
-    if len(plan.to_load) <= BROADCAST_VERSIONS_UP_TO:
-        versions = F.broadcast(versions)
     parsed = parse_line("line")
     joined = lines.join(versions, lines.source_path == versions.file_path, "inner")
     joined = joined.where(~is_blank("line")).select(
@@ -246,7 +242,7 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
     stamps = load_stamps(plan, now)
     batch = store.replace(first_rows(version_rows(spark, lines, plan, stamps, review_key)),
                           "ingest_batch")
-    new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY, batch_rows=batch.count())
+    new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY)
     store.append(new_rows, "reviews_raw", partition_by=["category"])
     stored_rows = store.read_appended("reviews_raw")
     if stored_rows is None:  # nothing appended yet, e.g. only blank lines loaded

@@ -22,7 +22,7 @@ from revstar.plans.models import ReviewModels
 from revstar.plans.refresh import review_refresh_run
 from revstar.session import utc_now
 from revstar.sources import ledger as ledger_ops
-from revstar.sources.tables import read_lines, read_table, seed_paths
+from revstar.sources.tables import read_table, seed_paths
 from revstar.sources.warehouse import Warehouse, open_warehouse
 
 
@@ -88,7 +88,7 @@ def reviewer_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_product_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean rating per product and the previous month with reviews."""
-    return marts.monthly_product_ratings(_models(spark, tables_dir).fact_reviews)
+    return marts.monthly_product_ratings(_models(spark, tables_dir).known_product_reviews)
 
 
 def product_rating_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def cross_category_products_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def reviewer_name_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewers seen under two or more names, whose mart rows repeat their totals."""
-    return audits.reviewer_name_conflicts(_models(spark, tables_dir).fact_reviews)
+    return audits.reviewer_name_conflicts(_models(spark, tables_dir).known_product_reviews)
 
 
 def keyword_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,17 +160,17 @@ def check_value_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_rating_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact reviews rated below 1 or above 5."""
-    return quality.check_rating_range(_models(spark, tables_dir).fact_reviews)
+    return quality.check_rating_range(_models(spark, tables_dir).known_product_reviews)
 
 
 def check_review_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact reviews longer than 10,000 characters."""
-    return quality.check_review_length(_models(spark, tables_dir).fact_reviews)
+    return quality.check_review_length(_models(spark, tables_dir).known_product_reviews)
 
 
 def check_vote_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews more than three deviations from their product's mean helpful votes."""
-    return quality.check_vote_outliers(_models(spark, tables_dir).fact_reviews)
+    return quality.check_vote_outliers(_models(spark, tables_dir).known_product_reviews)
 
 
 def check_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,24 +247,24 @@ def pending_file_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def validate_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: blank, malformed and key-less line counts and whether it may load."""
-    return ingest.validate_landed_files(read_lines(spark, tables_dir))
+    return ingest.validate_landed_files(read_table(spark, tables_dir, "review_lines"))
 
 
 def bad_landed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine listing of every landed line that blocks its file; stored."""
-    bad = ingest.bad_landed_lines(read_lines(spark, tables_dir))
+    bad = ingest.bad_landed_lines(read_table(spark, tables_dir, "review_lines"))
     return _warehouse(spark, tables_dir).replace(bad, "quarantine_lines")
 
 
 def normalize_review_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable landed line parsed into raw review columns with the loader's defaults."""
-    return ingest.normalize_review_lines(read_lines(spark, tables_dir))
+    return ingest.normalize_review_lines(read_table(spark, tables_dir, "review_lines"))
 
 
 def landing_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on several loadable lines, with the winning line and distinct texts."""
     landed, ledger = _landing(spark, tables_dir)
-    lines = read_lines(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "review_lines")
     now = utc_now()
     plan = ingest.plan_ingestion(landed, ledger, lines, now)
     if not plan.to_load:
@@ -279,7 +279,7 @@ def ingest_version_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """What an ingestion run does with each pending version: load order, line
     counts and status (load, bad, missing or blocked), without loading."""
     landed, ledger = _landing(spark, tables_dir)
-    plan = ingest.plan_ingestion(landed, ledger, read_lines(spark, tables_dir),
+    plan = ingest.plan_ingestion(landed, ledger, read_table(spark, tables_dir, "review_lines"),
                                  utc_now())
     return ingest.version_report(spark, plan)
 
@@ -290,7 +290,7 @@ def _ingest(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY):
     store = _warehouse(spark, tables_dir)
     result = ingest.ingest_landed_reviews(
         store, read_table(spark, tables_dir, "landed_files"),
-        read_lines(spark, tables_dir), utc_now(), review_key)
+        read_table(spark, tables_dir, "review_lines"), utc_now(), review_key)
     return store, result
 
 
@@ -319,7 +319,7 @@ def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end run: ingest, build, check, log; returns the run log after the run."""
     return review_refresh_run(
         _warehouse(spark, tables_dir), read_table(spark, tables_dir, "landed_files"),
-        read_lines(spark, tables_dir), utc_now())
+        read_table(spark, tables_dir, "review_lines"), utc_now())
 
 
 # -- run log --------------------------------------------------------------------------

@@ -41,7 +41,8 @@ file_checks AS (
 first_bad AS (
     SELECT coalesce(min(p.load_order), 2147483647) AS load_order
     FROM pending p LEFT JOIN file_checks c ON c.source_path = p.file_path
-    WHERE c.source_path IS NULL OR c.malformed_lines > 0 OR c.missing_user_lines > 0
+    WHERE (c.source_path IS NULL AND p.file_path NOT IN (SELECT path FROM landed_files))
+       OR c.malformed_lines > 0 OR c.missing_user_lines > 0
 ),
 loading AS (
     SELECT p.* FROM pending p JOIN first_bad b ON p.load_order < b.load_order
@@ -69,7 +70,7 @@ parsed_lines AS (
 ),
 loaded_lines AS (
     SELECT p.*, g.load_order, g.file_name,
-           CASE WHEN stem = '' THEN 'unknown' ELSE lower(replace(stem, 'meta_', '')) END AS category
+           CASE WHEN replace(stem, 'meta_', '') = '' THEN 'unknown' ELSE lower(replace(stem, 'meta_', '')) END AS category
     FROM parsed_lines p
     JOIN (SELECT *, regexp_replace(regexp_replace(regexp_replace(file_name, '\.gz$', ''),
                                                   '^.*/', ''), '\.[^.]*$', '') AS stem

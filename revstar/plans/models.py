@@ -45,6 +45,10 @@ class ReviewModels:
     def fact_reviews(self) -> DataFrame:
         return self._stored("fact_reviews", core.fact_reviews(self.staged, self.dim_products))
 
+    @cached_property
+    def known_product_reviews(self) -> DataFrame:
+        return core.known_product_reviews(self.staged)
+
     @cached_property
     def dim_reviewers(self) -> DataFrame:
         return self._stored("dim_reviewers", core.dim_reviewers(self.fact_reviews, self.built_at))

@@ -16,6 +16,9 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A category named like a number stays text, and the last of repeated JSON keys counts.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,7 +46,9 @@ RUNTIME_KEYS = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.coalescePartitions.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
                 "spark.sql.parquet.inferTimestampNTZ.enabled",
-                "spark.sql.sources.partitionOverwriteMode")
+                "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.sources.partitionColumnTypeInference.enabled",
+                "spark.sql.variant.allowDuplicateKeys")
 
 
 def ensure_session_conf(spark: SparkSession) -> None:

@@ -47,13 +47,17 @@ def register_versions(ledger: DataFrame, landed: DataFrame, now: dt.datetime) ->
 
     A known version is never added again, loaded or not, whatever its path or
     fetch time. When a version is listed twice, its earliest fetch (then the
-    smallest path) gives the path and URL. ``now`` stamps the new rows.
+    smallest path) gives the path and URL. ``now`` stamps the new rows, or the
+    microsecond after the newest stored time where the clock is behind it.
     """
     candidates = landed.groupBy(F.col("filename").alias("file_name"),
                                 F.col("hash").alias("file_hash")).agg(
         F.min(F.struct("fetched_at", "path", "url")).alias("first"))
     unknown = candidates.join(ledger.select("file_name", "file_hash"),
                               on=["file_name", "file_hash"], how="left_anti")
+    newest = ledger.agg(F.max("download_time").alias("t")).first()["t"]
+    if newest is not None:
+        now = max(now, newest + dt.timedelta(microseconds=1))
     added = unknown.select(
         "file_name", "file_hash", F.col("first.path").alias("file_path"),
         ts_literal(now).alias("download_time"), F.lit(False).alias("loaded_to_dw"),

@@ -25,14 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed-lines table, spread over all cores when it is read as fewer
-    partitions than that: parsing JSON lines is the CPU-heavy step of
-    ingestion, and a small table in one row group would parse in one task."""
-    from revstar.operators.relational import spread_small_input
-    return spread_small_input(read_table(spark, folder, "review_lines"))
-
-
 def seed_paths(folder: str, names=("reviews_raw", "file_ledger", "run_log")) -> dict[str, str]:
     """Stored tables of a snapshot folder, as seeds of a warehouse."""
     return {name: table_path(folder, name) for name in names}

@@ -26,6 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# What Spark reports for a folder that does not exist or holds no file yet.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _new_version() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -53,8 +57,10 @@ class Warehouse:
             if schema:
                 reader = reader.schema(schema)
             return reader.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in NO_TABLE:
+                return None
+            raise
 
     def _seed(self, name: str) -> DataFrame | None:
         path = self.seeds.get(name)

@@ -42,7 +42,7 @@ def _category(name: str) -> str:
     stem = name[:-3] if name.endswith(".gz") else name
     stem = stem.rsplit("/", 1)[-1]
     stem = stem.rsplit(".", 1)[0] if "." in stem else stem
-    return "unknown" if stem == "" else stem.replace("meta_", "").lower()
+    return stem.replace("meta_", "").lower() or "unknown"
 
 
 def _problem(line: str):
@@ -79,12 +79,12 @@ def brute_force(versions, stored_keys):
     seen, out, loaded_paths = set(stored_keys), [], set()
     for _, name, _, path in pending:
         body = lines.get(path)
-        # A version without landed lines cannot be told from a missing file:
-        # it blocks itself and every later version, like a bad one.
-        if not body or any(_problem(line) for line in body):
+        # A file that the landing lists without lines is empty; otherwise it is missing
+        # and blocks itself and every later version, like a bad one.
+        if not body and path not in {p for _, _, p, _ in landed} or any(_problem(line) for line in body or []):
             break
         loaded_paths.add(path)
-        for line in body:
+        for line in body or []:
             if line.strip() == "":
                 continue
             obj = json.loads(line)
