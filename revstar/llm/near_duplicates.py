@@ -19,6 +19,11 @@ BAND_ROWS = 5
 #: Rounds with chosen centers before every pair of documents that still share a band is compared.
 CENTER_ROUNDS = 4
 CENTERS = 3
+#: Pairs per member up to which all that share a band are compared at once.
+PAIRS_PER_MEMBER = 100
+#: Of the 120 lowest signature bits, two sets at 85 percent differ in 9 on average, and in more
+#: than this with a probability of about one in a million.
+MOST_DIFFERENT_BITS = 26
 
 
 def min_max_signature(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -44,24 +49,34 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def low_bits(signature: np.ndarray) -> list[int]:
+    """The lowest bit of every signature value, as two numbers."""
+    return [int(x) for x in np.packbits((signature & 1).astype(np.uint8).reshape(2, -1), axis=1, bitorder="little")
+            .astype(np.int64) @ (1 << 8 * np.arange(-(-PERMUTATIONS // 8), dtype=np.int64))]
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal shingle sets) and band keys of each document."""
+    """doc_id, n_shingles, set_id (equal for equal shingle sets), band keys and low signature bits
+    of each document."""
     multipliers = np.random.default_rng(7).integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, ids, bands = [], [], []
+            sizes, ids, bands, bits = [], [], [], []
             for words in sliced_words(b.column(1).to_pylist()):
                 values = np.unique(shingles(words, width))
                 sizes.append(len(values))
                 ids.append(blake2b(values.tobytes(), digest_size=16).hexdigest() if len(values) else None)
-                bands.append(band_keys(min_max_signature(values, multipliers)) if len(values) else None)
+                signature = min_max_signature(values, multipliers)
+                bands.append(band_keys(signature) if len(values) else None)
+                bits.append(low_bits(signature))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), *(pa.array(x, pa.int64()) for x in zip(*bits))],
+                names=["doc_id", "n_shingles", "set_id", "bands", "low", "high"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>")
+        run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>, low bigint, high bigint")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -79,9 +94,11 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
         run, "id bigint, shingles array<bigint>")
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> str:
-    """Sets of more unequal sizes cannot reach the similarity."""
-    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+def _may_link(percent: int) -> str:
+    """What two members must meet before their sets are fetched: sets of more unequal sizes
+    cannot reach the similarity, and signatures that differ more hardly ever do."""
+    return (f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) and "
+            f"bit_count(low ^ other_low) + bit_count(high ^ other_high) <= {MOST_DIFFERENT_BITS}")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -93,7 +110,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough confirmed links between ``members`` (band, id, n) to connect all that are linked.
+    """Enough confirmed links between ``members`` (band, id, n, low, high) to connect all that are linked.
 
     Comparing all members of a band grows with the square of its size. So each band first
     compares its members with a few centers, chosen by the same random order in all bands.
@@ -111,20 +128,20 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         open_pairs, rows = sizes.agg(F.sum(F.expr("(n_all * n_all - squares) / 2")), F.sum("n_all")).first()
         if not open_pairs:
             break
-        last = turn == CENTER_ROUNDS or open_pairs <= 4 * rows
+        last = turn == CENTER_ROUNDS or open_pairs <= PAIRS_PER_MEMBER * rows
         left = groups.join(sizes.select("band"), "band")
+        other = left.select("band", F.col("id").alias("b"), F.col("component").alias("c"),
+                            *(F.col(x).alias(f"other_{x}") for x in ("n", "low", "high")))
         if last:
-            other = left.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
             pairs = left.withColumnRenamed("id", "a").join(other, "band").where("a < b and component <> c")
         else:
             order = orders[turn * CENTERS:(turn + 1) * CENTERS]
             chosen = left.groupBy("band").agg(*(
                 F.min(F.col("id").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)).alias(f"c{i}") for i, o in enumerate(order)))
             centers = chosen.select("band", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTERS))))).alias("b"))
-            facts = left.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
-            pairs = (left.withColumnRenamed("id", "a").join(centers.join(facts, ["band", "b"]), "band")
+            pairs = (left.withColumnRenamed("id", "a").join(centers.join(other, ["band", "b"]), "band")
                      .where("component <> c"))
-        pairs = pairs.where(_similar_sizes("n", "m", percent)).select(
+        pairs = pairs.where(_may_link(percent)).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = stored(confirmed(pairs, sets, percent), "links")
         found = links if found is None else found.unionByName(links)
@@ -132,7 +149,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             break
         labels = connected_components(found)
         groups = stored(members.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-            "band", "id", "n", F.coalesce("component", "id").alias("component")), "groups")
+            *members.columns, F.coalesce("component", "id").alias("component")), "groups")
     return found
 
 
@@ -152,9 +169,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     known = sketch.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     member = stored(known.join(classes, "set_id"), "members")
-    bands = member.where("doc_id = id").select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    bands = member.where("doc_id = id").select("id", F.col("n_shingles").alias("n"), "low", "high",
+                                                F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(bands.join(shared.select("band"), "band").select("band", "id", "n").distinct(), "bands")
+    members = stored(bands.join(shared.select("band"), "band").distinct(), "bands")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi"), width), "shingles").dropDuplicates(["id"])
     links = _links(members, sets, percent)
