@@ -16,11 +16,8 @@ from revstar.llm.staging import stored
 
 PERMUTATIONS = 60
 BAND_ROWS = 5
-#: Rounds with chosen centers before every pair of documents that still share a band is compared.
-CENTER_ROUNDS = 4
-CENTERS = 3
 #: Pairs per member up to which all that share a band are compared at once.
-PAIRS_PER_MEMBER = 100
+PAIRS_PER_MEMBER = 5
 #: Of the 120 lowest signature bits, two sets at 85 percent differ in 9 on average, and in more
 #: than this with a probability of about one in a million.
 MOST_DIFFERENT_BITS = 26
@@ -95,9 +92,11 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> str:
-    """What two members must meet before their sets are fetched: sets of more unequal sizes
-    cannot reach the similarity, and signatures that differ more hardly ever do."""
-    return (f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) and "
+    """What two members must meet before their sets are fetched: sets that could not reach the
+    similarity if they had all their ``shared`` shingles in common never do, and signatures that
+    differ more hardly ever do."""
+    common = "least(shared, other_shared)"
+    return (f"100 * {common} >= {percent} * (n + other_n - {common}) and "
             f"bit_count(low ^ other_low) + bit_count(high ^ other_high) <= {MOST_DIFFERENT_BITS}")
 
 
@@ -109,36 +108,46 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough confirmed links between ``members`` (band, id, n, low, high) to connect all that are linked.
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """(id, shared): how many shingles of each set occur in at least one other set."""
+    single = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+              .groupBy("id").agg(F.count("*").alias("single")))
+    return sets.select("id", F.size("shingles").alias("n")).join(single, "id", "left").select(
+        "id", F.expr("n - coalesce(single, 0)").alias("shared"))
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """Enough confirmed links between ``members`` (band, id, n, shared, low, high) to connect all that are linked.
 
     Comparing all members of a band grows with the square of its size. So each band first
-    compares its members with a few centers, chosen by the same random order in all bands.
-    Members that a confirmed path joins need no more comparisons. Further rounds do the same
-    between the groups found so far, and the last one compares every remaining pair.
+    compares its members with one center: the one with the least text of its own, as the text
+    that the others were made from has. Members that a confirmed path joins need no more
+    comparisons. While that halves the open pairs, further rounds take a center among the
+    members in the smallest groups so far; the last round compares every remaining pair.
     """
-    found = None
-    orders = np.random.default_rng(11).integers(0, 2**62, CENTER_ROUNDS * CENTERS).tolist()
+    found = before = None
     groups = members.withColumn("component", F.col("id"))
-    for turn in range(CENTER_ROUNDS + 1):
+    while True:
         # Members that are alone with their group in a band have nothing left to compare.
-        sizes = groups.groupBy("band", "component").agg(F.count("*").alias("n_own")).groupBy("band").agg(
+        own = groups.groupBy("band", "component").agg(F.count("*").alias("n_own"))
+        sizes = own.groupBy("band").agg(
             F.sum("n_own").alias("n_all"), F.sum(F.col("n_own") * F.col("n_own")).alias("squares"),
             F.count("*").alias("n_groups")).where("n_groups > 1")
         open_pairs, rows = sizes.agg(F.sum(F.expr("(n_all * n_all - squares) / 2")), F.sum("n_all")).first()
         if not open_pairs:
             break
-        last = turn == CENTER_ROUNDS or open_pairs <= PAIRS_PER_MEMBER * rows
-        left = groups.join(sizes.select("band"), "band")
+        last = open_pairs <= PAIRS_PER_MEMBER * rows or (before is not None and 2 * open_pairs > before)
+        before = open_pairs
+        left = groups.join(sizes.select("band", "n_all"), "band")
         other = left.select("band", F.col("id").alias("b"), F.col("component").alias("c"),
-                            *(F.col(x).alias(f"other_{x}") for x in ("n", "low", "high")))
+                            *(F.col(x).alias(f"other_{x}") for x in ("n", "shared", "low", "high")))
         if last:
             pairs = left.withColumnRenamed("id", "a").join(other, "band").where("a < b and component <> c")
         else:
-            order = orders[turn * CENTERS:(turn + 1) * CENTERS]
-            chosen = left.groupBy("band").agg(*(
-                F.min(F.col("id").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)).alias(f"c{i}") for i, o in enumerate(order)))
-            centers = chosen.select("band", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTERS))))).alias("b"))
+            centers = left.join(own, ["band", "component"]).groupBy("band").agg(
+                F.max(F.struct(-F.col("n_own"), F.col("shared") / F.col("n"), "n", "id")).alias("top")).select(
+                "band", F.col("top.id").alias("b"))
             pairs = (left.withColumnRenamed("id", "a").join(centers.join(other, ["band", "b"]), "band")
                      .where("component <> c"))
         pairs = pairs.where(_may_link(percent)).select(
@@ -175,6 +184,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     members = stored(bands.join(shared.select("band"), "band").distinct(), "bands")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi"), width), "shingles").dropDuplicates(["id"])
+    # Most of a set must occur elsewhere, or it has no partner.
+    able = stored(shared_shingles(sets), "shared")
+    members = members.join(able, "id").where(f"100 * shared >= {percent} * n")
     links = _links(members, sets, percent)
     labels = (classes.select("id", F.col("id").alias("component")).limit(0) if links is None
               else connected_components(links).withColumnRenamed("node", "id"))
