@@ -1,15 +1,20 @@
 """Summaries and audits over the models: categories, reviewer segments,
-cross-listed products, reviewer name conflicts and keyword mentions."""
+cross-listed products, listing history, edited reviews, reviewer name
+conflicts and keyword mentions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revstar import MODELLED_CATEGORIES
 from revstar.functions.columns import mentions, safe_ratio
+from revstar.operators.relational import ascending_nulls_last, first_per_key
 from revstar.plans.staging import KEYWORD_FLAGS
 
+#: What a reviewer can change in a review that is already published.
+EDITABLE = ["review_text", "summary", "overall_rating", "helpful_vote", "verified_purchase"]
+
 
 def distinct_count_with_null(column: str):
     """Distinct values of a column, NULL counted as one value."""
@@ -50,6 +55,36 @@ def cross_category_products(raw: DataFrame, products: DataFrame,
         dim, on="product_id", how="left")
 
 
+def product_listing_history(staged: DataFrame) -> DataFrame:
+    """The category and parent that the product dimension gave each product after every load,
+    as periods; the last one is open. The window sees one row per product and load."""
+    listings = staged.where(F.col("product_id").isNotNull()).select(
+        "product_id", "_loaded_at", F.col("category").alias("product_category"), "parent_asin").distinct()
+    loads = first_per_key(listings, ["product_id", "_loaded_at"],
+                          [F.col("product_category"), *ascending_nulls_last(F.col("parent_asin"))])
+    by_load = Window.partitionBy("product_id").orderBy("_loaded_at")
+    listing = F.struct("product_category", "parent_asin")
+    periods = loads.withColumn("before", F.lag(listing).over(by_load)).where(
+        F.col("before").isNull() | (F.col("before.product_category") != F.col("product_category"))
+        | ~F.col("before.parent_asin").eqNullSafe(F.col("parent_asin")))
+    return periods.select("product_id", "product_category", "parent_asin", F.col("_loaded_at").alias("valid_from"),
+                          F.lead("_loaded_at").over(by_load).alias("valid_to"))
+
+
+def edited_reviews(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored reviews whose newest landed line says something else, with the names of the
+    columns that differ. ``landed`` holds parsed lines with their load order and place."""
+    newest = landed.groupBy("category", "review_id").agg(F.max_by(
+        F.struct("source_path", "line_no", *EDITABLE), F.struct("load_order", "line_no")).alias("new"))
+    changed = F.array_compact(F.array(*(
+        F.when(~F.col(c).eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in EDITABLE)))
+    return (stored.select("category", "review_id", *EDITABLE).distinct().join(newest, ["category", "review_id"])
+            .withColumn("changed", changed).where(F.size("changed") > 0)
+            .select("category", "review_id", "changed", F.col("review_text").alias("stored_text"),
+                    F.col("new.review_text").alias("landed_text"), F.col("new.source_path").alias("source_path"),
+                    F.col("new.line_no").alias("line_no")))
+
+
 def reviewer_name_conflicts(fact: DataFrame) -> DataFrame:
     """Reviewers seen under two or more names (NULL counts as a name)."""
     return (fact.groupBy("reviewer_id").agg(

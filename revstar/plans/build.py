@@ -43,14 +43,16 @@ WATERMARK = "product_analysis_watermark"
 FULL = "full"
 
 
-def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str) -> DataFrame:
+def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str, as_of: dt.date) -> DataFrame:
     """Write the product mart keyed by product_id.
 
     ``full`` rebuilds every product and replaces the mart. ``recompute``
     rebuilds only products touched by reviews loaded after the stored
     watermark (the newest load time the mart has seen) and upserts them; with
-    no stored mart or watermark it falls back to a full build. The watermark
-    is stored beside the mart after each write.
+    no stored mart or watermark it falls back to a full build. ``latest_only``
+    rebuilds the products reviewed since the stored mart's newest review from their
+    newest reviews, with trends from the two months before ``as_of``. The
+    watermark is stored beside the mart after each write.
     """
     stored = store.read("product_analysis")
     mark = store.read(WATERMARK)
@@ -59,6 +61,8 @@ def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str) -> DataFra
         mart = incremental.product_analysis_incremental(
             stored, fact, mode=incremental.RECOMPUTE,
             loaded_since=seen + dt.timedelta(microseconds=1))
+    elif mode == incremental.LATEST_ONLY:
+        mart = incremental.product_analysis_incremental(stored, fact, as_of=as_of, mode=mode)
     else:
         mart = marts.product_analysis(fact)
     written = store.replace(mart, "product_analysis")
@@ -67,7 +71,7 @@ def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str) -> DataFra
 
 
 def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Warehouse,
-               built_at: dt.datetime, product_mode: str = FULL) -> DataFrame:
+               built_at: dt.datetime, product_mode: str, as_of: dt.date) -> DataFrame:
     if name in staging.STAGING_VIEWS:
         view = staging.stage_category(raw, staging.STAGING_VIEWS[name])
         view.createOrReplaceTempView(name)
@@ -78,7 +82,7 @@ def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Wa
         staged = staging.staged_reviews(raw)
         return store.replace(core.fact_reviews(staged, built["dim_products"]), name)
     if name == "product_analysis":
-        return _build_product_mart(store, built["fact_reviews"], product_mode)
+        return _build_product_mart(store, built["fact_reviews"], product_mode, as_of)
     if name == "dim_reviewers":
         return store.replace(core.dim_reviewers(built["fact_reviews"], built_at), name)
     if name == "reviewer_analysis":
@@ -95,11 +99,12 @@ def _view_row_counts(raw: DataFrame) -> dict[str, int]:
 
 
 def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
-                 product_mode: str = FULL) -> list[ModelOutcome]:
+                 product_mode: str = FULL, as_of: dt.date | None = None) -> list[ModelOutcome]:
     """Build and store every model; stored tables are re-read by later models
-    so each join and aggregate runs once. ``product_mode`` is ``full`` or
-    ``recompute`` (see :func:`_build_product_mart`)."""
-    if product_mode not in (FULL, incremental.RECOMPUTE):
+    so each join and aggregate runs once. ``product_mode`` is ``full``,
+    ``recompute`` or ``latest_only`` (see :func:`_build_product_mart`); ``as_of`` is the
+    day of ``built_at`` unless given."""
+    if product_mode not in (FULL, incremental.RECOMPUTE, incremental.LATEST_ONLY):
         raise ValueError(f"unknown product_mode {product_mode!r}")
     built: dict[str, DataFrame] = {}
     outcomes: list[ModelOutcome] = []
@@ -111,7 +116,8 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
             outcomes.append(ModelOutcome(name, kind, "skipped", None, "upstream model failed"))
             continue
         try:
-            df = _build_one(name, raw, built, store, built_at, product_mode)
+            df = _build_one(name, raw, built, store, built_at, product_mode,
+                            as_of or built_at.date())
             built[name] = df
             if kind == "view":
                 # All views are counted in one grouped pass over the raw table.
@@ -138,3 +144,13 @@ def build_review_marts(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
                        product_mode: str = FULL) -> DataFrame:
     """Run the transformation job; one row per model with its stored rows."""
     return outcomes_frame(store.spark, build_models(store, raw, built_at, product_mode))
+
+
+def rebuild_report(store: Warehouse, before: list[ModelOutcome], after: list[ModelOutcome]) -> DataFrame:
+    """Rows of every model after two builds, and the reviews that the stored marts count."""
+    counted = {name: store.read(name).agg(F.coalesce(F.sum(column), F.lit(0))).first()[0]
+               for name, column in (("product_analysis", "review_count"), ("reviewer_analysis", "total_reviews"))}
+    rows = {o.model: o.row_count for o in before}
+    return store.spark.createDataFrame(
+        [(o.model, rows[o.model], o.row_count, counted.get(o.model)) for o in after],
+        "model string, rows_before bigint, rows_after bigint, reviews_counted bigint")

@@ -121,6 +121,22 @@ def cross_category_products_job(spark: SparkSession, tables_dir: str) -> DataFra
     return audits.cross_category_products(models.raw, models.dim_products)
 
 
+def product_listing_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each product kept one category and parent in the dimension; stored."""
+    history = audits.product_listing_history(_models(spark, tables_dir).staged)
+    return open_warehouse(spark).replace(history, "product_listing_history")
+
+
+def edited_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored reviews whose newest loadable line has another text, title, rating, votes or
+    purchase flag; ingestion keeps the first version and discards such edits."""
+    lines = read_table(spark, tables_dir, "review_lines")
+    now = utc_now()
+    plan = ingest.plan_ingestion(*_landing(spark, tables_dir), lines, now)
+    landed = ingest.version_rows(spark, lines, plan, ingest.load_stamps(plan, now), REVIEW_KEY)
+    return audits.edited_reviews(read_table(spark, tables_dir, "reviews_raw"), landed)
+
+
 def reviewer_name_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewers seen under two or more names, whose mart rows repeat their totals."""
     return audits.reviewer_name_conflicts(_models(spark, tables_dir).known_product_reviews)
@@ -329,6 +345,11 @@ def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runlog.run_summary(read_table(spark, tables_dir, "run_results"))
 
 
+def node_run_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and check: results, failures, run times and the current series of failures."""
+    return runlog.node_run_history(read_table(spark, tables_dir, "run_results"))
+
+
 def upsert_run_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run summaries upserted into the run log by run id; stored."""
     store = _warehouse(spark, tables_dir)

@@ -8,11 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from revstar.plans.build import build_models
+from revstar.plans.build import ModelOutcome, build_models
 from revstar.plans.ingest import ingest_landed_reviews
 from revstar.plans.models import stored_models
-from revstar.plans.quality import data_quality_report
+from revstar.plans.quality import data_quality_report, declared_check_names
 from revstar.plans.runlog import run_summary, upsert_run_log
+from revstar.schemas import RUN_LOG_SCHEMA
 from revstar.sources.warehouse import Warehouse
 
 RESULTS_SCHEMA = ("run_id string, node_id string, resource_type string, status string, "
@@ -26,23 +27,46 @@ def review_refresh_run(store: Warehouse, landed: DataFrame, lines: DataFrame,
                        product_mode: str = "recompute") -> DataFrame:
     """Run ingestion, the model build and the 28 checks, append the node
     results to ``run_results`` and upsert the run into ``run_log``. Returns
-    the run log after the run. Failed checks do not stop the run. The product
+    the run log after the run. Failed checks do not stop the run; after a failed
+    model the checks are skipped and the run is still logged. The product
     mart is refreshed incrementally (``recompute``) once a stored mart and its
     watermark exist, and built in full before that."""
-    spark = store.spark
     run_id = run_id or str(uuid.uuid4())
     ingest_landed_reviews(store, landed, lines, now)
     raw = store.read("reviews_raw")
     outcomes = build_models(store, raw, now, product_mode)
-    report = data_quality_report(stored_models(store, raw, now), now).collect()
+    if all(o.status == "success" for o in outcomes):
+        report = data_quality_report(stored_models(store, raw, now), now).collect()
+        tests = [(r["check_name"], r["status"], None if r["status"] == "pass" else f"{r['violations']} violations")
+                 for r in report]
+    else:
+        tests = [(name, "skipped", "a model failed") for name in declared_check_names()]
+    return log_run(store, outcomes, tests, now, run_id, target, schema, "refresh")
+
+
+def log_run(store: Warehouse, outcomes: list[ModelOutcome], tests: list[tuple], now: dt.datetime,
+            run_id: str, target: str, schema: str, which: str) -> DataFrame:
+    """Append the results of models and ``tests`` (name, status, message) to ``run_results``
+    and upsert the run into ``run_log``, which is returned."""
     results = [(run_id, f"model.{PACKAGE}.{o.model}", "model", o.status, None, now, o.message)
                for o in outcomes]
-    results += [(run_id, f"test.{PACKAGE}.{r['check_name']}", "test", r["status"], None, now,
-                 None if r["status"] == "pass" else f"{r['violations']} violations")
-                for r in report]
-    results_df = spark.createDataFrame(results, RESULTS_SCHEMA)
+    results += [(run_id, f"test.{PACKAGE}.{name}", "test", status, None, now, message)
+                for name, status, message in tests]
+    results_df = store.spark.createDataFrame(results, RESULTS_SCHEMA)
     store.append(results_df, "run_results")
     log = store.read("run_log")
+    if log is None:
+        log = store.spark.createDataFrame([], RUN_LOG_SCHEMA)
     updated = upsert_run_log(log, run_summary(results_df), now, target, schema,
-                             {"which": "refresh", "target": target})
+                             {"which": which, "target": target})
     return store.replace(updated, "run_log")
+
+
+def build_run(store: Warehouse, raw: DataFrame, now: dt.datetime, run_id: str | None = None,
+              target: str = "prod", schema: str = "reviews_dw") -> DataFrame:
+    """Build all models without checks and log the run, also when a model fails. Returns
+    each model's status and, if it was built, its rows."""
+    outcomes = build_models(store, raw, now)
+    log_run(store, outcomes, [], now, run_id or str(uuid.uuid4()), target, schema, "build")
+    return store.spark.createDataFrame([(o.model, o.status, o.row_count) for o in outcomes],
+                                       "model string, status string, row_count bigint")

@@ -40,6 +40,30 @@ def run_summary(results: DataFrame) -> DataFrame:
         "models_run", "models_skipped", "models_errored", "tests_run", "tests_failed")
 
 
+def node_run_history(results: DataFrame) -> DataFrame:
+    """Per model or check: its results, failures (``fail`` or ``error``) and run times, its
+    newest status, and the unbroken series of failures that ends with the newest result.
+
+    Results are ordered by completion (NULL first), run and status. The newest result and the
+    newest one that is no failure are maxima, so a node with very many runs is not sorted.
+    """
+    rows = results.dropDuplicates().select(
+        "node_id", "execution_seconds", F.struct("completed_at", "run_id", "status").alias("at"),
+        F.coalesce(F.col("status").isin("fail", "error"), F.lit(False)).alias("failed"))
+    nodes = rows.groupBy("node_id").agg(
+        F.count("*").alias("results"), F.count_if("failed").alias("failures"),
+        F.avg("execution_seconds").alias("mean_seconds"), F.max("execution_seconds").alias("max_seconds"),
+        F.max("at").alias("newest"), F.max(F.when(~F.col("failed"), F.col("at"))).alias("newest_good"))
+    series = (rows.where("failed").join(nodes.select("node_id", "newest_good"), "node_id")
+              .where(F.col("newest_good").isNull() | (F.col("at") > F.col("newest_good")))
+              .groupBy("node_id").agg(F.count("*").alias("failing_runs"), F.min("at").alias("since")))
+    return nodes.join(series, "node_id", "left").select(
+        "node_id", "results", "failures", "mean_seconds", "max_seconds",
+        F.col("newest.status").alias("last_status"),
+        F.coalesce("failing_runs", F.lit(0)).alias("failing_runs"),
+        F.col("since.completed_at").alias("failing_since"))
+
+
 def upsert_run_log(run_log: DataFrame, summary: DataFrame, now: dt.datetime,
                    target: str = "prod", schema: str = "reviews_dw",
                    invocation_args: dict | None = None) -> DataFrame:
