@@ -20,6 +20,7 @@ from revstar.plans import audits, ingest, marts, quality, runlog
 from revstar.plans.build import build_review_marts
 from revstar.plans.models import ReviewModels
 from revstar.plans.refresh import review_refresh_run
+from revstar.plans.replay import replay_review_lines
 from revstar.session import utc_now
 from revstar.sources import ledger as ledger_ops
 from revstar.sources.tables import read_table, seed_paths
@@ -338,6 +339,12 @@ def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "review_lines"), utc_now())
 
 
+def replay_example_lines_job(spark: SparkSession, tables_dir: str,
+                             now: dt.datetime | None = None) -> DataFrame:
+    """The recorded example run from landed lines to check results, every number listed."""
+    return replay_review_lines(open_warehouse(spark), read_table(spark, tables_dir, "example_lines"), now or utc_now())
+
+
 # -- run log --------------------------------------------------------------------------
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from revstar.plans.audits import edited_reviews, product_listing_history
 from revstar.plans.refresh import build_run
+from revstar.plans.replay import replay_review_lines
 from revstar.plans.runlog import node_run_history
 from revstar.schemas import RAW_SCHEMA, RUN_LOG_SCHEMA
 from revstar.sources.warehouse import Warehouse, open_warehouse
@@ -71,3 +72,21 @@ def test_failed_build_is_logged(spark):
     log = {r["run_id"]: (r["status"], r["models_run"], r["models_skipped"], r["models_errored"], r["tests_run"])
            for r in store.read("run_log").collect()}
     assert log == {"old": ("success", 8, 0, 0, 0), "new": ("error", 3, 4, 1, 0)}
+
+
+def test_replay_of_recorded_lines(spark):
+    """Two files: the second one repeats a reviewer in another category; one rating is low."""
+    rows = [("Gift_Cards.jsonl.gz", 1, '{"user_id":"u1","asin":"A","rating":5,"timestamp":1704927600000}', day(1)),
+            ("Gift_Cards.jsonl.gz", 2, '{"user_id":"u2","asin":"A","rating":2,"timestamp":1704927600000}', day(1)),
+            ("Gift_Cards.jsonl.gz", 3, '{"user_id":"u1","asin":"B","rating":1,"timestamp":1704927600000}', day(1)),
+            ("Digital_Music.jsonl.gz", 1, '{"user_id":"u1","asin":"C","rating":0,"timestamp":1704927600000}', day(2))]
+    recorded = spark.createDataFrame(rows + rows[:2], "file_name string, line_no bigint, line string, loaded_at timestamp_ntz")
+    found = replay_review_lines(open_warehouse(spark), recorded, day(3)).collect()
+    values = {(r["item"], r["measure"]): r["value"] for r in found}
+    assert len(values) == len(found)
+    assert (values["A", "review_count"], values["A", "avg_rating"]) == (2, 3.5)
+    assert (values["C", "review_count"], values["C", "avg_rating"]) == (1, 0)
+    assert ("B", "review_count") not in values
+    assert values["u1", "total_reviews"] == 2
+    assert values["unique_fact_reviews_review_id", "violations"] == 1
+    assert values["rating_range", "violations"] == 1
