@@ -21,6 +21,9 @@ PAIRS_PER_MEMBER = 5
 #: Of the 120 lowest signature bits, two sets at 85 percent differ in 9 on average, and in more
 #: than this with a probability of about one in a million.
 MOST_DIFFERENT_BITS = 26
+#: Four words of 64 bits that hold the parities of a set, see ``parities``.
+PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
+SKETCH = ["low", "high", *PARITIES]
 
 
 def min_max_signature(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -52,9 +55,18 @@ def low_bits(signature: np.ndarray) -> list[int]:
             .astype(np.int64) @ (1 << 8 * np.arange(-(-PERMUTATIONS // 8), dtype=np.int64))]
 
 
+def parities(values: np.ndarray) -> list[int]:
+    """Deal a set over 256 slots and say of each slot whether it got an odd number of values.
+
+    What two sets have in common cancels out, so at least as many values differ as slots do.
+    """
+    odd = np.bincount((values & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).tolist()
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal shingle sets), band keys and low signature bits
-    of each document."""
+    """doc_id, n_shingles, set_id (equal for equal shingle sets), band keys, low signature bits
+    and parities of each document."""
     multipliers = np.random.default_rng(7).integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,14 +78,15 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 ids.append(blake2b(values.tobytes(), digest_size=16).hexdigest() if len(values) else None)
                 signature = min_max_signature(values, multipliers)
                 bands.append(band_keys(signature) if len(values) else None)
-                bits.append(low_bits(signature))
+                bits.append(low_bits(signature) + parities(values))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()),
                  pa.array(bands, pa.list_(pa.int64())), *(pa.array(x, pa.int64()) for x in zip(*bits))],
-                names=["doc_id", "n_shingles", "set_id", "bands", "low", "high"])
+                names=["doc_id", "n_shingles", "set_id", "bands", *SKETCH])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>, low bigint, high bigint")
+        run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>, "
+             + ", ".join(f"{x} bigint" for x in SKETCH))
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -93,10 +106,12 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _may_link(percent: int) -> str:
     """What two members must meet before their sets are fetched: sets that could not reach the
-    similarity if they had all their ``shared`` shingles in common never do, and signatures that
-    differ more hardly ever do."""
+    similarity if they had all their ``shared`` shingles in common, or that differ in too many
+    parities, never do, and signatures that differ more hardly ever do."""
     common = "least(shared, other_shared)"
-    return (f"100 * {common} >= {percent} * (n + other_n - {common}) and "
+    differing = " + ".join(f"bit_count({x} ^ other_{x})" for x in PARITIES)
+    return (f"{100 + percent} * ({differing}) <= {100 - percent} * (n + other_n) and "
+            f"100 * {common} >= {percent} * (n + other_n - {common}) and "
             f"bit_count(low ^ other_low) + bit_count(high ^ other_high) <= {MOST_DIFFERENT_BITS}")
 
 
@@ -118,7 +133,7 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Enough confirmed links between ``members`` (band, id, n, shared, low, high) to connect all that are linked.
+    """Enough confirmed links between ``members`` (band, id, n, shared and sketch) to connect all that are linked.
 
     Comparing all members of a band grows with the square of its size. So each band first
     compares its members with one center: the one with the least text of its own, as the text
@@ -141,7 +156,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
         before = open_pairs
         left = groups.join(sizes.select("band", "n_all"), "band")
         other = left.select("band", F.col("id").alias("b"), F.col("component").alias("c"),
-                            *(F.col(x).alias(f"other_{x}") for x in ("n", "shared", "low", "high")))
+                            *(F.col(x).alias(f"other_{x}") for x in ("n", "shared", *SKETCH)))
         if last:
             pairs = left.withColumnRenamed("id", "a").join(other, "band").where("a < b and component <> c")
         else:
@@ -178,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     known = sketch.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     member = stored(known.join(classes, "set_id"), "members")
-    bands = member.where("doc_id = id").select("id", F.col("n_shingles").alias("n"), "low", "high",
+    bands = member.where("doc_id = id").select("id", F.col("n_shingles").alias("n"), *SKETCH,
                                                 F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(bands.join(shared.select("band"), "band").distinct(), "bands")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from revstar.llm.components import connected_components
 from revstar.llm.exact_duplicates import directory, exact_duplicates
-from revstar.llm.near_duplicates import near_duplicates
+from revstar.llm.near_duplicates import near_duplicates, parities
 from revstar.llm.repeated_spans import remove_repeated_spans
 from revstar.llm.similar_lines import similar_lines
 
@@ -58,6 +59,14 @@ def test_near_duplicates(odd_docs, odd_rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 60, 3000):
+        both, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (size, size // 5, size // 7))
+        odd = [parities(np.concatenate([both, own])) for own in (a, b)]
+        assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(*odd)) <= len(a) + len(b)
+
+
 def test_connected_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
