@@ -9,11 +9,11 @@ Order of work in :func:`ingest_landed_reviews`:
 3. load every version ordered before the first bad one: parse its lines, keep
    the first row per (category, review_id), drop keys already stored
    (the deduplicated batch is stored first, so Spark knows its size);
-4. append the rows to the raw table, partitioned by category;
-5. store the ledger again with the loaded versions marked.
+4. append the rows to the raw table, partitioned by category, and store the ledger
+   with the loaded versions marked; one commit makes both visible.
 
-A crash between 4 and 5 leaves the versions pending; the rerun finds all of
-their keys stored and appends nothing, so stored rows never change.
+A run that stops before that commit leaves the versions pending and none of their
+rows visible; the next run loads them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revstar.functions.columns import ts_literal
 from revstar.functions.filenames import category_from_filename
 from revstar.functions.review_json import (
     MALFORMED, MISSING_USER_ID, USER_KEY, is_blank, line_problem, parse_line, review_columns,
@@ -214,14 +213,12 @@ class IngestResult:
 
 
 def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
-                          now: dt.datetime, review_key: str = USER_KEY,
-                          stop_after_append: bool = False) -> IngestResult:
+                          now: dt.datetime, review_key: str = USER_KEY) -> IngestResult:
     """Register the landing, load every loadable pending version into the
     store's raw table once and mark it in the ledger.
 
     The ledger and raw table are the store's ``file_ledger`` and
-    ``reviews_raw``. ``stop_after_append`` ends the run after the append and
-    before the ledger is marked, as a crash there would.
+    ``reviews_raw``; the new rows and the loaded flags are committed together.
     """
     spark = store.spark
     ledger = store.read("file_ledger")
@@ -243,18 +240,13 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
     batch = store.replace(first_rows(version_rows(spark, lines, plan, stamps, review_key)),
                           "ingest_batch")
     new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY)
-    store.append(new_rows, "reviews_raw", partition_by=["category"])
-    stored_rows = store.read_appended("reviews_raw")
-    if stored_rows is None:  # nothing appended yet, e.g. only blank lines loaded
-        stored_rows = spark.createDataFrame([], RAW_SCHEMA)
-    appended = (stored_rows
-                .where(F.col("_loaded_at").isin([ts_literal(t) for t in stamps.values()]))
-                .select(*RAW_COLUMNS))
-    if stop_after_append:
-        return IngestResult(appended, registered, plan)
     loaded = spark.createDataFrame([(p,) for p in stamps], "file_path string")
-    marked = store.replace(mark_loaded(registered, loaded), "file_ledger")
-    return IngestResult(appended, marked, plan)
+    version = store.commit(replaced={"file_ledger": mark_loaded(registered, loaded)},
+                           appended={"reviews_raw": new_rows}, partition_by={"reviews_raw": ["category"]})
+    appended = store.read_appended("reviews_raw", version)
+    if appended is None:  # nothing appended yet, e.g. only blank lines loaded
+        appended = spark.createDataFrame([], RAW_SCHEMA)
+    return IngestResult(appended.select(*RAW_COLUMNS), store.read("file_ledger"), plan)
 
 
 def ingest_landing_folder(store: Warehouse, landing_dir: str, now: dt.datetime,

@@ -21,10 +21,13 @@ from revstar.plans.build import build_review_marts
 from revstar.plans.models import ReviewModels
 from revstar.plans.refresh import review_refresh_run
 from revstar.plans.replay import replay_review_lines
+from revstar.schemas import RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources import ledger as ledger_ops
-from revstar.sources.tables import read_table, seed_paths
+from revstar.sources.tables import read_table, seed_paths, stream_path
 from revstar.sources.warehouse import Warehouse, open_warehouse
+from revstar.streaming.archives import fingerprints, run_archive_ingest
+from revstar.streaming.ingest_stream import run_stream_ingest
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -363,3 +366,34 @@ def upsert_run_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = runlog.run_summary(read_table(spark, tables_dir, "run_results"))
     updated = runlog.upsert_run_log(store.read("run_log"), summary, utc_now())
     return store.replace(updated, "run_log")
+
+
+# -- streams --------------------------------------------------------------------------
+
+def _added(store: Warehouse, columns: list[str], raw: DataFrame) -> DataFrame:
+    appended = store.read_appended("reviews_raw")
+    if appended is None:
+        appended = raw.limit(0).withColumn("file_hash", F.lit(""))
+    return appended.select(*columns)
+
+
+def ingest_reviews_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed lines into the raw table in order of first fetch; the rows it added."""
+    raw = read_table(spark, tables_dir, "reviews_raw")
+    store = open_warehouse(spark, seeds=seed_paths(tables_dir, names=("reviews_raw",)))
+    run_stream_ingest(spark, stream_path(tables_dir, "review_lines"), store, f"{store.root}/progress",
+                      landed=read_table(spark, tables_dir, "landed_files"))
+    return _added(store, RAW_COLUMNS, raw)
+
+
+def ingest_compressed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the compressed files that arrived into the raw table; the rows it added."""
+    raw = read_table(spark, tables_dir, "reviews_raw")
+    store = open_warehouse(spark, seeds=seed_paths(tables_dir, names=("reviews_raw", "file_ledger")))
+    run_archive_ingest(spark, stream_path(tables_dir, "landed_archives"), store, f"{store.root}/progress")
+    return _added(store, [*RAW_COLUMNS[:-1], "file_hash", "category"], raw)
+
+
+def fingerprint_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MD5 and size of every compressed file that arrived: the version the ledger knows it by."""
+    return fingerprints(read_table(spark, tables_dir, "landed_archives"))

@@ -14,6 +14,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The same path as a pattern: a stream takes a plain path for a folder, but a
+    table can be a single file."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table; Parquet column pruning and filter pushdown apply.
 

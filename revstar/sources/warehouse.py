@@ -3,12 +3,14 @@
 Two kinds of table:
 
 * **Replaced tables** (models, marts, ledger, run log). Each write lands in a
-  fresh folder ``<root>/<name>/data/<version>`` and is then committed by
-  appending one row to ``<root>/<name>/_commits``. Readers take the newest
-  committed version, so a crash mid-write never exposes a torn table and the
-  folder being read is never overwritten (Parquet has no MERGE or UPDATE).
+  fresh folder ``<root>/<name>/data/<version>``; the folder being read is never
+  overwritten (Parquet has no MERGE or UPDATE).
 * **Append-only tables** (raw reviews, quarantine). New rows are added as new
-  files, optionally partitioned; existing files are never touched.
+  files under ``<root>/<name>/rows``; existing files are never touched.
+
+Nothing written is visible until one row in ``<root>/_commits`` names its version.
+:meth:`Warehouse.commit` publishes several tables by one such row, so a crash at any
+point leaves all of them or none: a file's rows never show without its loaded flag.
 
 A warehouse can be layered on a read-only snapshot: ``seeds`` maps a table name
 to an existing Parquet path whose rows count as already stored. Appends add to
@@ -29,6 +31,11 @@ from pyspark.sql import functions as F
 # What Spark reports for a folder that does not exist or holds no file yet.
 NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# Partition column of appended rows: the version that publishes them.
+COMMIT = "commit_version"
+COMMITS_SCHEMA = ("version string, replaced array<string>, appended array<string>, "
+                  "committed_at timestamp_ntz")
+
 
 def _new_version() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -66,34 +73,56 @@ class Warehouse:
         path = self.seeds.get(name)
         return self.spark.read.parquet(path) if path else None
 
+    # -- publishing ----------------------------------------------------------
+    def _commits(self) -> DataFrame | None:
+        return self._read_parquet(f"{self.root}/_commits", COMMITS_SCHEMA)
+
+    def publish(self, version: str, replaced: list[str], appended: list[str]) -> None:
+        """Make everything written under ``version`` visible."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(version, replaced, appended, now)], COMMITS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def commit(self, replaced: dict[str, DataFrame] | None = None,
+               appended: dict[str, DataFrame] | None = None,
+               partition_by: dict[str, list[str]] | None = None) -> str:
+        """Write new contents of some tables and new rows of others, then publish
+        all of them at once. Returns their common version."""
+        version, partition_by = _new_version(), partition_by or {}
+        replaced, appended = replaced or {}, appended or {}
+        for name, df in replaced.items():
+            writer = df.write.mode("errorifexists")
+            if name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self.path(name)}/data/{version}")
+        for name, df in appended.items():
+            (df.withColumn(COMMIT, F.lit(version)).write.mode("append")
+             .partitionBy(*partition_by.get(name, []), COMMIT).parquet(f"{self.path(name)}/rows"))
+        self.publish(version, list(replaced), list(appended))
+        self._versions.update(dict.fromkeys(replaced, version))
+        return version
+
     # -- replaced tables -----------------------------------------------------
     def current_version(self, name: str) -> str | None:
         """Newest committed version of a replaced table, or None."""
         if name not in self._versions:
-            commits = self._read_parquet(f"{self.path(name)}/_commits")
+            commits = self.versions(name)
             row = None if commits is None else commits.agg(F.max("version").alias("v")).first()
             self._versions[name] = row["v"] if row else None
         return self._versions[name]
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return it read back."""
-        version = _new_version()
-        data_path = f"{self.path(name)}/data/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
-        commit = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, committed_at timestamp_ntz")
-        commit.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/_commits")
-        self._versions[name] = version
+        version = self.commit({name: df}, partition_by={name: partition_by} if partition_by else None)
         return self.read_version(name, version, df.columns)
 
     def versions(self, name: str) -> DataFrame | None:
         """Committed versions of a replaced table with their commit times;
         any of them can be read back with :meth:`read_version`."""
-        return self._read_parquet(f"{self.path(name)}/_commits")
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.where(F.array_contains("replaced", name)).select("version", "committed_at")
 
     def read_version(self, name: str, version: str, columns: list[str] | None = None) -> DataFrame:
         """One committed version of a replaced table."""
@@ -106,25 +135,29 @@ class Warehouse:
         version = self.current_version(name)
         if version is not None:
             return self.read_version(name, version)
-        frames = [f for f in (self._seed(name), self._read_appended(name)) if f is not None]
+        frames = [f for f in (self._seed(name), self.read_appended(name)) if f is not None]
         if not frames:
             return None
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     # -- append-only tables --------------------------------------------------
-    def _read_appended(self, name: str) -> DataFrame | None:
-        return self._read_parquet(f"{self.path(name)}/rows")
-
-    def read_appended(self, name: str) -> DataFrame | None:
-        """Only the rows this warehouse appended to ``name``."""
-        return self._read_appended(name)
+    def read_appended(self, name: str, version: str | None = None) -> DataFrame | None:
+        """Only the rows this warehouse appended to ``name``, or those of one
+        commit. None when there are no rows."""
+        rows = self._read_parquet(f"{self.path(name)}/rows")
+        if rows is None:
+            return None
+        if version is not None:
+            return rows.where(F.col(COMMIT) == version).drop(COMMIT)
+        commits = self._commits()
+        if commits is None:
+            return None
+        known = commits.where(F.array_contains("appended", name)).select(F.col("version").alias(COMMIT))
+        return rows.join(known, on=COMMIT, how="left_semi").drop(COMMIT)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Add rows as new files; existing files stay as they are."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(name)}/rows")
+        self.commit(appended={name: df}, partition_by={name: partition_by} if partition_by else None)
 
 
 def open_warehouse(spark: SparkSession, root: str | None = None,

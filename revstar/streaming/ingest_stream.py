@@ -1,7 +1,7 @@
 """Streaming front end of ingestion.
 
-Landed lines arrive as files in a folder (one file per landed file, columns
-``source_path, line_no, line``). Structured Streaming tracks which files it
+Landed lines arrive as Parquet files (columns ``source_path, line_no, line``); all lines
+of a landed file must arrive together. Structured Streaming tracks which files it
 has processed in its checkpoint, so a restart neither skips nor repeats a
 file. Each micro-batch:
 
@@ -9,9 +9,11 @@ file. Each micro-batch:
    aside whole into the quarantine table and blocks nothing;
 2. parses the other files' lines as the batch loader does (review_id is the
    user id, category from the file name without its hash prefix);
-3. keeps the first row per (category, review_id) in arrival order - file
-   arrival time, then file, then line - and drops keys already stored;
-4. appends the rows to the raw table, partitioned by category.
+3. keeps the first row per (category, review_id) in arrival order - the landed
+   file's first fetch where a manifest is given, else the arrival of the Parquet
+   file; then path and line - and drops keys already stored;
+4. appends the rows to the raw table, partitioned by category, in one commit with
+   the lines set aside.
 
 Steps 3 and 4 make a replayed batch append nothing twice. Files are
 identified by path, not content hash, unlike the batch job's ledger.
@@ -19,23 +21,18 @@ identified by path, not content hash, unlike the batch job's ledger.
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstar.functions.columns import ts_literal
 from revstar.functions.filenames import category_from_filename, unversioned_name
 from revstar.functions.review_json import USER_KEY, is_blank, parse_line, review_columns
-from revstar.operators.relational import first_per_key, insert_if_absent
+from revstar.operators.relational import ascending_nulls_last, first_per_key, insert_if_absent
 from revstar.plans.ingest import bad_landed_lines, validate_landed_files
 from revstar.schemas import LINES_SCHEMA, RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 RAW_KEY = ["category", "review_id"]
 QUARANTINE = "quarantine_lines"
 
@@ -56,9 +53,10 @@ def landed_lines_stream(spark: SparkSession, folder: str,
 class StreamBatchLoader:
     """``foreachBatch`` handler appending a micro-batch of landed lines."""
 
-    def __init__(self, store: Warehouse, review_key: str = USER_KEY):
+    def __init__(self, store: Warehouse, review_key: str = USER_KEY, landed: DataFrame | None = None):
         self.store = store
         self.review_key = review_key
+        self.landed = landed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is read by the validation, the quarantine and the load;
@@ -66,57 +64,57 @@ class StreamBatchLoader:
         # from the files).
         batch = batch.persist()
         try:
-            self._load(batch, batch_id)
+            self._load(batch)
         finally:
             batch.unpersist()
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        counts = validate_landed_files(batch).select("source_path", "loadable").collect()
-        if not counts:
-            return
-        bad = [r["source_path"] for r in counts if not r["loadable"]]
-        if bad:
-            log.warning("batch %d sets aside %d file(s): %s", batch_id, len(bad), bad)
-            self._quarantine(batch.where(F.col("source_path").isin(bad)))
-        good = [r["source_path"] for r in counts if r["loadable"]]
-        if not good:
-            return
-        now = utc_now()
-        stamps = F.create_map(*[x for i, path in enumerate(sorted(good))
-                                for x in (F.lit(path), ts_literal(now + dt.timedelta(microseconds=i)))])
-        loaded_at = stamps[F.col("source_path")]
-        parsed = parse_line("line")
-        lines = batch.where(F.col("source_path").isin(good) & ~is_blank("line"))
+    def _files(self, batch: DataFrame) -> DataFrame:
+        """Per landed file whether it may load, and its first fetch if known."""
+        files = validate_landed_files(batch).select("source_path", "loadable")
+        if self.landed is None:
+            return files.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+        first = self.landed.groupBy(F.col("path").alias("source_path")).agg(F.min("fetched_at").alias("fetched_at"))
+        return files.join(first, on="source_path", how="left")
+
+    def _load(self, batch: DataFrame) -> None:
+        files = self.store.replace(self._files(batch), "stream_files")
+        lines = batch.where(~is_blank("line")).join(files.where("loadable"), on="source_path")
         rows = lines.select(
-            *review_columns(parsed, self.review_key),
-            loaded_at.alias("_loaded_at"),
+            *review_columns(parse_line("line"), self.review_key),
+            ts_literal(utc_now()).alias("_loaded_at"),
             unversioned_name("source_path").alias("_source_file"),
             category_from_filename(unversioned_name("source_path")).alias("category"),
-            "_arrived", "_file", "line_no")
-        first = first_per_key(rows, RAW_KEY, [F.col("_arrived"), F.col("_file"), F.col("line_no")])
+            "_arrived", "_file", "fetched_at", "source_path", "line_no")
+        arrival = (["_arrived", "_file"] if self.landed is None
+                   else [*ascending_nulls_last(F.col("fetched_at")), "source_path"])
+        first = first_per_key(rows, RAW_KEY, [F.col(c) if isinstance(c, str) else c for c in [*arrival, "line_no"]])
         stored = self.store.read("reviews_raw")
         new_rows = self.store.replace(first.select(*RAW_COLUMNS), "stream_batch")
         if stored is not None:
             new_rows = insert_if_absent(stored.select(*RAW_KEY), new_rows, RAW_KEY)
-        self.store.append(new_rows, "reviews_raw", partition_by=["category"])
+        aside = batch.join(files.where("not loadable"), on="source_path", how="left_semi")
+        self.store.commit(appended={"reviews_raw": new_rows, QUARANTINE: self._not_listed(aside)},
+                          partition_by={"reviews_raw": ["category"]})
 
-    def _quarantine(self, lines: DataFrame) -> None:
+    def _not_listed(self, lines: DataFrame) -> DataFrame:
+        """Bad lines that the quarantine does not list yet."""
         listing = bad_landed_lines(lines.select("source_path", "line_no", "line"))
         stored = self.store.read_appended(QUARANTINE)
         if stored is not None:
             listing = listing.join(stored.select("source_path", "line_no"),
                                    on=["source_path", "line_no"], how="left_anti")
-        self.store.append(listing, QUARANTINE)
+        return listing
 
 
 def run_stream_ingest(spark: SparkSession, folder: str, store: Warehouse, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      review_key: str = USER_KEY) -> None:
+                      review_key: str = USER_KEY, landed: DataFrame | None = None) -> None:
     """Process every file now in ``folder`` (available-now trigger) and stop.
-    Run again later to pick up newly arrived files."""
+    Run again later to pick up newly arrived files. ``landed`` (path, fetched_at)
+    gives the order in which landed files count as arrived."""
     stream = landed_lines_stream(spark, folder, max_files_per_trigger)
     query = (stream.writeStream
-             .foreachBatch(StreamBatchLoader(store, review_key))
+             .foreachBatch(StreamBatchLoader(store, review_key, landed))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
