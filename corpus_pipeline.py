@@ -14,6 +14,8 @@ from revstar.llm.staging import read_input, stored
 
 #: Share of a document's letters that its main language must hold.
 LEAST_LANGUAGE_SHARE = 0.4
+#: Percent of their word runs that documents must share to count as near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    return without(docs, near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

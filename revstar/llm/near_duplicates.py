@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,36 @@ from revstar.llm.shingles import mix, shingles, sliced_words
 from revstar.llm.staging import stored
 
 PERMUTATIONS = 60
-BAND_ROWS = 5
+#: Highest probability that no band holds a linked pair together, and that the signature bits
+#: of one differ too much.
+MISSED_BY_BANDS, MISSED_BY_BITS = 1e-6, 5e-7
 #: Pairs per member up to which all that share a band are compared at once.
 PAIRS_PER_MEMBER = 5
-#: Of the 120 lowest signature bits, two sets at 85 percent differ in 9 on average, and in more
-#: than this with a probability of about one in a million.
-MOST_DIFFERENT_BITS = 26
 #: Four words of 64 bits that hold the parities of a set, see ``parities``.
 PARITIES = ["odd_0", "odd_1", "odd_2", "odd_3"]
 SKETCH = ["low", "high", *PARITIES]
 
 
+def band_rows(percent: int) -> int:
+    """Most signature values per band with which bands find a pair at ``percent`` similarity."""
+    values = 2 * PERMUTATIONS
+    return max((rows for rows in range(1, values + 1) if values % rows == 0
+                and (1 - (percent / 100) ** rows) ** (values // rows) <= MISSED_BY_BANDS), default=1)
+
+
+def most_different_bits(percent: int) -> int:
+    """In how many of the lowest signature bits two sets at ``percent`` similarity may differ.
+
+    Each bit differs for half of the values that the sets do not share.
+    """
+    bits, differs = 2 * PERMUTATIONS, (1 - percent / 100) / 2
+    beyond, most = 1.0, -1
+    while beyond > MISSED_BY_BITS and most < bits:
+        most += 1
+        beyond -= comb(bits, most) * differs ** most * (1 - differs) ** (bits - most)
+    return most
+
+
 def min_max_signature(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """Smallest and largest value of a set under each permutation: two samples per hash."""
     low = np.full(len(multipliers), 2**32 - 1, dtype=np.uint32)
@@ -40,9 +60,9 @@ def min_max_signature(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray
     return np.concatenate([low, high])
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of BAND_ROWS values; equal keys mark candidates."""
-    bands = signature.reshape(-1, BAND_ROWS).astype(np.uint64)
+def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key per band of ``rows`` values; equal keys mark candidates."""
+    bands = signature.reshape(-1, rows).astype(np.uint64)
     keys = np.arange(len(bands), dtype=np.uint64)
     for column in bands.T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column + np.uint64(1))
@@ -64,9 +84,9 @@ def parities(values: np.ndarray) -> list[int]:
     return np.packbits(odd).view(np.int64).tolist()
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
+def sketches(docs: DataFrame, width: int, rows: int) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal shingle sets), band keys, low signature bits
-    and parities of each document."""
+    and parities of each document. A band has ``rows`` signature values."""
     multipliers = np.random.default_rng(7).integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +97,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(values))
                 ids.append(blake2b(values.tobytes(), digest_size=16).hexdigest() if len(values) else None)
                 signature = min_max_signature(values, multipliers)
-                bands.append(band_keys(signature) if len(values) else None)
+                bands.append(band_keys(signature, rows) if len(values) else None)
                 bits.append(low_bits(signature) + parities(values))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()),
@@ -112,7 +132,7 @@ def _may_link(percent: int) -> str:
     differing = " + ".join(f"bit_count({x} ^ other_{x})" for x in PARITIES)
     return (f"{100 + percent} * ({differing}) <= {100 - percent} * (n + other_n) and "
             f"100 * {common} >= {percent} * (n + other_n - {common}) and "
-            f"bit_count(low ^ other_low) + bit_count(high ^ other_high) <= {MOST_DIFFERENT_BITS}")
+            f"bit_count(low ^ other_low) + bit_count(high ^ other_high) <= {most_different_bits(percent)}")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,14 +202,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
 
     A document's set holds its distinct runs of ``width`` words. Documents with a Jaccard
     similarity of at least ``percent`` are linked. Candidates share a band of their min-max
-    signature; at 85 percent a linked pair is missed with a probability below one in a
-    million. Every link is confirmed on the whole sets. Documents with equal sets are
+    signature, whose bands are cut to ``percent``: a linked pair is missed with a probability
+    of about one in a million. Every link is confirmed on the whole sets. Documents with equal sets are
     compared once. Returns doc_id, n_shingles, component_id (smallest doc_id that links
     lead to) and kept. Null, empty and blank texts have no shingles and stay alone; repeated
     rows with one doc_id count as one document; a row without doc_id is returned as kept and
     alone; further columns are ignored; an empty table gives no rows.
     """
-    sketch = stored(sketches(docs, width), "sketches")
+    sketch = stored(sketches(docs, width, band_rows(percent)), "sketches")
     known = sketch.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     member = stored(known.join(classes, "set_id"), "members")

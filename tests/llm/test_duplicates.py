@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revstar.llm.components import connected_components
 from revstar.llm.exact_duplicates import directory, exact_duplicates
-from revstar.llm.near_duplicates import near_duplicates, parities
+from revstar.llm.near_duplicates import band_rows, most_different_bits, near_duplicates, parities
 from revstar.llm.repeated_spans import remove_repeated_spans
 from revstar.llm.similar_lines import similar_lines
 
@@ -59,6 +59,15 @@ def test_near_duplicates(odd_docs, odd_rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_signature_filters_follow_the_similarity():
+    assert (band_rows(85), most_different_bits(85)) == (5, 26)
+    for percent in (50, 80, 85, 95):
+        rows, share = band_rows(percent), percent / 100
+        assert (1 - share ** rows) ** (120 // rows) <= 1e-6
+        differing = np.random.default_rng(percent).binomial(120, (1 - share) / 2, 1_000_000)
+        assert (differing > most_different_bits(percent)).sum() <= 5
+
+
 def test_parities_never_differ_more_than_the_sets():
     rng = np.random.default_rng(3)
     for size in (1, 60, 3000):

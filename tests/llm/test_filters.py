@@ -114,7 +114,8 @@ def test_decontamination(spark, no_docs, per_index):
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, " ".join(make_words(i, 80)), "aa", "s", 1) for i in range(30)]
     rows += [(40, rows[3][1], "aa", "s", 1), (41, rows[4][1] + " more", None, None, None), (42, None, "aa", "s", 0),
-             (43, "123 456", "aa", "s", 7), (44, rows[5][1] + " " + " ".join(make_words(99, 20)), "aa", "s", 1)]
+             (43, "123 456", "aa", "s", 7), (44, rows[5][1] + " " + " ".join(make_words(99, 20)), "aa", "s", 1),
+             (45, rows[6][1] + " " + " ".join(make_words(98, 16)), "aa", "s", 1)]  # 76 of 92 word runs shared
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, " ".join(make_words(99, 20)))], "item_id bigint, text string").write.parquet(
@@ -124,6 +125,6 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         kept.append({r.doc_id for r in docs.collect()})
-    every = set(range(30)) | {40, 41, 44}
-    assert kept == [every, every - {40}, every - {40, 41}, every - {40, 41, 44}]
+    every = set(range(30)) | {40, 41, 44, 45}
+    assert kept == [every, every - {40}, every - {40, 41, 45}, every - {40, 41, 44, 45}]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[-1]
