@@ -27,9 +27,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 def hashed_words(texts: list[str | None], marks: bool = True) -> list[np.ndarray]:
     """64-bit hashes of the words of each text: runs without ASCII white space, A-Z in lower case.
 
-    Without ``marks``, ASCII punctuation separates words as well. Null is an empty text.
+    Without ``marks``, only the wording counts: ASCII punctuation separates words as well, and
+    case is folded in all scripts. Null is an empty text.
     """
-    encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    encoded = [((t or "") if marks else (t or "").casefold()).encode("utf-8", "surrogatepass") for t in texts]
     joined = (b"\n".join(encoded) + b"\n").lower()
     if not marks:
         joined = joined.translate(bytes.maketrans(MARKS, b" " * len(MARKS)))

@@ -111,6 +111,14 @@ def test_decontamination(spark, no_docs, per_index):
     assert contaminated(no_docs, spark.createDataFrame(items, "item_id bigint, question string, answer string")).count() == 0
 
 
+def test_decontamination_ignores_case_in_all_scripts(spark):
+    question, answer = "él señaló über größe ñandú être où économie à évian", "привет ça οδός"
+    docs = [(1, f"{question} {answer}".upper()), (2, f"{question} {answer}".title()), (3, question.upper())]
+    found = contaminated(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                         spark.createDataFrame([(7, question, answer)], "item_id bigint, question string, answer string"))
+    assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()} == {(1, 7, 1, 1), (2, 7, 1, 1)}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, " ".join(make_words(i, 80)), "aa", "s", 1) for i in range(30)]
     rows += [(40, rows[3][1], "aa", "s", 1), (41, rows[4][1] + " more", None, None, None), (42, None, "aa", "s", 0),
