@@ -119,6 +119,23 @@ def test_decontamination_ignores_case_in_all_scripts(spark):
     assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()} == {(1, 7, 1, 1), (2, 7, 1, 1)}
 
 
+def test_decontamination_finds_short_items_with_one_word_edited(spark):
+    words = make_words(8, 400, "abcdefghijklm")
+    items = [(0, words[:9], words[9:12]), (1, words[20:26], words[26:28]), (2, words[40:43], words[43:52]), (3, words[60:66], [])]
+    docs, expected = [], set()
+    for item_id, question, answer in items:
+        for at in range(len(question + answer)):
+            for edit in ([], ["edited"], ["put", (question + answer)[at]]):
+                text = question + answer
+                docs.append((len(docs), " ".join(words[100:150] + text[:at] + edit + text[at + 1:] + words[150:200])))
+                expected.add((len(docs) - 1, item_id))
+        if answer:  # one part alone is no leak
+            docs += [(len(docs) + i, " ".join(words[200:250] + part + words[250:300])) for i, part in enumerate((question, answer))]
+    found = contaminated(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(
+        [(i, " ".join(q), " ".join(a)) for i, q, a in items], "item_id bigint, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, " ".join(make_words(i, 80)), "aa", "s", 1) for i in range(30)]
     rows += [(40, rows[3][1], "aa", "s", 1), (41, rows[4][1] + " more", None, None, None), (42, None, "aa", "s", 0),
