@@ -1,8 +1,7 @@
-"""Text quality as perplexity under a Kneser-Ney character model of trusted text."""
+"""Text quality as perplexity under a Kneser-Ney model of pieces of words in trusted text."""
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,63 +9,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revstar.llm.shingles import mix, shingles
 from revstar.llm.staging import stored
 from revstar.llm.tokens import text_slices
 
-ORDER = 4
-SYMBOL_BITS = 6
-SYMBOLS = 1 << SYMBOL_BITS
-CODE_POINTS = 0x33480
+ORDER = 3
+#: Characters per piece; up to three code points fit into one number.
+PIECE = 2
+SPACES = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint32)
+START, END = np.uint64(1), np.uint64(2)
+GRAMS = [f"gram_{k}" for k in range(1, ORDER + 1)]
+CONTEXTS = [f"context_{k}" for k in range(2, ORDER + 1)]
 
 
-@functools.cache
-def symbol_table() -> np.ndarray:
-    """Symbol of each character; 0 stands for the edge of a text.
+def text_pieces(text: str | None) -> np.ndarray:
+    """Words cut into pieces of PIECE characters, between marks for the edges of the text.
 
-    Letters fall into 26 classes for each case, by code point, so that every alphabet is
-    spread over them. The others are digits, spaces, line breaks and kinds of marks.
+    Pieces know whether they start a word, so white space needs none of its own.
     """
-    table = np.full(CODE_POINTS, 62, dtype=np.int64)
-    for code in range(CODE_POINTS):
-        char = chr(code)
-        if char.isalpha():
-            table[code] = (27 if char.isupper() else 1) + code % 26
-        elif char.isdigit():
-            table[code] = 53
-        elif char.isspace():
-            table[code] = 54
-    for chars, symbol in (("\n", 55), (".,", 56), ("!?;:'\"()-", 57)):
-        table[[ord(c) for c in chars]] = symbol
-    return table
-
-
-def text_grams(text: str | None) -> np.ndarray:
-    """The ORDER symbols up to each character and the end of a text, packed into one number."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    symbols = np.concatenate([np.zeros(ORDER - 1, dtype=np.int64),
-                              symbol_table()[np.minimum(codes, CODE_POINTS - 1)], [0]])
-    grams = np.zeros(len(codes) + 1, dtype=np.int64)
-    for i in range(ORDER):
-        grams = grams << SYMBOL_BITS | symbols[i:i + len(grams)]
-    return grams
+    at = np.flatnonzero(~np.isin(codes, SPACES))
+    first = np.diff(at, prepend=-2) > 1
+    place = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+    starts = np.flatnonzero(place % PIECE == 0)
+    shifted = (codes[at].astype(np.uint64) + np.uint64(1)) << (21 * (place % PIECE)).astype(np.uint64)
+    pieces = np.add.reduceat(shifted, starts) if len(at) else shifted
+    pieces = pieces | first[starts].astype(np.uint64) << np.uint64(63)
+    return mix(np.concatenate([np.full(ORDER - 1, START), pieces, [END]]))
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n) over all texts of ``docs`` (text), summed in each task before the shuffle."""
+    """How often each run of ORDER pieces occurs in the texts of ``docs`` (text), as ``n``, with
+    the keys of its own endings (gram_1, ...) and of what precedes their last piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
         for b in batches:
             texts = b.column(0).to_pylist()
             for lo, hi in text_slices(texts):
-                grams, n = np.unique(np.concatenate([text_grams(t) for t in texts[lo:hi]]), return_counts=True)
-                counts[grams] += n
-        seen = np.flatnonzero(counts)
-        for at in range(0, len(seen), 100_000):
-            part = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["gram", "n"])
+                rows = []
+                for pieces in map(text_pieces, texts[lo:hi]):
+                    ends = len(pieces) - ORDER + 1
+                    runs = [shingles(pieces, k) for k in range(1, ORDER + 1)]
+                    rows.append(np.stack([r[-ends:] for r in runs] + [r[-ends - 1:-1] for r in runs[:-1]]))
+                columns = np.concatenate(rows, axis=1)
+                at, n = np.unique(columns[ORDER - 1], return_index=True, return_counts=True)[1:]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[at].view(np.int64)) for c in columns), pa.array(n)],
+                                                 names=[*GRAMS, *CONTEXTS, "n"])
 
-    return (docs.select(F.col("text").cast("string")).mapInArrow(run, "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    keys = [*GRAMS, *CONTEXTS]
+    return (docs.select(F.col("text").cast("string")).mapInArrow(run, ", ".join(f"{c} bigint" for c in [*keys, "n"]))
+            .groupBy(keys).agg(F.sum("n").alias("n")))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -80,93 +71,99 @@ def discounts(counts: DataFrame) -> list[float]:
             ((1 - 2 * y * n2 / n1, 1), (2 - 3 * y * n3 / n2, 2), (3 - 4 * y * n4 / n3, 3))]
 
 
-def probabilities(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Interpolated probabilities of all seen grams, and the weight each context leaves to
-    shorter ones, both with their order.
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """Learn from ``trusted`` (text): what each run of pieces adds to the log-probability of a
+    text that holds it, as (gram, value), and what every piece adds.
 
-    ``counts`` has the grams of the highest order. Shorter grams count the distinct symbols
-    seen before them. Every order joins its counts with the sums of their contexts and with
-    the order below; both joins are dealt by gram over the cluster.
+    Interpolated smoothing multiplies the weight of each known context with the probability
+    after a shorter one; a known run corrects the product. So the logarithm is a sum over all
+    runs of a text, and the table grows with the trusted text without having to fit anywhere.
+    Shorter runs count the distinct pieces seen before them.
     """
-    by_order = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << SYMBOL_BITS * order) - 1))
-        by_order[order] = stored(by_order[order + 1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")), "grams")
-    grams = weights = None
-    below = None
-    for order, table in sorted(by_order.items()):
-        one, two, more = discounts(table)
+    by_order = {ORDER: stored(count_grams(trusted), "grams")}
+    for k in range(ORDER - 1, 0, -1):
+        by_order[k] = stored(by_order[k + 1].groupBy(GRAMS[:k] + CONTEXTS[:k - 1]).agg(F.count("*").alias("n")), "grams")
+    words = by_order[1].count() + 1  # one for all unknown pieces
+    values = below = None
+    every = 0.0
+    for k in range(1, ORDER + 1):
+        one, two, more = discounts(by_order[k])
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        table = table.select("gram", "n", off.alias("off"), F.shiftright("gram", SYMBOL_BITS).alias("context"),
-                             F.col("gram").bitwiseAND(F.lit((1 << SYMBOL_BITS * (order - 1)) - 1)).alias("suffix"))
+        context = F.col(f"context_{k}") if k > 1 else F.lit(0).cast("bigint")
+        table = by_order[k].select(F.col(f"gram_{k}").alias("gram"), context.alias("context"), "n", off.alias("off"),
+                                   F.col(f"gram_{max(1, k - 1)}").alias("suffix"))
         contexts = table.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight"))
-        joined = table.join(contexts, "context")
-        if below is None:
-            lower = F.lit(1 / SYMBOLS)
+        if k == 1:
+            total, weight = (contexts.select("total", "weight").first() or (1, 1.0))
+            every = float(np.log(weight / words))
+            joined = table.select("*", F.lit(total).alias("total"), F.lit(weight).alias("weight"), F.lit(1 / words).alias("lower"))
         else:
-            joined = joined.join(below.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
-            lower = F.col("lower")
-        below = stored(joined.select("gram", ((F.col("n") - F.col("off")) / F.col("total")
-                                              + F.col("weight") * lower).alias("p")), "probabilities")
-        seen = below.withColumn("order", F.lit(order))
-        left = contexts.select("context", "weight").withColumn("order", F.lit(order))
-        grams = seen if grams is None else grams.unionByName(seen)
-        weights = left if weights is None else weights.unionByName(left)
-    return grams, weights
-
-
-def log_probabilities(trusted: DataFrame) -> np.ndarray:
-    """Log-probability of every possible gram after training on ``trusted`` (text).
-
-    Counts cover all trusted text. The alphabet bounds the table at 2**24 entries, however
-    large the corpus, so it can be sent to every task.
+            joined = table.join(contexts, "context").join(
+                below.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
+        lower = F.col("weight") * F.col("lower")
+        p = (F.col("n") - F.col("off")) / F.col("total") + lower
+        below = stored(joined.select("gram", p.alias("p"), F.log(p / lower).alias("value")), "probabilities")
+        parts = below.select("gram", "value")
+        if k > 1:
+            parts = parts.unionByName(contexts.select(F.col("context").alias("gram"), F.log("weight").alias("value")))
+        values = parts if values is None else values.unionByName(parts)
+    return stored(values.groupBy("gram").agg(F.sum("value").alias("value")), "model"), every
+
+
+def perplexities(docs: DataFrame, model: DataFrame, every: float) -> DataFrame:
+    """(doc_id, lang, perplexity) per piece of every text of ``docs``, see ``train``.
+
+    Each text's runs are counted before they are joined to the model.
     """
-    seen, weights = (t.toPandas() for t in probabilities(stored(count_grams(trusted), "grams")))
-    table = np.full(1, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        left = np.ones(SYMBOLS ** (order - 1))
-        own = weights[weights["order"] == order]
-        left[own["context"]] = own["weight"]
-        # table holds the order below; a context's first symbol is the one that it forgets.
-        lower = np.full((1, SYMBOLS), 1 / SYMBOLS) if order == 1 else np.tile(
-            table.reshape(-1, SYMBOLS), (SYMBOLS if order > 1 else 1, 1))
-        table = (left[:, None] * lower).ravel()
-        own = seen[seen["order"] == order]
-        table[own["gram"]] = own["p"]
-    return np.log(table).astype(np.float16)
-
-
-def perplexities(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """(doc_id, lang, perplexity) per character of every text of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"),
+                        F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).alias("id"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for doc, text in zip(b.column(0), b.column(1)):
+                pieces = text_pieces(text.as_py())
+                # The start counts as a context, but only once.
+                found = np.concatenate([shingles(pieces, k)[max(0, ORDER - 1 - k):] for k in range(1, ORDER + 1)])
+                grams, n = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(grams), doc.as_py())), pa.array(grams.view(np.int64)), pa.array(n.astype(np.int32))],
+                    names=["id", "gram", "n"])
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            values = [float(np.exp(-shared.value[text_grams(t.as_py())].mean(dtype=np.float64))) for t in b.column(2)]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(values, pa.float64())],
-                                             names=["doc_id", "lang", "perplexity"])
+            n = [len(text_pieces(t.as_py())) - ORDER + 1 for t in b.column(3)]
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(n, pa.int64())],
+                                             names=["doc_id", "lang", "id", "pieces"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, lang string, perplexity double")
+    sums = (texts.select("id", "text").mapInArrow(runs, "id bigint, gram bigint, n int").join(model, "gram")
+            .groupBy("id").agg(F.sum(F.col("n") * F.col("value")).alias("total")))
+    rows = texts.select("doc_id", "lang", "id", "text").mapInArrow(
+        sizes, "doc_id bigint, lang string, id bigint, pieces bigint")
+    # Rows with one id and text share a sum, in which each of them counts.
+    copies = rows.groupBy("id").agg(F.count("*").alias("copies"))
+    mean = F.coalesce("total", F.lit(0.0)) / F.col("copies") / F.col("pieces") + F.lit(every)
+    return rows.join(copies.join(sums, "id", "left"), "id").select("doc_id", "lang", F.exp(-mean).alias("perplexity"))
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, low: float = 0.001, high: float = 0.99) -> DataFrame:
     """Keep the documents of ``docs`` (doc_id, text, lang) that read like trusted ones.
 
     The model learns from four fifths of the documents in ``trusted_ids`` (doc_id); the others
-    show how it rates trusted text that it has not seen. A document is kept if its perplexity lies between the ``low`` and ``high`` quantiles of these in its
-    language; languages without any, null among them, use those of all languages.
-    Very predictable text is mostly repetition, hence the lower bound. Returns doc_id, lang,
+    show how it rates trusted text that it has not seen. A document is kept if its perplexity is
+    at most the ``high`` quantile of these in its language, and at least the ``low`` quantile of
+    all trusted documents in it: those learned from, and copies of them, are more predictable than
+    others. Languages without any, null among them, use the bounds of all languages. Returns doc_id, lang,
     perplexity, the two bounds and kept. A null text counts as empty. Without trusted
     documents the bounds are null and everything is kept. Repeated rows are scored each;
     further columns are ignored; an empty table gives no rows.
     """
     ids = trusted_ids.select("doc_id").distinct()
     measured = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    table = log_probabilities(docs.select("doc_id", "text").join(ids.where(~measured), "doc_id", "left_semi"))
-    scored = stored(perplexities(docs, table), "perplexities")
-    bounds = F.percentile_approx("perplexity", [low, high], 10_000)
-    trusted = scored.join(ids.where(measured), "doc_id", "left_semi")
+    model = train(docs.select("doc_id", "text").join(ids.where(~measured), "doc_id", "left_semi"))
+    scored = stored(perplexities(docs, *model), "perplexities")
+    bounds = F.array(F.percentile_approx("perplexity", low, 10_000),
+                     F.percentile_approx(F.when(measured, F.col("perplexity")), high, 10_000))
+    trusted = scored.join(ids, "doc_id", "left_semi")
     overall = trusted.agg(bounds.alias("b")).first()["b"] or [None, None]
     by_lang = trusted.where("lang is not null").groupBy("lang").agg(bounds.alias("b"))
     lowest, highest = (F.coalesce(F.col("b")[i], F.lit(overall[i]).cast("double")) for i in (0, 1))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from revstar.llm.decontamination import contaminated
 from revstar.llm.languages import identify_languages, train
-from revstar.llm.perplexity import score_quality
+from revstar.llm.perplexity import perplexities, score_quality, text_pieces
+from revstar.llm.perplexity import train as train_pieces
 from revstar.llm.url_filter import FilterCascade, filter_urls, hosts_naming
 from tests.llm.conftest import make_words
 
@@ -77,13 +80,34 @@ def test_quality_separates_unlike_text(spark, no_docs, odd_docs):
     assert score_quality(no_docs, trusted).count() == 0
 
 
-def test_character_model_sums_to_one(spark):
-    import numpy as np
-
-    from revstar.llm.perplexity import SYMBOLS, log_probabilities
-    docs = spark.createDataFrame([(" ".join(make_words(i, 50)),) for i in range(20)], "text string")
-    sums = np.exp(log_probabilities(docs).astype(float)).reshape(-1, SYMBOLS).sum(axis=1)
-    assert abs(sums - 1).max() < 0.01
+def test_perplexity_equals_plain_kneser_ney(spark):
+    texts = [" ".join(make_words(i, 12, "abcаъ")) for i in range(12)]
+    docs = spark.createDataFrame([(i, "aa", t) for i, t in enumerate(texts + texts[:1] + [None])], "doc_id bigint, lang string, text string")
+    runs = lambda text: list(zip(*(text_pieces(text).tolist()[i:] for i in range(3))))
+    counts = {3: Counter(g for t in texts[:8] for g in runs(t))}
+    for k in (2, 1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    off = {}
+    for k, table in counts.items():
+        n1, n2, n3, n4 = (sum(n == i for n in table.values()) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        off[k] = [0.5, 0.75, 0.9] if not (n1 and n2 and n3) else [
+            min(max(d, 0.01), i + 1) for i, d in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3))]
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        k = len(gram)
+        after = {g: n for g, n in counts[k].items() if g[:-1] == gram[:-1]}
+        lower = probability(gram[1:])
+        if not after:
+            return lower
+        taken = {g: off[k][min(n, 3) - 1] for g, n in after.items()}
+        return (after.get(gram, 0) - taken.get(gram, 0) + sum(taken.values()) * lower) / sum(after.values())
+
+    found = {r.doc_id: r.perplexity for r in perplexities(docs, *train_pieces(docs.where("doc_id < 8"))).collect()}
+    expected = [math.exp(-sum(math.log(probability(g)) for g in runs(t)) / len(runs(t))) for t in texts + texts[:1] + [None]]
+    assert found == pytest.approx(dict(enumerate(expected)))
 
 
 @pytest.mark.parametrize("per_index", [3, 1000])
