@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from revstar.llm.decontamination import contaminated
 from revstar.llm.exact_duplicates import exact_duplicates
+from revstar.llm.importance import importance_sample
 from revstar.llm.languages import identify_languages, train
 from revstar.llm.near_duplicates import near_duplicates
 from revstar.llm.packing import pack
 from revstar.llm.perplexity import score_quality
 from revstar.llm.repeated_spans import remove_repeated_spans
+from revstar.llm.secret_scan import find_secrets
 from revstar.llm.similar_lines import similar_lines
 from revstar.llm.staging import new_folder, read_input
 from revstar.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -98,3 +100,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the corpus that repeat with at most two edits."""
     return similar_lines(read_input(spark, folder, "documents"), edits=2)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that they resemble the benchmark's texts."""
+    return importance_sample(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in the corpus."""
+    return find_secrets(read_input(spark, folder, "documents"))
