@@ -61,7 +61,7 @@ def popcount_directory(blocks: DataFrame, widest: int = 2**STEP_BITS) -> DataFra
 
 def ranked(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per tree and id of ``rows`` (tree, id, digest), with the rank ``at`` of its id in its
-    tree. Rows that share an id have one place, which holds the smallest of their digests."""
+    tree and the tree's ids ``n``. Rows that share an id have one place, which holds the smallest of their digests."""
     word = F.shiftright("id", WORD_BITS)
     lower_bits = F.expr(f"~shiftleft(-1L, cast(id & {2**WORD_BITS - 1} as int))")
 
@@ -71,7 +71,7 @@ def ranked(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
     found = rows.withColumn("block", F.shiftright("id", BLOCK_BITS)).join(blocks, ["tree", "block"])
     at = F.aggregate("words", F.col("before"), add)
-    return (found.select("tree", "block", "id", at.alias("at"), "digest").groupBy("tree", "block", "id", "at")
+    return (found.select("tree", "block", "id", at.alias("at"), "n", "digest").groupBy("tree", "block", "id", "at", "n")
             .agg(F.min("digest").alias("digest")).drop("block"))
 
 
@@ -103,23 +103,24 @@ def with_siblings(at: Column) -> Column:
 
 
 def descend(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """The lowest level with the path of each run, from the path of each tree's top node (tree, path)."""
+    """The lowest level with the path of each run, from the path of each tree's top node (tree, path).
+    Further columns of ``tops`` reach every run of the tree."""
+    more = [c for c in tops.columns if c not in ("tree", "path")]
     known = tops.withColumn("at", F.lit(0).cast("bigint"))
     for level in reversed(levels[1:]):
         members = level.join(known, ["tree", "at"]).select("*", F.posexplode("slots").alias("slot", "member"))
         at = F.col("at") * WIDTH + F.col("slot")
-        known = members.select("tree", at.alias("at"), with_siblings(at).alias("path"))
+        known = members.select("tree", *more, at.alias("at"), with_siblings(at).alias("path"))
     return levels[0].drop("digest", "n").join(known, ["tree", "at"])
 
 
 @dataclass
 class Manifest:
-    """``root`` covers all rows. ``leaves`` (tree, id, at, digest) has one row per document, ``runs``
-    (tree, at, slots, below, path) the siblings of 16 leaves each, ``sources`` (tree, subroot) the trees."""
+    """``root`` covers all rows. ``leaves`` (tree, id, at, digest) has one row per document, and ``runs``
+    (tree, subroot, at, slots, below, path) the siblings of 16 leaves each."""
     root: str | None
     leaves: DataFrame
     runs: DataFrame
-    sources: DataFrame
 
 
 def build_manifest(docs: DataFrame) -> Manifest:
@@ -134,9 +135,10 @@ def build_manifest(docs: DataFrame) -> Manifest:
         tree_name(F.col("source")).alias("tree"), F.col("doc_id").cast("bigint").alias("id"),
         row_digest().alias("digest")), "row-digests")
     blocks = stored(id_bitmaps(rows), "id-bitmaps")
-    leaves = stored(ranked(rows, blocks.drop("n").join(popcount_directory(blocks), ["tree", "block"])), "leaves")
     sizes = blocks.groupBy("tree").agg(F.sum("n").alias("n"))
-    levels = climb(leaves.join(sizes, "tree"), sizes.agg(F.max("n")).first()[0] or 0)
+    directory = blocks.drop("n").join(popcount_directory(blocks), ["tree", "block"]).join(sizes, "tree")
+    leaves = stored(ranked(rows, directory), "leaves")
+    levels = climb(leaves, sizes.agg(F.max("n")).first()[0] or 0)
     sources = numbered(levels[-1].select("tree", F.col("digest").alias("subroot")), [F.col("tree")], "at")
     sources = stored(sources, "subroots")
     n_sources = sources.count()
@@ -145,9 +147,9 @@ def build_manifest(docs: DataFrame) -> Manifest:
     top = above[-1].select("tree", F.expr("cast(array() as array<struct<left:string,right:string>>)").alias("path"))
     groups = descend(above, top).select(F.col("at").alias("run"), "slots", "below", "path")
     paths = sources.join(groups, F.shiftright("at", SHIFT) == F.col("run")).select(
-        "tree", with_siblings(F.col("at")).alias("path"))
+        "tree", "subroot", with_siblings(F.col("at")).alias("path"))
     root = above[-1].first()
-    return Manifest(root and root["digest"], leaves, stored(descend(levels, paths), "proofs"), sources.drop("at"))
+    return Manifest(root and root["digest"], leaves.drop("n"), stored(descend(levels, paths), "proofs"))
 
 
 def verify(manifest: Manifest, rows: DataFrame) -> DataFrame:
@@ -155,13 +157,13 @@ def verify(manifest: Manifest, rows: DataFrame) -> DataFrame:
 
     Returns doc_id, the leaf and subroot of the manifest, its root, the SHA-256 of the row's siblings
     from leaf to root, the root that the row's present content leads to, and whether it is the
-    manifest's. A row that the manifest lacks has null leaf and proof and is not verified.
+    manifest's. A row that the manifest lacks has null leaf, subroot and proof and is not verified.
     """
     present = rows.select("doc_id", tree_name(F.col("source")).alias("tree"),
                           F.col("doc_id").cast("bigint").alias("id"), row_digest().alias("present"))
     placed = (present.join(manifest.leaves, ["tree", "id"], "left").withColumn("run", F.shiftright("at", SHIFT))
               .join(manifest.runs.withColumnRenamed("at", "run"), ["tree", "run"], "left")
-              .join(manifest.sources, "tree", "left").withColumn("path", with_siblings(F.col("at"))))
+              .withColumn("path", with_siblings(F.col("at"))))
     siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
     folded = F.aggregate("path", F.col("present"),
                          lambda below, s: F.sha2(F.concat(s["left"], below, s["right"]), 256))
