@@ -17,9 +17,11 @@ from revstar.functions.columns import col, review_time_from_millis
 # Characters JSON treats as white space around a value.
 JSON_WHITESPACE = " \t\r\n"
 
-# Keys around a line while it is parsed; the parser alone would ignore what follows
-# the line's first value.
-LINE_KEY, END_KEY = "landed line", "end of line"
+# The parser recurses for each level of nesting, so a deeper line would overflow its
+# stack and end the executor. Writing JSON back takes more of the stack.
+MOST_LEVELS, MOST_WRITTEN_LEVELS = 1300, 1000
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": str(MOST_LEVELS),
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Times that a calendar date between the years 1 and 9999 can hold, as epoch milliseconds.
 FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
@@ -35,12 +37,14 @@ REVIEW_KEY = "review"
 
 
 def parse_line(line: Column | str) -> Column:
-    """Variant of the line, or NULL when it is not exactly one JSON value."""
-    wrapped = F.try_parse_json(F.concat(
-        F.lit(f'{{"{LINE_KEY}":'), col(line), F.lit(f',"{END_KEY}":1}}')))
-    keys = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
-    whole = (F.size(keys) == 2) & F.array_contains(keys, END_KEY)
-    return F.when(whole, F.try_variant_get(wrapped, f"$['{LINE_KEY}']", "variant"))
+    """Variant of the line, or NULL when it is not exactly one JSON value.
+
+    The parser ignores what follows the first value. The line is therefore parsed as the first
+    item of a list whose second item is the line's own MD5, which the line cannot hold.
+    """
+    end = F.md5(col(line))
+    pair = F.from_json(F.concat(F.lit("["), col(line), F.lit(',"'), end, F.lit('"]')), "variant", JSON_OPTIONS)
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == end, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_blank(line: Column | str) -> Column:
@@ -69,16 +73,10 @@ def user_id(parsed: Column) -> Column:
     return field(parsed, "user_id", "string")
 
 
-def has_valid_time(parsed: Column) -> Column:
-    """The review time is absent or a date that a timestamp can hold."""
-    millis = field(parsed, "timestamp", "bigint")
-    return millis.isNull() | millis.between(FIRST_MILLIS, LAST_MILLIS)
-
-
 def line_problem(line: Column | str, parsed: Column) -> Column:
     """NULL for a loadable or blank line, else why the line blocks its file."""
     return (F.when(is_blank(line), F.lit(None).cast("string"))
-            .when(~is_json_object(line, parsed) | ~has_valid_time(parsed), F.lit(MALFORMED))
+            .when(~is_json_object(line, parsed), F.lit(MALFORMED))
             .when(user_id(parsed).isNull(), F.lit(MISSING_USER_ID))
             .otherwise(F.lit(None).cast("string")))
 
@@ -90,9 +88,18 @@ def review_hash_key(user: Column, asin: Column, millis: Column) -> Column:
                           F.coalesce(millis.cast("string"), F.lit(""))))
 
 
-def review_columns(parsed: Column, review_key: str = USER_KEY) -> list[Column]:
-    """Raw review columns of a parsed line, in raw-table order, without the
-    load stamp, source file and category."""
+def images_json(line: Column | str, parsed: Column) -> Column:
+    """The images of a line as JSON text, ``[]`` without any. Those of a line with brackets enough to
+    nest deeper than can be written back become ``null``."""
+    text = col(line)
+    brackets = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("["), F.lit("")), F.lit("{"), F.lit("")))
+    images = F.try_variant_get(parsed, "$.images", "variant")
+    return F.when(images.isNull(), "[]").when(brackets <= MOST_WRITTEN_LEVELS, F.to_json(images)).otherwise("null")
+
+
+def review_columns(line: Column | str, parsed: Column, review_key: str = USER_KEY) -> list[Column]:
+    """Raw review columns of a line, in raw-table order, without the load stamp, source file
+    and category. A time that no calendar date can hold stays a number only."""
     uid = user_id(parsed)
     asin = field(parsed, "asin", "string")
     millis = field(parsed, "timestamp", "bigint")
@@ -106,8 +113,6 @@ def review_columns(parsed: Column, review_key: str = USER_KEY) -> list[Column]:
              .otherwise(field(parsed, "helpful_vote", "int")))
     verified = (F.when(~is_present(parsed, "verified_purchase"), F.lit(False))
                 .otherwise(field(parsed, "verified_purchase", "boolean")))
-    images = F.coalesce(F.to_json(F.try_variant_get(parsed, "$.images", "variant")),
-                        F.lit("[]"))
     return [
         key.alias("review_id"),
         asin.alias("asin"),
@@ -118,8 +123,8 @@ def review_columns(parsed: Column, review_key: str = USER_KEY) -> list[Column]:
         field(parsed, "rating", "double").alias("overall_rating"),
         field(parsed, "title", "string").alias("summary"),
         millis.alias("unix_review_time"),
-        review_time_from_millis(F.when(has_valid_time(parsed), millis)).alias("review_time"),
+        review_time_from_millis(F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis)).alias("review_time"),
         votes.alias("helpful_vote"),
         verified.alias("verified_purchase"),
-        images.alias("images"),
+        images_json(line, parsed).alias("images"),
     ]

@@ -4,12 +4,13 @@ version, first row per key wins.
 Order of work in :func:`ingest_landed_reviews`:
 
 1. register landed versions unknown to the ledger (and store that ledger);
-2. number the pending versions in load order and count each file's blank,
-   malformed and key-less lines - only these per-file counts reach the driver;
-3. load every version ordered before the first bad one: parse its lines, keep
-   the first row per (category, review_id), drop keys already stored
-   (the deduplicated batch is stored first, so Spark knows its size);
-4. append the rows to the raw table, partitioned by category, and store the ledger
+2. parse the lines of the pending versions once and store them as rows;
+3. number the versions in load order and count each file's blank, malformed and
+   key-less lines - only these per-file counts reach the driver;
+4. load every version ordered before the first bad one: keep the first row per
+   (category, review_id), drop keys already stored (the deduplicated batch is
+   stored first, so Spark knows its size);
+5. append the rows to the raw table, partitioned by category, and store the ledger
    with the loaded versions marked; one commit makes both visible.
 
 A run that stops before that commit leaves the versions pending and none of their
@@ -41,19 +42,29 @@ RAW_KEY = ["category", "review_id"]
 
 # -- line-level work ------------------------------------------------------------
 
+def parsed_lines(lines: DataFrame, review_key: str = USER_KEY) -> DataFrame:
+    """``lines`` with a blank flag, the reason for a line that blocks its file (``malformed`` or
+    ``missing_user_id``), and the raw review columns, filled with the loader's defaults."""
+    parsed = lines.select("*", parse_line("line").alias("_v"))
+    return parsed.select(*lines.columns, is_blank("line").alias("blank"),
+                         line_problem("line", F.col("_v")).alias("reason"),
+                         *review_columns("line", F.col("_v"), review_key))
+
+
+def review_rows(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that hold a review."""
+    return parsed.where(F.col("reason").isNull() & ~F.col("blank"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their blank flag and, for a line that blocks its file, the
-    reason (``malformed`` or ``missing_user_id``)."""
-    parsed = parse_line("line")
-    return lines.select("source_path", "line_no", "line",
-                        is_blank("line").alias("blank"),
-                        line_problem("line", parsed).alias("reason"))
+    """Lines with their blank flag and, for a line that blocks its file, the reason."""
+    return parsed_lines(lines).select("source_path", "line_no", "line", "blank", "reason")
 
 
-def validate_landed_files(lines: DataFrame) -> DataFrame:
+def file_counts(parsed: DataFrame) -> DataFrame:
     """Per landed file: lines, blank, malformed and key-less line counts, and
     whether it may load (blank lines do not block)."""
-    counts = classify_lines(lines).groupBy("source_path").agg(
+    counts = parsed.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("blank")).alias("blank_lines"),
         F.count_if(F.col("reason") == MALFORMED).alias("malformed_lines"),
@@ -62,19 +73,25 @@ def validate_landed_files(lines: DataFrame) -> DataFrame:
                                & (F.col("missing_user_lines") == 0)).alias("loadable"))
 
 
+def validate_landed_files(lines: DataFrame) -> DataFrame:
+    """The line counts of every landed file (see :func:`file_counts`)."""
+    return file_counts(classify_lines(lines))
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """Every parsed line that blocks its file, with the reason, as landed."""
+    return parsed.where(F.col("reason").isNotNull()).select("source_path", "line_no", "reason", "line")
+
+
 def bad_landed_lines(lines: DataFrame) -> DataFrame:
     """Every landed line that blocks its file, with the reason, as landed."""
-    return (classify_lines(lines).where(F.col("reason").isNotNull())
-            .select("source_path", "line_no", "reason", "line"))
+    return bad_lines(classify_lines(lines))
 
 
 def normalize_review_lines(lines: DataFrame, review_key: str = USER_KEY) -> DataFrame:
     """Every JSON-object line with a user id, parsed into raw review columns
     with the loader's defaults; no keys, ledger or deduplication."""
-    parsed = parse_line("line")
-    keep = lines.select("source_path", "line_no", "line", parsed.alias("_v"))
-    keep = keep.where(line_problem(F.col("line"), F.col("_v")).isNull() & ~is_blank("line"))
-    return keep.select("source_path", "line_no", *review_columns(F.col("_v"), review_key))
+    return review_rows(parsed_lines(lines, review_key)).drop("line", "blank", "reason")
 
 
 # -- version planning ---------------------------------------------------------------
@@ -108,17 +125,20 @@ class IngestPlan:
         return next((v for v in self.versions if v.status in ("bad", "missing")), None)
 
 
-def plan_ingestion(landed: DataFrame, ledger: DataFrame, lines: DataFrame,
-                   now: dt.datetime) -> IngestPlan:
-    """Register the landing and decide which pending versions load: those
-    ordered before the first version with a malformed or key-less line. A file
+def pending_lines(registered: DataFrame, lines: DataFrame) -> DataFrame:
+    """Landed lines of the versions in a ledger that wait to be loaded."""
+    waiting = registered.where("not loaded_to_dw").select(F.col("file_path").alias("source_path")).distinct()
+    return lines.join(waiting, on="source_path", how="left_semi")
+
+
+def plan_ingestion(landed: DataFrame, registered: DataFrame, parsed: DataFrame) -> IngestPlan:
+    """Decide which pending versions of the ``registered`` ledger load: those
+    ordered before the first version with a malformed or key-less line among its
+    ``parsed`` lines. A file
     without lines loads empty if the landing lists it; otherwise it is missing and
     blocks as well. Only one small row per pending version is collected."""
-    registered = register_versions(ledger, landed, now)
     pending = pending_versions(registered)
-    counts = validate_landed_files(
-        lines.join(pending.select(F.col("file_path").alias("source_path")).distinct(),
-                   on="source_path", how="left_semi"))
+    counts = file_counts(parsed)
     listed = landed.select(F.col("path").alias("file_path")).distinct().withColumn("_listed", F.lit(True))
     joined = (pending.join(counts, pending.file_path == counts.source_path, "left")
               .join(listed, "file_path", "left"))
@@ -161,22 +181,16 @@ def load_stamps(plan: IngestPlan, now: dt.datetime) -> dict[str, dt.datetime]:
             for i, v in enumerate(plan.to_load)}
 
 
-def version_rows(spark: SparkSession, lines: DataFrame, plan: IngestPlan,
-                 stamps: dict[str, dt.datetime], review_key: str = USER_KEY) -> DataFrame:
+def version_rows(spark: SparkSession, parsed: DataFrame, plan: IngestPlan,
+                 stamps: dict[str, dt.datetime]) -> DataFrame:
     """Parsed rows of the versions to load, with category, source file, load
     time, and the version order and line number that decide first-wins."""
     versions = spark.createDataFrame(
         [(v.file_path, v.file_name, v.load_order, stamps[v.file_path]) for v in plan.to_load],
-        "file_path string, file_name string, load_order int, _loaded_at timestamp_ntz")
-    parsed = parse_line("line")
-    joined = lines.join(versions, lines.source_path == versions.file_path, "inner")
-    joined = joined.where(~is_blank("line")).select(
-        "source_path", "line_no", "load_order", "file_name", "_loaded_at", parsed.alias("_v"))
-    return joined.select(
-        *review_columns(F.col("_v"), review_key),
-        "_loaded_at", F.col("file_name").alias("_source_file"),
-        category_from_filename(F.col("file_name")).alias("category"),
-        "load_order", "line_no", "source_path")
+        "file_path string, _source_file string, load_order int, _loaded_at timestamp_ntz")
+    joined = review_rows(parsed).join(versions, parsed.source_path == versions.file_path, "inner")
+    return joined.withColumn("category", category_from_filename(F.col("_source_file"))).select(
+        *RAW_COLUMNS, "load_order", "line_no", "source_path")
 
 
 def first_rows(rows: DataFrame) -> DataFrame:
@@ -227,8 +241,9 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
     raw = store.read("reviews_raw")
     if raw is None:
         raw = spark.createDataFrame([], RAW_SCHEMA)
-    plan = plan_ingestion(landed, ledger, lines, now)
-    registered = store.replace(plan.registered, "file_ledger")
+    registered = store.replace(register_versions(ledger, landed, now), "file_ledger")
+    parsed = store.replace(parsed_lines(pending_lines(registered, lines), review_key).drop("line"), "parsed_lines")
+    plan = plan_ingestion(landed, registered, parsed)
     if plan.first_bad is not None:
         log.warning("version %s of %s is %s; it and %d later versions stay pending",
                     plan.first_bad.file_hash, plan.first_bad.file_name, plan.first_bad.status,
@@ -237,8 +252,7 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
         empty = spark.createDataFrame([], raw.select(*RAW_COLUMNS).schema)
         return IngestResult(empty, registered, plan)
     stamps = load_stamps(plan, now)
-    batch = store.replace(first_rows(version_rows(spark, lines, plan, stamps, review_key)),
-                          "ingest_batch")
+    batch = store.replace(first_rows(version_rows(spark, parsed, plan, stamps)), "ingest_batch")
     new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY)
     loaded = spark.createDataFrame([(p,) for p in stamps], "file_path string")
     version = store.commit(replaced={"file_ledger": mark_loaded(registered, loaded)},

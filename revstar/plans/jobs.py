@@ -134,10 +134,7 @@ def product_listing_history_job(spark: SparkSession, tables_dir: str) -> DataFra
 def edited_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored reviews whose newest loadable line has another text, title, rating, votes or
     purchase flag; ingestion keeps the first version and discards such edits."""
-    lines = read_table(spark, tables_dir, "review_lines")
-    now = utc_now()
-    plan = ingest.plan_ingestion(*_landing(spark, tables_dir), lines, now)
-    landed = ingest.version_rows(spark, lines, plan, ingest.load_stamps(plan, now), REVIEW_KEY)
+    landed = _waiting_rows(spark, tables_dir, REVIEW_KEY)
     return audits.edited_reviews(read_table(spark, tables_dir, "reviews_raw"), landed)
 
 
@@ -231,6 +228,21 @@ def _landing(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "landed_files"), read_table(spark, tables_dir, "file_ledger")
 
 
+def _ingest_plan(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY):
+    """The parsed lines of the pending versions, stored, and what a run would do with each version."""
+    landed, ledger = _landing(spark, tables_dir)
+    registered = ledger_ops.register_versions(ledger, landed, utc_now())
+    waiting = ingest.pending_lines(registered, read_table(spark, tables_dir, "review_lines"))
+    parsed = open_warehouse(spark).replace(ingest.parsed_lines(waiting, review_key).drop("line"), "parsed_lines")
+    return parsed, ingest.plan_ingestion(landed, registered, parsed)
+
+
+def _waiting_rows(spark: SparkSession, tables_dir: str, review_key: str = USER_KEY) -> DataFrame:
+    """Reviews that the next ingestion run would load, in all their lines."""
+    parsed, plan = _ingest_plan(spark, tables_dir, review_key)
+    return ingest.version_rows(spark, parsed, plan, ingest.load_stamps(plan, utc_now()))
+
+
 def file_version_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file name: versions known, loaded and pending, and the newest version."""
     return ledger_ops.file_version_status(read_table(spark, tables_dir, "file_ledger"))
@@ -283,25 +295,14 @@ def normalize_review_lines_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def landing_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on several loadable lines, with the winning line and distinct texts."""
-    landed, ledger = _landing(spark, tables_dir)
-    lines = read_table(spark, tables_dir, "review_lines")
-    now = utc_now()
-    plan = ingest.plan_ingestion(landed, ledger, lines, now)
-    if not plan.to_load:
-        return spark.createDataFrame(
-            [], "category string, review_id string, lines bigint, winner_path string, "
-                "winner_line_no bigint, distinct_texts bigint")
-    rows = ingest.version_rows(spark, lines, plan, ingest.load_stamps(plan, now))
+    rows = _waiting_rows(spark, tables_dir)
     return ingest.landing_key_conflicts(rows)
 
 
 def ingest_version_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What an ingestion run does with each pending version: load order, line
     counts and status (load, bad, missing or blocked), without loading."""
-    landed, ledger = _landing(spark, tables_dir)
-    plan = ingest.plan_ingestion(landed, ledger, read_table(spark, tables_dir, "review_lines"),
-                                 utc_now())
-    return ingest.version_report(spark, plan)
+    return ingest.version_report(spark, _ingest_plan(spark, tables_dir)[1])
 
 
 # -- ingestion ------------------------------------------------------------------------

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from revstar.functions.columns import ts_literal
 from revstar.functions.filenames import category_from_filename
-from revstar.functions.review_json import REVIEW_KEY, is_blank, line_problem, parse_line, review_columns
+from revstar.functions.review_json import REVIEW_KEY
 from revstar.operators.relational import first_per_key, insert_if_absent, upsert_by_key
-from revstar.plans.ingest import RAW_KEY
+from revstar.plans.ingest import RAW_KEY, parsed_lines, review_rows
 from revstar.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources.warehouse import Warehouse
@@ -99,8 +99,7 @@ class ArchiveLoader:
 
     def _judged(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         """``files`` with the first line that keeps each from loading, and the reason."""
-        reason = F.coalesce("problem", line_problem("line", parse_line("line")))
-        first = (lines.select("path", "line_no", reason.alias("reason")).where("reason is not null")
+        first = (lines.select("path", "line_no", F.coalesce("problem", "reason").alias("reason")).where("reason is not null")
                  .groupBy("path").agg(F.min(F.struct("line_no", "reason")).alias("first")))
         return files.join(first, on="path", how="left").select(*files.columns, "first.line_no", "first.reason")
 
@@ -110,14 +109,15 @@ class ArchiveLoader:
         if ledger is None:
             ledger = store.spark.createDataFrame([], LEDGER_SCHEMA)
         files = store.replace(self._new_files(batch, ledger), "arrived_files")
-        lines = store.replace(unpack(batch.join(files.select("path"), on="path", how="left_semi")), "arrived_lines")
+        unpacked = unpack(batch.join(files.select("path"), on="path", how="left_semi"))
+        lines = store.replace(parsed_lines(unpacked, self.review_key).drop("line"), "arrived_lines")
         judged = store.replace(self._judged(files, lines), "judged_files")
 
         good = judged.where("reason is null").select("path", "file_name", "file_hash", "fetched_at")
-        rows = lines.where(~is_blank("line")).join(good, on="path").select(
-            *review_columns(parse_line("line"), self.review_key), now.alias("_loaded_at"),
-            F.col("file_name").alias("_source_file"), category_from_filename("file_name").alias("category"),
-            "file_hash", "fetched_at", "path", "line_no")
+        rows = review_rows(lines).join(good, on="path").select(
+            "*", now.alias("_loaded_at"), F.col("file_name").alias("_source_file"),
+            category_from_filename("file_name").alias("category")).select(
+            *RAW_COLUMNS, "file_hash", "fetched_at", "path", "line_no")
         first = first_per_key(rows, RAW_KEY, [F.col("fetched_at"), F.col("path"), F.col("line_no")])
         new_rows = store.replace(first.select(*RAW_COLUMNS, "file_hash"), "arrived_reviews")
         stored = store.read("reviews_raw")

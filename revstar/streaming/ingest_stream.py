@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from revstar.functions.columns import ts_literal
 from revstar.functions.filenames import category_from_filename, unversioned_name
-from revstar.functions.review_json import USER_KEY, is_blank, parse_line, review_columns
+from revstar.functions.review_json import USER_KEY
 from revstar.operators.relational import ascending_nulls_last, first_per_key, insert_if_absent
-from revstar.plans.ingest import bad_landed_lines, validate_landed_files
+from revstar.plans.ingest import bad_lines, file_counts, parsed_lines, review_rows
 from revstar.schemas import LINES_SCHEMA, RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources.warehouse import Warehouse
@@ -59,18 +59,14 @@ class StreamBatchLoader:
         self.landed = landed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read by the validation, the quarantine and the load;
-        # persisting it reads each landed file once (a lost copy is rebuilt
-        # from the files).
-        batch = batch.persist()
-        try:
-            self._load(batch)
-        finally:
-            batch.unpersist()
+        # Validation, quarantine and load all read the stored rows, so each line is parsed once.
+        parsed = parsed_lines(batch, self.review_key)
+        bad = F.when(F.col("reason").isNotNull(), F.col("line"))
+        self._load(self.store.replace(parsed.withColumn("line", bad), "stream_lines"))
 
     def _files(self, batch: DataFrame) -> DataFrame:
         """Per landed file whether it may load, and its first fetch if known."""
-        files = validate_landed_files(batch).select("source_path", "loadable")
+        files = file_counts(batch).select("source_path", "loadable")
         if self.landed is None:
             return files.withColumn("fetched_at", F.lit(None).cast("timestamp"))
         first = self.landed.groupBy(F.col("path").alias("source_path")).agg(F.min("fetched_at").alias("fetched_at"))
@@ -78,13 +74,10 @@ class StreamBatchLoader:
 
     def _load(self, batch: DataFrame) -> None:
         files = self.store.replace(self._files(batch), "stream_files")
-        lines = batch.where(~is_blank("line")).join(files.where("loadable"), on="source_path")
-        rows = lines.select(
-            *review_columns(parse_line("line"), self.review_key),
-            ts_literal(utc_now()).alias("_loaded_at"),
+        rows = review_rows(batch).join(files.where("loadable"), on="source_path").select(
+            "*", ts_literal(utc_now()).alias("_loaded_at"),
             unversioned_name("source_path").alias("_source_file"),
-            category_from_filename(unversioned_name("source_path")).alias("category"),
-            "_arrived", "_file", "fetched_at", "source_path", "line_no")
+            category_from_filename(unversioned_name("source_path")).alias("category"))
         arrival = (["_arrived", "_file"] if self.landed is None
                    else [*ascending_nulls_last(F.col("fetched_at")), "source_path"])
         first = first_per_key(rows, RAW_KEY, [F.col(c) if isinstance(c, str) else c for c in [*arrival, "line_no"]])
@@ -98,7 +91,7 @@ class StreamBatchLoader:
 
     def _not_listed(self, lines: DataFrame) -> DataFrame:
         """Bad lines that the quarantine does not list yet."""
-        listing = bad_landed_lines(lines.select("source_path", "line_no", "line"))
+        listing = bad_lines(lines)
         stored = self.store.read_appended(QUARANTINE)
         if stored is not None:
             listing = listing.join(stored.select("source_path", "line_no"),

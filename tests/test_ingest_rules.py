@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from revstar.functions.filenames import category_from_filename
 from revstar.plans.ingest import classify_lines, ingest_landed_reviews, normalize_review_lines
 from revstar.schemas import LEDGER_SCHEMA
@@ -22,7 +24,8 @@ LINES = {
     '{"user_id":"a"': "malformed",
     '["user_id"]': "malformed",
     '"{}"': "malformed",
-    '{"user_id":"a","timestamp":99999999999999999}': "malformed",
+    '{"user_id":"a"}],[{"user_id":"b"}': "malformed",
+    '{"user_id":"a"},"landed line":{"user_id":"b"}': "malformed",
     '{"asin":"p"}': "missing_user_id",
     '': None,
 }
@@ -46,6 +49,22 @@ def test_a_line_loads_only_as_one_object(spark):
     assert found == {1: "a", 2: "a", 3: "b", 4: "a"}
 
 
+def test_long_deep_and_far_dated_lines_load(spark):
+    long = "x" * 21_000_000
+    deep = "[" * 1200 + "]" * 1200
+    texts = [f'{{"user_id":"a","text":"{long}"}}', f'{{"user_id":"b","style":{deep}}}',
+             f'{{"user_id":"c","images":{deep}}}', '{"user_id":"d","timestamp":99999999999999999}',
+             '{"user_id":"e","timestamp":-62135596800001}', '{"user_id":"f","images":[[[1]]],"timestamp":1999}']
+    path = "landing/Gift_Cards.jsonl.gz"
+    result = ingest_landed_reviews(open_warehouse(spark), landed_table(spark, ["Gift_Cards.jsonl.gz"]),
+                                   line_table(spark, {path: texts}), NOW)
+    rows = {r["user_id"]: r for r in result.appended.withColumn("size", F.length("review_text")).drop("review_text").collect()}
+    assert [rows[u]["size"] for u in "abcdef"] == [len(long), None, None, None, None, None]
+    assert [rows[u]["images"] for u in "abcdef"] == ["[]", "[]", "null", "[]", "[]", "[[[1]]]"]
+    assert [rows[u]["unix_review_time"] for u in "def"] == [99999999999999999, -62135596800001, 1999]
+    assert [rows[u]["review_time"] for u in "def"] == [None, None, dt.datetime(1970, 1, 1, 0, 0, 1)]
+
+
 def test_names_without_a_category_are_unknown(spark):
     names = {"meta_.jsonl.gz": "unknown", ".jsonl.gz": "unknown", "meta_Gift_Cards.jsonl.gz": "gift_cards",
              "007.jsonl.gz": "007"}
