@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revstar.functions.columns import ts_literal
 from revstar.plans import core, incremental, marts, staging
+from revstar.session import utc_now
 from revstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,37 +39,44 @@ class ModelOutcome:
     status: str  # success, error, skipped
     row_count: int | None
     message: str | None = None
+    seconds: float = 0.0
+    completed_at: dt.datetime | None = None
 
 
 WATERMARK = "product_analysis_watermark"
+PRODUCT_MONTHS = "product_months"
 FULL = "full"
 
 
-def _build_product_mart(store: Warehouse, fact: DataFrame, mode: str, as_of: dt.date) -> DataFrame:
+def _build_product_mart(store: Warehouse, fact: DataFrame, products: DataFrame, mode: str,
+                        as_of: dt.date) -> DataFrame:
     """Write the product mart keyed by product_id.
 
-    ``full`` rebuilds every product and replaces the mart. ``recompute``
-    rebuilds only products touched by reviews loaded after the stored
-    watermark (the newest load time the mart has seen) and upserts them; with
-    no stored mart or watermark it falls back to a full build. ``latest_only``
+    ``full`` rebuilds every product and replaces the mart. ``recompute`` reads only
+    reviews loaded after the stored watermark (the newest load time the mart has seen), adds
+    them to the stored monthly sums and rebuilds their products from these; with
+    no stored mart, sums or watermark it falls back to a full build. ``latest_only``
     rebuilds the products reviewed since the stored mart's newest review from their
-    newest reviews, with trends from the two months before ``as_of``. The
-    watermark is stored beside the mart after each write.
+    newest reviews, with trends from the two months before ``as_of``. The mart, the
+    sums and the watermark are committed together.
     """
-    stored = store.read("product_analysis")
-    mark = store.read(WATERMARK)
+    stored, months, mark = map(store.read, ("product_analysis", PRODUCT_MONTHS, WATERMARK))
     seen = mark.first()["loaded_until"] if mark is not None else None
-    if mode == incremental.RECOMPUTE and stored is not None and seen is not None:
-        mart = incremental.product_analysis_incremental(
-            stored, fact, mode=incremental.RECOMPUTE,
-            loaded_since=seen + dt.timedelta(microseconds=1))
-    elif mode == incremental.LATEST_ONLY:
+    added = None
+    if mode != FULL and months is not None and seen is not None:
+        new = fact.where(F.col("_loaded_at") > ts_literal(seen))
+        added = store.replace(marts.product_months(new), "added_product_months")
+    months = marts.product_months(fact) if added is None else marts.add_product_months(months, added)
+    months = store.replace(months, "next_product_months")
+    if mode == incremental.LATEST_ONLY and stored is not None:
         mart = incremental.product_analysis_incremental(stored, fact, as_of=as_of, mode=mode)
+    elif mode == incremental.RECOMPUTE and stored is not None and added is not None:
+        mart = incremental.refresh_from_months(stored, months, added, products)
     else:
-        mart = marts.product_analysis(fact)
-    written = store.replace(mart, "product_analysis")
-    store.replace(fact.agg(F.max("_loaded_at").alias("loaded_until")), WATERMARK)
-    return written
+        mart = marts.product_analysis_from_months(months, products)
+    version = store.commit({"product_analysis": mart, PRODUCT_MONTHS: months,
+                            WATERMARK: fact.agg(F.max("_loaded_at").alias("loaded_until"))})
+    return store.read_version("product_analysis", version)
 
 
 def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Warehouse,
@@ -82,7 +91,7 @@ def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Wa
         staged = staging.staged_reviews(raw)
         return store.replace(core.fact_reviews(staged, built["dim_products"]), name)
     if name == "product_analysis":
-        return _build_product_mart(store, built["fact_reviews"], product_mode, as_of)
+        return _build_product_mart(store, built["fact_reviews"], built["dim_products"], product_mode, as_of)
     if name == "dim_reviewers":
         return store.replace(core.dim_reviewers(built["fact_reviews"], built_at), name)
     if name == "reviewer_analysis":
@@ -111,9 +120,10 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
     failed: set[str] = set()
     view_rows: dict[str, int] | None = None
     for name, kind, needs in MODEL_GRAPH:
+        started = utc_now()
         if failed.intersection(needs):
             failed.add(name)
-            outcomes.append(ModelOutcome(name, kind, "skipped", None, "upstream model failed"))
+            outcomes.append(ModelOutcome(name, kind, "skipped", None, "upstream model failed", 0.0, started))
             continue
         try:
             df = _build_one(name, raw, built, store, built_at, product_mode,
@@ -130,6 +140,8 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
             log.exception("model %s failed", name)
             failed.add(name)
             outcomes.append(ModelOutcome(name, kind, "error", None, str(exc)[:500]))
+        outcomes[-1].completed_at = utc_now()
+        outcomes[-1].seconds = (outcomes[-1].completed_at - started).total_seconds()
     return outcomes
 
 

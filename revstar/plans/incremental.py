@@ -9,7 +9,8 @@ Two modes:
   two-month lookback, and upserted. Reviews loaded late but
   dated before the mark are missed (see :func:`late_reviews_missed`).
 * ``recompute`` rebuilds every product touched by reviews loaded since the
-  mart was built, from all of its reviews, so the result equals a full build.
+  mart was built, so the result equals a full build: from all of its reviews, or, with
+  :func:`refresh_from_months`, from stored monthly sums to which only the new ones are added.
 
 The mark is one scalar, fetched before planning so it becomes a literal
 filter that Parquet row-group statistics can use.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from revstar.functions.columns import ts_literal
 from revstar.operators.relational import upsert_by_key
-from revstar.plans.marts import product_analysis, product_stats
+from revstar.plans.marts import product_analysis, product_analysis_from_months, product_stats
 from revstar.schemas import PRODUCT_ANALYSIS_COLUMNS
 
 LATEST_ONLY = "latest_only"
@@ -89,6 +90,16 @@ def recompute_rows(fact: DataFrame, loaded_since: dt.datetime) -> DataFrame:
     return product_analysis(touched)
 
 
+def refresh_from_months(target: DataFrame, months: DataFrame, added: DataFrame,
+                        products: DataFrame) -> DataFrame:
+    """The mart ``target`` with every product of the ``added`` monthly sums rebuilt from ``months``,
+    the sums of all reviews. No earlier review is read, and the result equals a full build: a
+    product without new reviews keeps its figures and its category."""
+    touched = months.join(added.select("product_id").distinct(), on="product_id", how="left_semi")
+    return upsert_by_key(target.select(*PRODUCT_ANALYSIS_COLUMNS), product_analysis_from_months(touched, products),
+                         ["product_id"])
+
+
 def product_analysis_incremental(target: DataFrame | None, fact: DataFrame,
                                  as_of: dt.date | None = None,
                                  mode: str = LATEST_ONLY,

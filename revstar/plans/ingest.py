@@ -253,7 +253,10 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
         return IngestResult(empty, registered, plan)
     stamps = load_stamps(plan, now)
     batch = store.replace(first_rows(version_rows(spark, parsed, plan, stamps)), "ingest_batch")
-    new_rows = insert_if_absent(raw.select(*RAW_KEY), batch, RAW_KEY)
+    # The categories of the loaded files, a handful, keep the scan to their partitions.
+    categories = [r["category"] for r in batch.select("category").distinct().collect()]
+    stored = raw.where(F.col("category").isin(categories)).select(*RAW_KEY)
+    new_rows = insert_if_absent(stored, batch, RAW_KEY)
     loaded = spark.createDataFrame([(p,) for p in stamps], "file_path string")
     version = store.commit(replaced={"file_ledger": mark_loaded(registered, loaded)},
                            appended={"reviews_raw": new_rows}, partition_by={"reviews_raw": ["category"]})

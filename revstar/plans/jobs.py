@@ -19,12 +19,12 @@ from revstar.functions.review_json import REVIEW_KEY, USER_KEY
 from revstar.plans import audits, ingest, marts, quality, runlog
 from revstar.plans.build import build_review_marts
 from revstar.plans.models import ReviewModels
-from revstar.plans.refresh import review_refresh_run
+from revstar.plans.refresh import review_refresh_run, timed_build_run
 from revstar.plans.replay import replay_review_lines
 from revstar.schemas import RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources import ledger as ledger_ops
-from revstar.sources.tables import read_table, seed_paths, stream_path
+from revstar.sources.tables import SEEDED, read_table, seed_paths, stream_path
 from revstar.sources.warehouse import Warehouse, open_warehouse
 from revstar.streaming.archives import fingerprints, run_archive_ingest
 from revstar.streaming.ingest_stream import run_stream_ingest
@@ -187,7 +187,9 @@ def check_review_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_vote_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews more than three deviations from their product's mean helpful votes."""
-    return quality.check_vote_outliers(_models(spark, tables_dir).known_product_reviews)
+    reviews = _models(spark, tables_dir).known_product_reviews
+    stats = open_warehouse(spark).replace(marts.product_vote_stats(reviews), "product_vote_stats")
+    return quality.check_vote_outliers(reviews, stats)
 
 
 def check_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,6 +345,12 @@ def review_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "review_lines"), utc_now())
 
 
+def timed_build_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and check everything; result and run time of every model and check, as logged."""
+    store = open_warehouse(spark, seeds=seed_paths(tables_dir, (*SEEDED, "run_results")))
+    return timed_build_run(store, read_table(spark, tables_dir, "reviews_raw"), utc_now())
+
+
 def replay_example_lines_job(spark: SparkSession, tables_dir: str,
                              now: dt.datetime | None = None) -> DataFrame:
     """The recorded example run from landed lines to check results, every number listed."""

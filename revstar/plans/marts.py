@@ -12,6 +12,11 @@ from revstar.functions.columns import (
 from revstar.operators.aggregates import exact_median, pearson_corr
 from revstar.schemas import PRODUCT_ANALYSIS_COLUMNS
 
+# Products with fewer reviews than this, or as many, have no vote outliers.
+OUTLIER_MIN_REVIEWS = 10
+# Key of the monthly sums.
+PRODUCT_MONTH = ["product_id", "review_month"]
+
 
 def monthly_product_ratings(fact: DataFrame) -> DataFrame:
     """Per product and month with reviews (a NULL month included): review
@@ -57,6 +62,27 @@ def _monthly_partials(fact: DataFrame) -> DataFrame:
     return _monthly_sums(fact, ["product_id", "product_category", "review_month"])
 
 
+def product_months(reviews: DataFrame) -> DataFrame:
+    """Monthly sums per product, from which the product mart can be built and to which later
+    reviews can be added."""
+    return _monthly_sums(reviews.where(F.col("product_id").isNotNull()), PRODUCT_MONTH)
+
+
+def add_product_months(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The monthly sums of two disjoint sets of reviews taken together."""
+    def together(name: str):
+        pick = F.min if name == "first_time" else F.max if name == "last_time" else F.sum
+        return pick(name).alias(name)
+    return stored.unionByName(added).groupBy(*PRODUCT_MONTH).agg(
+        *[together(c) for c in stored.columns if c not in PRODUCT_MONTH])
+
+
+def product_analysis_from_months(months: DataFrame, products: DataFrame) -> DataFrame:
+    """Product mart rows from monthly sums; the dimension only adds the category."""
+    dim = products.where(F.col("product_id").isNotNull()).select("product_id", "product_category")
+    return _finish(_rollup(months.join(dim, on="product_id", how="inner")))
+
+
 def _rollup(partials: DataFrame) -> DataFrame:
     """Product totals and the newest two monthly means from monthly sums; the
     trend window partitions by product, so the roll-up adds no shuffle."""
@@ -96,12 +122,8 @@ def product_analysis_from_staged(staged: DataFrame, products: DataFrame) -> Data
     the join sees one row per product-month and a hot product cannot skew it;
     the dimension only adds the category and drops NULL products.
     """
-    rows = staged.where(F.col("product_id").isNotNull()).select(
-        "product_id", review_month("review_time").alias("review_month"), "overall_rating",
-        "helpful_vote", "review_time", "review_length")
-    sums = _monthly_sums(rows, ["product_id", "review_month"])
-    dim = products.where(F.col("product_id").isNotNull()).select("product_id", "product_category")
-    return _finish(_rollup(sums.join(dim, on="product_id", how="inner")))
+    rows = staged.withColumn("review_month", review_month("review_time"))
+    return product_analysis_from_months(product_months(rows), products)
 
 
 def latest_month_trends(fact: DataFrame) -> DataFrame:
@@ -156,6 +178,15 @@ def product_rating_change(analysis: DataFrame) -> DataFrame:
         (F.col("latest_month_rating") - F.col("previous_month_rating")).alias("rating_change"))
 
 
+def product_vote_stats(fact: DataFrame, min_reviews: int = OUTLIER_MIN_REVIEWS) -> DataFrame:
+    """Mean and sample deviation of helpful votes of each product with more than ``min_reviews`` rows."""
+    return (fact.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.avg("helpful_vote").alias("avg_helpful_votes"),
+        F.stddev_samp("helpful_vote").alias("stddev_helpful_votes"))
+        .where(F.col("_n") > min_reviews).drop("_n"))
+
+
 def reviewer_activity(fact: DataFrame) -> DataFrame:
     """Per reviewer id, over all its fact rows whatever the name."""
     return fact.groupBy("reviewer_id").agg(

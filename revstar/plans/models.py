@@ -66,6 +66,10 @@ class ReviewModels:
         return self._stored("reviewer_analysis",
                             marts.reviewer_analysis(self.fact_reviews, self.dim_reviewers))
 
+    @cached_property
+    def product_vote_stats(self) -> DataFrame:
+        return self._stored("product_vote_stats", marts.product_vote_stats(self.fact_reviews))
+
 
 def stored_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime) -> ReviewModels:
     """Models as a build left them in ``store``; staging views stay lazy."""

@@ -22,7 +22,6 @@ from revstar.plans.models import ReviewModels
 
 # Limits of the custom checks.
 MAX_REVIEW_LENGTH = 10000
-OUTLIER_MIN_REVIEWS = 10
 OUTLIER_Z = 3.0
 STALE_AFTER_HOURS = 48
 WARN_AFTER_HOURS = 24
@@ -31,10 +30,6 @@ RATING_RANGE = (1.0, 5.0)
 RATIO_RANGE = (0.0, 1.0)
 
 
-def _raw_target(category: str, column: str) -> str:
-    return f"reviews_raw.{category}.{column}"
-
-
 # -- generic checks -------------------------------------------------------------
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -99,20 +94,13 @@ def check_review_length(fact: DataFrame, limit: int = MAX_REVIEW_LENGTH) -> Data
     return fact.where(F.col("review_length") > limit).select("review_id", "review_length")
 
 
-def check_vote_outliers(fact: DataFrame, min_reviews: int = OUTLIER_MIN_REVIEWS,
-                        z: float = OUTLIER_Z) -> DataFrame:
-    """Reviews more than ``z`` sample deviations from their product's mean
-    votes, for products with more than ``min_reviews`` rows.
+def check_vote_outliers(fact: DataFrame, stats: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
+    """Reviews more than ``z`` sample deviations from their product's mean votes.
 
-    Product statistics come from an aggregate joined back to the rows (not a
-    window), so a product with a large share of the reviews is reduced
-    map-side instead of being buffered in one task.
+    ``stats`` is :func:`revstar.plans.marts.product_vote_stats` of the same reviews as a stored table. Joining the
+    aggregate itself would tie the reviews to its partitions; against a stored table, adaptive
+    execution splits the partition of a product with a large share of them.
     """
-    stats = (fact.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.avg("helpful_vote").alias("avg_helpful_votes"),
-        F.stddev_samp("helpful_vote").alias("stddev_helpful_votes"))
-        .where(F.col("_n") > min_reviews).drop("_n"))
     scored = fact.select("product_id", "review_id", "helpful_vote").join(
         stats, on="product_id", how="inner")
     scored = scored.select(
@@ -122,6 +110,22 @@ def check_vote_outliers(fact: DataFrame, min_reviews: int = OUTLIER_MIN_REVIEWS,
     return scored.where(F.abs(F.round("z_score", COMPARE_DECIMALS)) > z)
 
 
+def fact_row_checks(fact: DataFrame) -> DataFrame:
+    """Violations of every check that looks at single fact rows, as (check_name, violations), in one pass.
+    An unaccepted sentiment counts once however many rows have it."""
+    rating, sentiment = F.col("overall_rating"), F.col("sentiment")
+    outside = ~rating.between(*RATING_RANGE)
+    counts = {
+        "not_null_fact_reviews_review_id": F.count_if(F.col("review_id").isNull()),
+        "accepted_values_fact_reviews_sentiment": F.count_distinct(F.when(~sentiment.isin(list(SENTIMENTS)), sentiment)),
+        "accepted_range_fact_reviews_overall_rating": F.count_if(outside),
+        "rating_range": F.count_if(outside),
+        "review_length": F.count_if(F.col("review_length") > MAX_REVIEW_LENGTH),
+    }
+    row = fact.agg(*[c.alias(name) for name, c in counts.items()])
+    return row.unpivot([], list(counts), "check_name", "violations")
+
+
 def raw_profile(raw: DataFrame, categories=MODELLED_CATEGORIES) -> DataFrame:
     """One row per modelled category, empty ones included: staging-view name,
     rows, non-NULL ids, products, reviewers and ratings, and the newest load
@@ -298,33 +302,26 @@ def data_quality_report(models: ReviewModels, now: dt.datetime) -> DataFrame:
     All checks are lazy parts of one plan, so each runs whatever the others
     find; a check with no violations still gets its row with 0.
     """
-    def name(kind: str, target: str) -> str:
-        return f"{kind}_{target.replace('reviews_raw.', '').replace('.', '_')}"
+    # Row checks of the fact table come from one pass; the other functions would each read it again.
+    def besides_fact(violations: DataFrame) -> DataFrame:
+        return violations.where(~F.col("target").startswith("fact_reviews."))
 
-    profile = raw_profile(models.raw)
-    not_null = not_null_key_counts(models, profile)
-    nn_names = {t: name("not_null", t) for t in
-                [_raw_target(c, "review_id") for c in MODELLED_CATEGORIES]
-                + ["dim_products.product_id", "fact_reviews.review_id",
-                   "product_analysis.product_id", "reviewer_analysis.reviewer_id"]}
-    names_map = F.create_map(*[x for t, n in nn_names.items() for x in (F.lit(t), F.lit(n))])
-    parts = [not_null.select(names_map[F.col("target")].alias("check_name"), "violations")]
+    def named(rows: DataFrame, kind: str) -> DataFrame:
+        target = F.translate(F.regexp_replace("target", r"^reviews_raw\.", ""), ".", "_")
+        return rows.select(F.concat(F.lit(f"{kind}_"), target).alias("check_name"), "violations")
 
     def counted(violations: DataFrame, kind: str) -> DataFrame:
-        prefix = F.lit(f"{kind}_")
-        target = F.regexp_replace(F.regexp_replace(F.col("target"), r"^reviews_raw\.", ""),
-                                  r"\.", "_")
-        return violations.groupBy("target").agg(F.count(F.lit(1)).alias("violations")).select(
-            F.concat(prefix, target).alias("check_name"), "violations")
+        return named(violations.groupBy("target").agg(F.count(F.lit(1)).alias("violations")), kind)
 
-    parts += [
+    profile = raw_profile(models.raw)
+    parts = [
+        named(besides_fact(not_null_key_counts(models, profile)), "not_null"),
         counted(unique_key_violations(models), "unique"),
-        counted(accepted_value_violations(models), "accepted_values"),
+        counted(besides_fact(accepted_value_violations(models)), "accepted_values"),
         counted(relationship_violations(models), "relationships"),
-        counted(value_range_violations(models), "accepted_range"),
-        _rows(check_vote_outliers(models.fact_reviews), "vote_outliers"),
-        _rows(check_rating_range(models.fact_reviews), "rating_range"),
-        _rows(check_review_length(models.fact_reviews), "review_length"),
+        counted(besides_fact(value_range_violations(models)), "accepted_range"),
+        fact_row_checks(models.fact_reviews),
+        _rows(check_vote_outliers(models.fact_reviews, models.product_vote_stats), "vote_outliers"),
         _rows(check_completeness(models.raw, profile), "completeness"),
         _rows(check_freshness(models.raw, now, profile=profile), "freshness"),
     ]

@@ -3,9 +3,17 @@ fingerprint (MD5 of the compressed bytes) that names a file version."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Largest file that is hashed as one value, and bytes read at once from larger ones.
+VALUE_BYTES, CHUNK_BYTES = 2**30, 2**24
+
 
 def scan_jsonl(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Lines of gzip or plain JSON-lines files as (source_path, line_no, line).
@@ -37,11 +45,30 @@ def scan_jsonl(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         "line")
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def _streamed_md5(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """MD5 of each file, read in chunks."""
+    for batch in batches:
+        hashes = []
+        for path in batch["path"]:
+            system, name = fs.FileSystem.from_uri(path.as_py().replace("file:/", "file:///", 1))
+            digest = hashlib.md5()
+            with system.open_input_stream(name, compression=None) as stream:
+                while chunk := stream.read(CHUNK_BYTES):
+                    digest.update(chunk)
+            hashes.append(digest.hexdigest())
+        yield pa.record_batch([batch["path"], pa.array(hashes, pa.string()), batch["size_bytes"]],
+                              ["path", "hash", "size_bytes"])
+
+
+def file_fingerprint(spark: SparkSession, paths: list[str] | str, most_bytes: int = VALUE_BYTES) -> DataFrame:
     """MD5 and size of each file's bytes as (path, hash, size_bytes).
 
-    ``binaryFile`` holds a whole file in one value, which Spark caps at 2 GiB.
+    Spark holds a whole file in one value, which cannot exceed 2 GiB. Files over ``most_bytes``
+    are read in chunks by the executors instead, through a file system that Arrow knows
+    (local or mounted folders, HDFS, S3, GCS).
     """
     files = spark.read.format("binaryFile").load(paths)
-    return files.select(F.col("path"), F.md5(F.col("content")).alias("hash"),
-                        F.col("length").alias("size_bytes"))
+    whole = files.where(F.col("length") <= most_bytes).select(
+        "path", F.md5("content").alias("hash"), F.col("length").alias("size_bytes"))
+    large = files.where(F.col("length") > most_bytes).select("path", F.col("length").alias("size_bytes"))
+    return whole.unionByName(large.mapInArrow(_streamed_md5, "path string, hash string, size_bytes bigint"))

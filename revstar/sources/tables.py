@@ -31,6 +31,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def seed_paths(folder: str, names=("reviews_raw", "file_ledger", "run_log")) -> dict[str, str]:
+# Tables that a warehouse goes on from.
+SEEDED = ("reviews_raw", "file_ledger", "run_log")
+
+
+def seed_paths(folder: str, names=SEEDED) -> dict[str, str]:
     """Stored tables of a snapshot folder, as seeds of a warehouse."""
     return {name: table_path(folder, name) for name in names}

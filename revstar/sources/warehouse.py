@@ -52,6 +52,8 @@ class Warehouse:
         # Versions this object committed or already looked up; the store has
         # one writer, so a version seen here stays the newest.
         self._versions: dict[str, str | None] = {}
+        # Versions this object wrote itself, oldest first: the only ones it may remove.
+        self._written: dict[str, list[str]] = {}
 
     # -- paths ---------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -100,6 +102,8 @@ class Warehouse:
              .partitionBy(*partition_by.get(name, []), COMMIT).parquet(f"{self.path(name)}/rows"))
         self.publish(version, list(replaced), list(appended))
         self._versions.update(dict.fromkeys(replaced, version))
+        for name in replaced:
+            self._written.setdefault(name, []).append(version)
         return version
 
     # -- replaced tables -----------------------------------------------------
@@ -140,6 +144,16 @@ class Warehouse:
             return None
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
+    def prune(self, keep: int = 2) -> None:
+        """Remove all but the newest ``keep`` versions of each replaced table among those that
+        this object wrote. Frames that read an older one can't be used afterwards."""
+        if keep < 1:
+            raise ValueError("the newest version must stay")
+        for name, versions in self._written.items():
+            while len(versions) > keep:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/data/{versions.pop(0)}")
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     # -- append-only tables --------------------------------------------------
     def read_appended(self, name: str, version: str | None = None) -> DataFrame | None:
         """Only the rows this warehouse appended to ``name``, or those of one

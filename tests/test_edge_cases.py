@@ -56,10 +56,11 @@ def test_vote_outliers_boundary(spark):
     eleven = [(f"r{i}", "P", "u", None, 5.0, when, 0, 1, "gift_cards", "positive", when)
               for i in range(10)] + [("hot", "P", "u", None, 5.0, when, 100, 1, "gift_cards",
                                       "positive", when)]
-    out = quality.check_vote_outliers(_fact(spark, eleven)).collect()
+    fact = _fact(spark, eleven)
+    out = quality.check_vote_outliers(fact, marts.product_vote_stats(fact)).collect()
     assert [r.review_id for r in out] == ["hot"]
     assert out[0].z_score == pytest.approx(3.015113, abs=1e-6)
-    assert quality.check_vote_outliers(_fact(spark, eleven[1:])).count() == 0
+    assert marts.product_vote_stats(_fact(spark, eleven[1:])).count() == 0
 
 
 def test_review_length_boundary(spark):
