@@ -136,7 +136,11 @@ def _may_link(percent: int) -> str:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets have a Jaccard similarity of at least ``percent``."""
+    """The pairs (a, b) whose whole sets have a Jaccard similarity of at least ``percent``.
+
+    The pairs are stored first: Spark then knows their size and sends few of them to the sets.
+    """
+    pairs = stored(pairs, "pairs")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
     common = F.size(F.array_intersect("sa", "sb"))
@@ -192,7 +196,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
         if last:
             break
         labels = connected_components(found)
-        groups = stored(members.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+        # Groups only grow, so a band whose members are all in one group stays settled.
+        groups = stored(left.select(*members.columns).join(labels.withColumnRenamed("node", "id"), "id", "left").select(
             *members.columns, F.coalesce("component", "id").alias("component")), "groups")
     return found
 
@@ -218,7 +223,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(bands.join(shared.select("band"), "band").distinct(), "bands")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi"), width), "shingles").dropDuplicates(["id"])
+    texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(shingle_sets(texts, width), "shingles")
     # Most of a set must occur elsewhere, or it has no partner.
     able = stored(shared_shingles(sets), "shared")
     members = members.join(able, "id").where(f"100 * shared >= {percent} * n")

@@ -48,7 +48,7 @@ def hashed_words(texts: list[str | None], marks: bool = True) -> list[np.ndarray
 
 def sliced_words(texts: list[str | None], marks: bool = True) -> Iterator[np.ndarray]:
     """The hashed words of one text after the other, with bounded memory for all."""
-    for lo, hi in text_slices(texts, 2_000_000):
+    for lo, hi in text_slices(texts, 500_000):
         yield from hashed_words(texts[lo:hi], marks)
 
 
