@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 40
 #: A control character that is a token of its own and hardly occurs in texts.
 MARK = "\x01"
@@ -84,7 +84,7 @@ def encoder(path: str) -> WordCacheEncoder:
     return WordCacheEncoder(path)
 
 
-def text_slices(texts: list, most_chars: int = 4_000_000):
+def text_slices(texts: list, most_chars: int = 2_000_000):
     """Ranges of ``texts`` with about ``most_chars`` characters each, to bound memory."""
     start = size = 0
     for i, text in enumerate(texts):
