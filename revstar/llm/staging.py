@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from revstar.session import shared_dir
 
 
+#: Rows that Spark hands to a Python worker at once. Whole documents are long, and both sides hold a batch.
+ROWS_PER_BATCH = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the batches of documents that go to Python workers small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
