@@ -10,7 +10,7 @@ from revstar.llm.languages import identify_languages, train
 from revstar.llm.near_duplicates import near_duplicates
 from revstar.llm.packing import pack
 from revstar.llm.queries import benchmark_items, tokenizer_file
-from revstar.llm.staging import read_input, stored
+from revstar.llm.staging import bound_batches, read_input, stored
 
 #: Share of a document's letters that its main language must hold.
 LEAST_LANGUAGE_SHARE = 0.4
@@ -27,6 +27,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or without a main language. Where no document has a
     known language to learn from, all stay."""
+    bound_batches(spark)
     model = train(docs)
     if not model.languages:
         return docs
