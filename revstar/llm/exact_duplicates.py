@@ -43,23 +43,23 @@ def directory(counts: dict[int, int], bits: int, bucket_rows: int) -> tuple[int,
 def build_index(docs: DataFrame, bucket_rows: int = 200_000) -> DataFrame:
     """Index of the distinct normalised texts of ``docs`` (doc_id, text), stored by bucket.
 
-    Grouping by hash and text compares texts byte by byte, so texts whose hashes collide
-    stay apart; they form a chain in their bucket. Copies are combined before the shuffle.
-    Entries carry the smallest doc_id, the number of copies and the text's SHA-256.
+    The directory is built from hashes alone. It sends every text to its bucket, where texts
+    are compared byte by byte, so those whose hashes collide stay apart: they form a chain.
+    Copies are combined before they are sent, so a text with very many copies makes no
+    bucket large. Entries carry the smallest doc_id, the number of copies and the text's SHA-256.
     """
     spark = docs.sparkSession
-    text = docs.select("doc_id", normalised(F.col("text")).alias("body"))
-    entries = stored(
-        text.select("doc_id", "body", F.xxhash64("body").alias("key")).groupBy("key", "body")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"), "texts")
-    # The prefixes counted here, and so the directory, grow with entries / bucket_rows.
-    bits = max(1, (8 * entries.count() // bucket_rows).bit_length())
-    counts = {r[0]: r[1] for r in entries.groupBy(prefix(F.col("key"), bits)).count().collect()}
+    text = docs.select("doc_id", normalised(F.col("text")).alias("body")).withColumn("key", F.xxhash64("body"))
+    hashes = stored(text.select("key").distinct(), "hashes")
+    # The prefixes counted here, and so the directory, grow with hashes / bucket_rows.
+    bits = max(1, (8 * hashes.count() // bucket_rows).bit_length())
+    counts = {r[0]: r[1] for r in hashes.groupBy(prefix(F.col("key"), bits)).count().collect()}
     depth, slots = directory(counts, bits, bucket_rows)
     table = spark.createDataFrame(list(enumerate(slots)), "slot bigint, bucket int")
     path = new_folder(spark, "hash-index")
-    (entries.withColumn("slot", prefix(F.col("key"), depth)).join(F.broadcast(table), "slot").drop("slot")
+    (text.withColumn("slot", prefix(F.col("key"), depth)).join(F.broadcast(table), "slot")
+     .groupBy("bucket", "key", "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+     .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size", "bucket")
      .repartition("bucket").sortWithinPartitions("bucket", "key", "keep_id")
      .write.partitionBy("bucket").parquet(path))
     return spark.read.schema(INDEX).parquet(path)
