@@ -100,7 +100,7 @@ def _build_one(name: str, raw: DataFrame, built: dict[str, DataFrame], store: Wa
     raise KeyError(name)
 
 
-def _view_row_counts(raw: DataFrame) -> dict[str, int]:
+def view_row_counts(raw: DataFrame) -> dict[str, int]:
     """Rows per staged category; one small row per category reaches the driver."""
     counts = (raw.where(F.col("category").isin(list(staging.STAGING_VIEWS.values())))
               .groupBy("category").count().collect())
@@ -131,7 +131,7 @@ def build_models(store: Warehouse, raw: DataFrame, built_at: dt.datetime,
             built[name] = df
             if kind == "view":
                 # All views are counted in one grouped pass over the raw table.
-                view_rows = _view_row_counts(raw) if view_rows is None else view_rows
+                view_rows = view_row_counts(raw) if view_rows is None else view_rows
                 rows = view_rows.get(staging.STAGING_VIEWS[name], 0)
             else:
                 rows = df.count()

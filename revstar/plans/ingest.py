@@ -38,6 +38,8 @@ from revstar.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 RAW_KEY = ["category", "review_id"]
+#: Stored table of the reviewers whose reviews were erased and may not come back.
+ERASED = "erased_reviewers"
 
 
 # -- line-level work ------------------------------------------------------------
@@ -193,6 +195,12 @@ def version_rows(spark: SparkSession, parsed: DataFrame, plan: IngestPlan,
         *RAW_COLUMNS, "load_order", "line_no", "source_path")
 
 
+def without_erased(store: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows`` without those of reviewers whose erasure the store has on record."""
+    erased = store.read(ERASED)
+    return rows if erased is None else rows.join(erased.select("user_id"), on="user_id", how="left_anti").select(rows.columns)
+
+
 def first_rows(rows: DataFrame) -> DataFrame:
     """First row per (category, review_id) by version order, then line."""
     first = first_per_key(rows, RAW_KEY, [F.col("load_order"), F.col("line_no")])
@@ -252,7 +260,7 @@ def ingest_landed_reviews(store: Warehouse, landed: DataFrame, lines: DataFrame,
         empty = spark.createDataFrame([], raw.select(*RAW_COLUMNS).schema)
         return IngestResult(empty, registered, plan)
     stamps = load_stamps(plan, now)
-    batch = store.replace(first_rows(version_rows(spark, parsed, plan, stamps)), "ingest_batch")
+    batch = store.replace(first_rows(without_erased(store, version_rows(spark, parsed, plan, stamps))), "ingest_batch")
     # The categories of the loaded files, a handful, keep the scan to their partitions.
     categories = [r["category"] for r in batch.select("category").distinct().collect()]
     stored = raw.where(F.col("category").isin(categories)).select(*RAW_KEY)

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from revstar.functions.filenames import category_from_filename
 from revstar.functions.review_json import REVIEW_KEY, USER_KEY
-from revstar.plans import audits, ingest, marts, quality, runlog
-from revstar.plans.build import build_review_marts
+from revstar.plans import audits, ingest, marts, monitoring, quality, runlog
+from revstar.plans.build import MODEL_GRAPH, build_review_marts
 from revstar.plans.models import ReviewModels
 from revstar.plans.refresh import review_refresh_run, timed_build_run
+from revstar.plans.related import related_products
 from revstar.plans.replay import replay_review_lines
+from revstar.plans.text_sentiment import sentiment_of_unrated
 from revstar.schemas import RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources import ledger as ledger_ops
@@ -148,6 +150,30 @@ def keyword_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.keyword_mentions(read_table(spark, tables_dir, "reviews_raw"))
 
 
+def products_reviewed_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the ten others whose reviewers overlap most with its own."""
+    reviews = _models(spark, tables_dir).known_product_reviews
+    pairs = reviews.select("product_id", "reviewer_id").where("reviewer_id is not null").distinct()
+    return related_products(open_warehouse(spark).replace(pairs, "product_reviewers"))
+
+
+def sentiment_of_unrated_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment of reviews without a rating, learned from the texts of rated reviews."""
+    return sentiment_of_unrated(_models(spark, tables_dir).staged, open_warehouse(spark))
+
+
+def review_volume_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per category and day, with days that are far off the two weeks before."""
+    return monitoring.review_volume_anomalies(read_table(spark, tables_dir, "reviews_raw"))
+
+
+def warehouse_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, rows, missing and different values of every column of every model; stored."""
+    models = _models(spark, tables_dir, stored=True)
+    frames = {name: models.staging_view(name) if kind == "view" else getattr(models, name) for name, kind, _ in MODEL_GRAPH}
+    return models.store.replace(monitoring.model_catalog(spark, frames), "warehouse_catalog")
+
+
 # -- checks -------------------------------------------------------------------------
 
 def check_not_null_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:

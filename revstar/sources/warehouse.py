@@ -12,6 +12,9 @@ Nothing written is visible until one row in ``<root>/_commits`` names its versio
 :meth:`Warehouse.commit` publishes several tables by one such row, so a crash at any
 point leaves all of them or none: a file's rows never show without its loaded flag.
 
+A table can be both: rows appended after its newest replaced version count on top of it, so an
+append-only table can be rewritten once in a while.
+
 A warehouse can be layered on a read-only snapshot: ``seeds`` maps a table name
 to an existing Parquet path whose rows count as already stored. Appends add to
 the seed; a replaced table shows the seed until its first own version.
@@ -134,12 +137,11 @@ class Warehouse:
         return df.select(*columns) if columns else df
 
     def read(self, name: str) -> DataFrame | None:
-        """Current content of a table: its newest version, its appended rows
-        plus seed, or its seed alone. None when the table does not exist."""
+        """Current content of a table: its newest version, or else its seed, with the rows
+        appended since. None when the table does not exist."""
         version = self.current_version(name)
-        if version is not None:
-            return self.read_version(name, version)
-        frames = [f for f in (self._seed(name), self.read_appended(name)) if f is not None]
+        base = self._seed(name) if version is None else self.read_version(name, version)
+        frames = [f for f in (base, self.read_appended(name, after=version)) if f is not None]
         if not frames:
             return None
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -155,9 +157,9 @@ class Warehouse:
                 folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     # -- append-only tables --------------------------------------------------
-    def read_appended(self, name: str, version: str | None = None) -> DataFrame | None:
-        """Only the rows this warehouse appended to ``name``, or those of one
-        commit. None when there are no rows."""
+    def read_appended(self, name: str, version: str | None = None, after: str | None = None) -> DataFrame | None:
+        """Only the rows this warehouse appended to ``name``, those of one commit, or
+        those appended ``after`` a version. None when there are no rows."""
         rows = self._read_parquet(f"{self.path(name)}/rows")
         if rows is None:
             return None
@@ -167,6 +169,8 @@ class Warehouse:
         if commits is None:
             return None
         known = commits.where(F.array_contains("appended", name)).select(F.col("version").alias(COMMIT))
+        if after is not None:
+            known = known.where(F.col(COMMIT) > after)
         return rows.join(known, on=COMMIT, how="left_semi").drop(COMMIT)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:

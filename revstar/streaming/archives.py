@@ -30,7 +30,7 @@ from revstar.functions.columns import ts_literal
 from revstar.functions.filenames import category_from_filename
 from revstar.functions.review_json import REVIEW_KEY
 from revstar.operators.relational import first_per_key, insert_if_absent, upsert_by_key
-from revstar.plans.ingest import RAW_KEY, parsed_lines, review_rows
+from revstar.plans.ingest import RAW_KEY, parsed_lines, review_rows, without_erased
 from revstar.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources.warehouse import Warehouse
@@ -118,7 +118,7 @@ class ArchiveLoader:
             "*", now.alias("_loaded_at"), F.col("file_name").alias("_source_file"),
             category_from_filename("file_name").alias("category")).select(
             *RAW_COLUMNS, "file_hash", "fetched_at", "path", "line_no")
-        first = first_per_key(rows, RAW_KEY, [F.col("fetched_at"), F.col("path"), F.col("line_no")])
+        first = first_per_key(without_erased(store, rows), RAW_KEY, [F.col("fetched_at"), F.col("path"), F.col("line_no")])
         new_rows = store.replace(first.select(*RAW_COLUMNS, "file_hash"), "arrived_reviews")
         stored = store.read("reviews_raw")
         if stored is not None:

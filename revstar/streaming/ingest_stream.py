@@ -28,7 +28,7 @@ from revstar.functions.columns import ts_literal
 from revstar.functions.filenames import category_from_filename, unversioned_name
 from revstar.functions.review_json import USER_KEY
 from revstar.operators.relational import ascending_nulls_last, first_per_key, insert_if_absent
-from revstar.plans.ingest import bad_lines, file_counts, parsed_lines, review_rows
+from revstar.plans.ingest import bad_lines, file_counts, parsed_lines, review_rows, without_erased
 from revstar.schemas import LINES_SCHEMA, RAW_COLUMNS
 from revstar.session import utc_now
 from revstar.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ class StreamBatchLoader:
             category_from_filename(unversioned_name("source_path")).alias("category"))
         arrival = (["_arrived", "_file"] if self.landed is None
                    else [*ascending_nulls_last(F.col("fetched_at")), "source_path"])
-        first = first_per_key(rows, RAW_KEY, [F.col(c) if isinstance(c, str) else c for c in [*arrival, "line_no"]])
+        first = first_per_key(without_erased(self.store, rows), RAW_KEY, [F.col(c) if isinstance(c, str) else c for c in [*arrival, "line_no"]])
         stored = self.store.read("reviews_raw")
         new_rows = self.store.replace(first.select(*RAW_COLUMNS), "stream_batch")
         if stored is not None:
