@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
+from operator import attrgetter
 
 import numpy as np
 
@@ -13,6 +15,9 @@ LONGEST_CACHED_WORD = 40
 #: A control character that is a token of its own and hardly occurs in texts.
 MARK = "\x01"
 ODD_SPACE = re.compile(r" (?:\s|$)")
+#: Latin letters that stay letters in lower case, and at most one mark after them.
+MARKS = ".,;:!?"
+PLAIN_WORD = re.compile(f"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+[{MARKS}]?")
 
 
 class WordCacheEncoder:
@@ -27,9 +32,14 @@ class WordCacheEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._cache: dict[str, bytes] = {}
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._space = self._bytes.pre_tokenize_str(" ")[0][0]
+        keeps_space = self._tokenizer.encode(" a", add_special_tokens=False).tokens[0].startswith(self._space)
+        self._lead = self._space if keeps_space else ""
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch(pieces, add_special_tokens=False)
@@ -49,6 +59,23 @@ class WordCacheEncoder:
             ids += [data[i + 4:j - before] for i, j in zip(at, at[1:])]
         return ids
 
+    def _plain_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, each after a space, straight from the tokenizer's model.
+
+        Splitting a text into words costs several times as much as the model does, and
+        here it is known what it would find: the letters, then the mark.
+        """
+        tokenize, token_id = self._tokenizer.model.tokenize, attrgetter("id")
+        stems = [w.rstrip(MARKS) for w in words]
+        letters = list(set(stems))
+        text = " ".join(letters)
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        spelled = self._bytes.pre_tokenize_str(text)[0][0].split(self._space) if text else []
+        ids = {w: array("I", map(token_id, tokenize(self._lead + s))).tobytes() for w, s in zip(letters, spelled)}
+        marks = {m: array("I", map(token_id, tokenize(m))).tobytes() for m in MARKS} | {"": b""}
+        return [ids[stem] + marks[w[len(stem):]] for w, stem in zip(words, stems)]
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         """Pieces after the first, without the space each of them starts with."""
@@ -66,13 +93,17 @@ class WordCacheEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null is empty."""
         split = [self._pieces(t) if t else [""] for t in texts]
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
-        new = set().union(*(pieces[1:] for pieces in split)).difference(self._cache)
+        words = set().union(*(pieces[1:] for pieces in split))
+        new = words.difference(self._cache)
+        if len(self._cache) > CACHED_WORDS:  # only words that came up again stay
+            self._cache = {w: self._cache[w] for w in words.difference(new)}
         odd = [p for p in new if len(p) > LONGEST_CACHED_WORD or MARK in p]
         own = dict(zip(odd, self._ids([" " + p for p in odd])))
-        plain = list(new.difference(odd))
-        self._cache.update(zip(plain, self._word_ids(plain)))
+        new.difference_update(odd)
+        plain = list(filter(PLAIN_WORD.fullmatch, new))
+        self._cache.update(zip(plain, self._plain_ids(plain)))
+        mixed = list(new.difference(plain))
+        self._cache.update(zip(mixed, self._word_ids(mixed)))
         known = self._cache | own if own else self._cache
         first = self._ids([pieces[0] for pieces in split])
         return [a + b"".join(map(known.__getitem__, pieces[1:])) for a, pieces in zip(first, split)]

@@ -36,6 +36,19 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     assert found == whole_ids(name, texts)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_of_latin_letters_and_marks(name, monkeypatch):
+    monkeypatch.setattr("revstar.llm.tokens.CACHED_WORDS", 500)  # so that words leave the cache and come back
+    rng = random.Random(4)
+    letters = [chr(c) for c in range(0xC0, 0x260)] + list("etaoinETAOIN" * 30)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", ".", ",", "?!", "'s", "-"])
+             for _ in range(4000)]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(400)]
+    encoder = WordCacheEncoder(tokenizer_path(name))
+    found = [np.frombuffer(ids, "<u4").tolist() for i in range(0, 400, 50) for ids in encoder.encode(texts[i:i + 50])]
+    assert found == whole_ids(name, texts)
+
+
 def test_token_files_round_trip(spark, odd_docs, odd_rows, no_docs):
     path = new_folder(spark, "test-tokens")
     write_token_files(odd_docs, path, tokenizer_path(BYTES), end_id=2)
