@@ -82,17 +82,23 @@ def shared_dir(spark: SparkSession) -> str:
 TARGET_SHUFFLE_PARTITION_BYTES = 256 * 1024 ** 2
 
 
-def shuffle_partitions_for(input_bytes: int, cores: int,
+def shuffle_partitions_for(shuffled_bytes: int, cores: int,
                            target_bytes: int = TARGET_SHUFFLE_PARTITION_BYTES) -> int:
-    """Initial shuffle partitions for an input of ``input_bytes``: enough that
+    """Initial shuffle partitions for a shuffle of ``shuffled_bytes``: enough that
     each holds about ``target_bytes``, and at least twice the cores. Adaptive
     execution then coalesces small partitions and splits skewed ones."""
-    return max(2 * cores, -(-input_bytes // target_bytes))
+    return max(2 * cores, -(-shuffled_bytes // target_bytes))
 
 
-def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
-    """Settings for a large run, to pass as ``build_session(extra_conf=...)``."""
-    partitions = shuffle_partitions_for(input_bytes, cores)
+def cluster_conf(input_bytes: int, cores: int, shuffled_bytes: int | None = None) -> dict[str, str]:
+    """Settings for a large run, to pass as ``build_session(extra_conf=...)``.
+
+    ``shuffled_bytes`` is the size of the job's largest shuffle, as an earlier run shows it.
+    Jobs that drop the review texts or aggregate before they shuffle move a small part of
+    their input, and each partition too many costs every map task a block. Without it the
+    whole input counts as shuffled, which is safe for memory.
+    """
+    partitions = shuffle_partitions_for(input_bytes if shuffled_bytes is None else shuffled_bytes, cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

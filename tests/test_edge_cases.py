@@ -191,6 +191,8 @@ def test_cluster_sizing():
     assert shuffle_partitions_for(100 * 1024 ** 4, 8000) == 409600
     assert shuffle_partitions_for(1, 8) == 16
     assert cluster_conf(10 ** 12, 64)["spark.sql.shuffle.partitions"] == "3726"
+    assert cluster_conf(10 ** 12, 64, shuffled_bytes=10 ** 11)["spark.sql.shuffle.partitions"] == "373"
+    assert cluster_conf(10 ** 12, 64, shuffled_bytes=0)["spark.sql.shuffle.partitions"] == "128"
 
 
 def test_loading_only_blank_lines_appends_nothing(spark):
