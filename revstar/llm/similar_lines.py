@@ -39,11 +39,20 @@ def probe_keys(edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def _candidates(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (a, b) of ``lines`` (id, line, size) that have a segment in common."""
+    indexed = lines.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.explode(index_keys(edits)).alias("key"))
+    probes = lines.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.explode(probe_keys(edits)).alias("key"))
+    return (indexed.join(probes, "key").where("a <> b and (size_a < size_b or a < b)")
+            .where(F.col("size_b") - F.col("size_a") <= edits).select("a", "b"))
+
+
 def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """For each line of the texts of ``docs`` (doc_id, text): its class and whether it stays.
 
     Lines are linked if at most ``edits`` insertions, deletions and replacements tell them
-    apart; lines under ``min_chars`` characters, where that says little, only if equal. Equal
+    apart. Where the shorter one has under ``min_chars`` characters, half as many edits count,
+    and under half of ``min_chars``, where edits say little, only equal lines are one. Equal
     lines are one class and are compared once. Returns doc_id, line_no (from 0), class_doc_id
     and class_line_no (where the line first occurs), copies, links (different lines linked to
     it) and kept: true for the first copy of a line that has no link to an earlier one. Null
@@ -59,14 +68,13 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataF
         lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("id"), "line", "first", "copies",
                 F.char_length("line").alias("size"), F.md5("line").alias("digest")), "lines")
-    long = classes.where(F.col("size") >= min_chars)
-    indexed = long.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.explode(index_keys(edits)).alias("key"))
-    probes = long.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.explode(probe_keys(edits)).alias("key"))
-    pairs = (indexed.join(probes, "key").where("a <> b and (size_a < size_b or a < b)")
-             .where(F.col("size_b") - F.col("size_a") <= edits).select("a", "b").distinct())
+    few = edits // 2
+    pairs = _candidates(classes.where(F.col("size") >= min_chars), edits).unionByName(
+        _candidates(classes.where(F.col("size").between(min_chars // 2, min_chars - 1 + few)), few)).distinct()
+    allowed = F.when(F.least(F.char_length("line_a"), F.char_length("line_b")) >= min_chars, edits).otherwise(few)
     text = classes.select("id", "line", "first")
     near = (pairs.join(text.toDF("a", "line_a", "first_a"), "a").join(text.toDF("b", "line_b", "first_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0))
+            .where(F.levenshtein("line_a", "line_b", edits).between(0, allowed)))
     links = stored(near.select(F.explode(F.array(
         F.struct(F.col("a").alias("id"), (F.col("first_b") < F.col("first_a")).alias("later")),
         F.struct(F.col("b").alias("id"), (F.col("first_a") < F.col("first_b")).alias("later")))).alias("x"))

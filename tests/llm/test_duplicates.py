@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -101,12 +102,15 @@ def test_repeated_spans(odd_docs, odd_rows, no_docs):
     assert remove_repeated_spans(no_docs).count() == 0
 
 
-def edit_distance(a, b):
+def edit_distance(a, b, most=2):
+    """Edits between two texts, or any number above ``most`` if there are more."""
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         new = [i]
         for j, y in enumerate(b, 1):
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        if min(new) > most:  # the rows below can't hold less
+            return most + 1
         row = new
     return row[-1]
 
@@ -116,8 +120,8 @@ def test_similar_lines(odd_docs, odd_rows, no_docs):
     places: dict[str, list] = {}
     for i, n, line in lines:
         places.setdefault(line, []).append((i, n))
-    near = {a: {b for b in places if a != b and min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2
-                and edit_distance(a, b) <= 2} for a in places}
+    near = {a: {b for b in places if a != b and min(len(a), len(b)) >= 10 and abs(len(a) - len(b)) <= 2
+                and edit_distance(a, b) <= (2 if min(len(a), len(b)) >= 20 else 1)} for a in places}
     docs = odd_docs.where("text is null or length(text) < 5000")
     found = {(r.doc_id, r.line_no): r for r in similar_lines(docs).collect()}
     assert found.keys() == {(i, n) for i, n, _ in lines}
@@ -130,6 +134,28 @@ def test_similar_lines(odd_docs, odd_rows, no_docs):
     assert similar_lines(no_docs).count() == 0
 
 
+def test_short_lines_allow_fewer_edits(spark):
+    rng = random.Random(6)
+    lines = set()
+    for size in [8, 9, 10, 11, 15, 18, 19, 20, 21, 22] * 2:
+        line = "".join(rng.choices("abcdef ", k=size))
+        for edits in (0, 1, 1, 1, 2, 2, 2, 3):
+            changed = line
+            for _ in range(edits):
+                at = rng.randrange(len(changed))
+                changed = changed[:at] + rng.choice(["", "x", changed[at] + "y"]) + changed[at + 1:]
+            lines.add(changed)
+    lines = sorted(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    found = {lines[r.doc_id]: r.links for r in similar_lines(docs).collect()}
+
+    def linked(a: str, b: str) -> bool:
+        shorter = min(len(a), len(b))
+        return a != b and shorter >= 10 and abs(len(a) - len(b)) <= 2 and edit_distance(a, b) <= (2 if shorter >= 20 else 1)
+    assert found == {a: sum(linked(a, b) for b in lines) for a in lines}
+    assert sum(n for line, n in found.items() if len(line) < 20) > 20
+
+
 def test_exact_duplicates_survive_long_chains_of_copies(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
     assert near_duplicates(docs).where("component_id = 0").count() == 5000
