@@ -26,8 +26,12 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 #: Alphabets of common encodings, the smallest first.
 ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER,
              UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_")
+SIZES = np.array([len(a) for a in ALPHABETS])
 #: For each alphabet, the place of every byte in it.
-PLACES = {a: bytes(max(a.find(chr(b)), 0) for b in range(256)) for a in ALPHABETS}
+PLACES = np.array([max(a.find(chr(b)), 0) for a in ALPHABETS for b in range(256)])
+#: For every byte, one bit for each alphabet that has it, and the smallest alphabet in each set of such bits.
+MEMBERS = np.array([sum((chr(b) in a) << i for i, a in enumerate(ALPHABETS)) for b in range(256)], dtype=np.uint8)
+SMALLEST = np.array([max(0, (bits & -bits).bit_length() - 1) for bits in range(256)])
 SEPARATORS = bytes(b for b in range(256) if b >= 128 or not chr(b).isalnum())
 #: Least lengths of the classes in which strings are judged.
 LENGTHS = (20, 28, 40, 64)
@@ -36,7 +40,7 @@ STEPS = 1000
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 STRINGS = "array<struct<start:int,end:int,length:int,step:int>>"
-FOUND = f"doc_id bigint, known {SPANS}, tokens {STRINGS}, ordinary {STRINGS}"
+FOUND = f"doc_id bigint, known {SPANS}, tokens {STRINGS}"
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -47,23 +51,32 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def randomness(string: str) -> float:
-    """How well ``string`` passes for independent draws from its alphabet: the least of three p-values.
+def likeness(strings: np.ndarray) -> np.ndarray:
+    """How well each row of ASCII codes passes for independent draws from its alphabet: the least of three p-values.
 
     The alphabet is the smallest of ALPHABETS that has all its characters. Chi-squared compares
     their counts with equal ones, the runs test counts changes between the halves of the
     alphabet, and the last test correlates neighbours.
     """
-    alphabet = next(a for a in ALPHABETS if not set(string).difference(a))
-    n, size = len(string), len(alphabet)
-    codes = np.frombuffer(string.encode().translate(PLACES[alphabet]), dtype=np.uint8).astype(np.int64)
-    chi_squared = size / n * float((np.bincount(codes) ** 2).sum()) - n
-    uniformity = (chi_squared - size + 1) / math.sqrt(2 * (size - 1) * (n - 1) / n)
-    changes = np.count_nonzero(np.diff(codes >= size / 2))
-    runs = (2 * changes - n + 1) / math.sqrt(n - 1)
-    centred = codes - (size - 1) / 2
-    correlation = float(centred[:-1] @ centred[1:]) / ((size**2 - 1) / 12 * math.sqrt(n - 1))
-    return min(math.erfc(abs(z) / math.sqrt(2)) for z in (uniformity, runs, correlation))
+    rows, n = strings.shape
+    alphabet = SMALLEST[np.bitwise_and.reduce(MEMBERS[strings], axis=1)]
+    size = SIZES[alphabet]
+    codes = PLACES[alphabet[:, None] * 256 + strings]
+    places = codes + SIZES.max() * np.arange(rows)[:, None]
+    counts = np.bincount(places.ravel(), minlength=SIZES.max() * rows).reshape(rows, SIZES.max())
+    chi_squared = size / n * np.einsum("ij,ij->i", counts, counts) - n
+    uniformity = (chi_squared - size + 1) / np.sqrt(2 * (size - 1) * (n - 1) / n)
+    upper = codes >= size[:, None] / 2
+    runs = (2 * np.count_nonzero(upper[:, 1:] != upper[:, :-1], axis=1) - n + 1) / math.sqrt(n - 1)
+    centred = codes - (size[:, None] - 1) / 2
+    correlation = np.einsum("ij,ij->i", centred[:, :-1], centred[:, 1:]) / ((size**2 - 1) / 12 * math.sqrt(n - 1))
+    worst = np.abs([uniformity, runs, correlation]).max(axis=0) / math.sqrt(2)
+    return np.array([math.erfc(z) for z in worst.tolist()])
+
+
+def randomness(string: str) -> float:
+    """The likeness of a single string."""
+    return float(likeness(np.frombuffer(string.encode(), dtype=np.uint8)[None])[0])
 
 
 def judged(string: str, start: int = 0) -> tuple[int, int, int, int]:
@@ -72,24 +85,44 @@ def judged(string: str, start: int = 0) -> tuple[int, int, int, int]:
     return start, start + len(string), length, min(int(randomness(string) * STEPS), STEPS - 1)
 
 
-def ordinary_strings(text: str) -> list[tuple[int, int, int, int]]:
-    """Strings of words without the spaces between them, one for each length class, judged like tokens."""
-    letters = TOKEN.sub("", text).encode("utf-8", "surrogatepass").translate(None, SEPARATORS).decode()
-    ends = np.cumsum(LENGTHS).tolist()
-    return [judged(letters[end - length:end]) for length, end in zip(LENGTHS, ends) if end <= len(letters)]
+def ordinary_strings(texts: list[str | None]) -> dict[int, np.ndarray]:
+    """For each length class, how many ordinary strings have each likeness in steps.
+
+    They are the words of each whole text without the spaces between them and without tokens, cut into
+    strings of that length; only an end too short for another one is left.
+    """
+    letters = [TOKEN.sub("", t or "").encode("utf-8", "surrogatepass").translate(None, SEPARATORS) for t in texts]
+    counts = {}
+    for length in LENGTHS:
+        cut = b"".join(t[:len(t) // length * length] for t in letters)
+        strings, counts[length] = np.frombuffer(cut, dtype=np.uint8).reshape(-1, length), np.zeros(STEPS, dtype=np.int64)
+        for at in range(0, len(strings), 5000):  # bounds memory for very long texts
+            steps = (likeness(strings[at:at + 5000]) * STEPS).astype(np.int64)
+            counts[length] += np.bincount(np.minimum(steps, STEPS - 1), minlength=STEPS)
+    return counts
+
+
+def count_ordinary(docs: DataFrame) -> DataFrame:
+    """(length, step, n): the ordinary strings in all texts of ``docs``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, n in ordinary_strings(batch.column(0).to_pylist()).items():
+                steps = np.flatnonzero(n)
+                yield pa.record_batch([pa.array(np.full(len(steps), length)), pa.array(steps), pa.array(n[steps])],
+                                      ["length", "step", "n"])
+    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "length bigint, step bigint, n bigint")
+            .groupBy("length", "step").agg(F.sum("n").alias("n")))
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
-    """Known secrets, long tokens and ordinary strings of each text."""
+    """Known secrets and long tokens of each text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {name: pa.list_(pa.struct([(field, pa.int32()) for field in fields])) for name, fields in (
-            ("known", ("start", "kind", "end")), ("tokens", ("start", "end", "length", "step")),
-            ("ordinary", ("start", "end", "length", "step")))}
+            ("known", ("start", "kind", "end")), ("tokens", ("start", "end", "length", "step")))}
         for batch in batches:
             texts = [value.as_py() or "" for value in batch["text"]]
             found = {"known": map(known_secrets, texts),
-                     "tokens": ([judged(m[0], m.start()) for m in TOKEN.finditer(t)] for t in texts),
-                     "ordinary": map(ordinary_strings, texts)}
+                     "tokens": ([judged(m[0], m.start()) for m in TOKEN.finditer(t)] for t in texts)}
             arrays = []
             for name, rows in found.items():
                 fields = [f.name for f in types[name].value_type]
@@ -98,23 +131,22 @@ def scan_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scan, FOUND)
 
 
-def least_steps(found: DataFrame, false_share: float) -> dict[int, int]:
+def least_steps(found: DataFrame, ordinary: DataFrame, false_share: float) -> dict[int, int]:
     """For each length class, the least likeness from which tokens count as random.
 
     Tokens of a class are taken from the likeness on at which the ordinary strings of that length
     let expect at most ``false_share`` ordinary ones among them. Short strings tell less, so
     their bound is higher; without a safe one, it is out of reach.
     """
-    def steps(column: str, ordinary: bool) -> DataFrame:
-        return found.select(F.explode(column).alias("s")).select("s.length", "s.step", F.lit(ordinary).alias("ordinary"))
+    tokens = found.select(F.explode("tokens").alias("s")).groupBy("s.length", "s.step").agg(F.count("*").alias("n"))
     counts: dict[tuple[int, bool], np.ndarray] = {(n, o): np.zeros(STEPS) for n in LENGTHS for o in (False, True)}
-    for row in steps("tokens", False).unionByName(steps("ordinary", True)).groupBy("length", "step", "ordinary").count().collect():
-        counts[row["length"], row["ordinary"]][row["step"]] = row["count"]
+    for row in tokens.withColumn("ordinary", F.lit(False)).unionByName(ordinary.withColumn("ordinary", F.lit(True))).collect():
+        counts[row["length"], row["ordinary"]][row["step"]] = row["n"]
     bounds = dict.fromkeys(LENGTHS, STEPS)
     for length in LENGTHS:
-        tokens, ordinary = (np.cumsum(counts[length, o][::-1])[::-1] for o in (False, True))
-        expected = tokens[0] * (ordinary + 1) / (ordinary[0] + 1)
-        safe = np.flatnonzero((tokens > 0) & (expected <= false_share * tokens))
+        judged_tokens, usual = (np.cumsum(counts[length, o][::-1])[::-1] for o in (False, True))
+        expected = judged_tokens[0] * (usual + 1) / (usual[0] + 1)
+        safe = np.flatnonzero((judged_tokens > 0) & (expected <= false_share * judged_tokens))
         if len(safe):
             bounds[length] = int(safe[0])
     return bounds
@@ -139,7 +171,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     """
     found = stored(scan_texts(docs), "secrets")
     known = F.col("known")
-    least = F.create_map(*[F.lit(x) for pair in least_steps(found, false_share).items() for x in pair])
+    least = F.create_map(*[F.lit(x) for pair in least_steps(found, count_ordinary(docs), false_share).items() for x in pair])
     random = F.filter("tokens", lambda t: (t["step"] >= least[t["length"]]) & ~F.exists(
         known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     added = F.transform(random, lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"),

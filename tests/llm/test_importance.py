@@ -10,7 +10,7 @@ import zlib
 from collections import Counter
 
 from revstar.llm.importance import BUCKETS, importance_sample
-from revstar.llm.secret_scan import find_secrets, randomness
+from revstar.llm.secret_scan import find_secrets, ordinary_strings, randomness
 
 
 def runs(text: str | None) -> list[int]:
@@ -88,6 +88,20 @@ def test_random_strings_are_found_and_ordinary_ones_left_alone(spark):
     assert len(found - planted) <= 0.1 * len(found)
 
 
+def test_ordinary_text_is_learned_from_whole_texts(spark):
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    draw = lambda n: "".join(rng.choices(letters, k=n))
+    start = "the words at the start of each text look like a language " * 5
+    # Where the words after the start are as random as the strings, these don't stand out.
+    for rest, least, most in ((lambda: "and so do the others " * 40, 32, 40), (lambda: " ".join(draw(8) for _ in range(100)), 0, 2)):
+        rows = [(i, f"{start}{rest()} {draw(44)}") for i in range(40)]
+        found = find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).where("spans like '%random%'").count()
+        assert least <= found <= most
+    counts = ordinary_strings(["ab cd, " * 100, None, "é" + "x" * 19])
+    assert {length: n.sum() for length, n in counts.items()} == {20: 20, 28: 14, 40: 10, 64: 6}
+
+
 def test_randomness_is_low_for_each_kind_of_order():
     rng = random.Random(5)
     assert randomness("".join(rng.choices("0123456789abcdef", k=64))) > 0.01
