@@ -2,43 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Products of one reviewer that meet in one group. Longer lists are split, see ``shared_reviewers``.
-BLOCK_PRODUCTS = 500
+#: Pairs of a product and a reviewer per group of products that is compared at once, and the least number of groups.
+BLOCK_PAIRS = 250_000
+LEAST_GROUPS = 32
+RELATED = "product_id string, rank int, related_product_id string, shared_reviewers bigint, similarity double"
 
 
-def shared_reviewers(pairs: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
-    """(a, b, shared) for products a < b that at least two reviewers have in common.
+def most_related(reviewers: pa.Table, most: int | None) -> pa.Table:
+    """The ``most`` products (None: all) that are closest to each of the ``own`` products of ``reviewers``.
 
-    ``pairs`` holds distinct (product_id, reviewer_id). A reviewer's products are dealt over
-    blocks of about ``block``, and each two blocks meet in a group of their own, so no task
-    gets all pairs of a very active reviewer. The counts combine before they are shuffled.
+    Each row lists all products of one reviewer (product_id, n) and which of them are to be
+    compared here. Every reviewer of an own product has a row, so its overlaps are complete.
     """
-    counted = pairs.join(pairs.groupBy("reviewer_id").agg(F.count("*").alias("n")).where("n > 1"), "reviewer_id").select(
-        "reviewer_id", "product_id", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("product_id"), "blocks").cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = counted.select("reviewer_id", F.col("product_id").alias("a"), own.alias("i"), every.alias("j"))
-    right = counted.select("reviewer_id", F.col("product_id").alias("b"), own.alias("j"), every.alias("i"))
-    return (left.join(right, ["reviewer_id", "i", "j"]).where("a < b").groupBy("a", "b")
-            .agg(F.count("*").alias("shared")).where("shared > 1"))
+    lists, own = reviewers["products"].combine_chunks(), reviewers["own"].combine_chunks()
+    products = lists.flatten()
+    names = pc.unique(products.field("product_id"))
+    names = names.take(pc.sort_indices(names))
+    codes = pc.index_in(products.field("product_id"), names).to_numpy()
+    sizes = np.zeros(len(names), dtype=np.int64)
+    sizes[codes] = products.field("n").to_numpy()
+    by_reviewer = np.split(codes, np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
+    wanted, reviewer = pc.index_in(own.flatten(), names).to_numpy(), pc.list_parent_indices(own).to_numpy()
+    order = np.argsort(wanted, kind="stable")
+    starts = np.flatnonzero(np.diff(wanted[order], prepend=-1))
+    found = []
+    for product, rows in zip(wanted[order][starts], np.split(reviewer[order], starts[1:])):
+        other, shared = np.unique(np.concatenate([by_reviewer[r] for r in rows.tolist()]), return_counts=True)
+        kept = (shared > 1) & (other != product)
+        other, shared = other[kept], shared[kept]
+        similarity = shared / (sizes[product] + sizes[other] - shared)
+        best = np.lexsort((other, -shared, -similarity))[:most]
+        found.append((np.full(len(best), product), np.arange(1, len(best) + 1), other[best], shared[best], similarity[best]))
+    product, rank, other, shared, similarity = map(np.concatenate, zip(*found))
+    return pa.table({"product_id": names.take(pa.array(product)), "rank": pa.array(rank, pa.int32()),
+                     "related_product_id": names.take(pa.array(other)), "shared_reviewers": shared, "similarity": similarity})
 
 
-def related_products(pairs: DataFrame, most: int = 10, block: int = BLOCK_PRODUCTS) -> DataFrame:
-    """The ``most`` products whose reviewers overlap most with those of each product.
+def related_products(pairs: DataFrame, most: int | None = 10, block: int = BLOCK_PAIRS) -> DataFrame:
+    """The ``most`` products (None: all) whose reviewers overlap most with those of each product.
 
     ``pairs`` holds distinct (product_id, reviewer_id) without NULLs. Similarity is the share
     of the reviewers of either product who reviewed both; ties go to more shared reviewers, then to
     the smaller id. Products with a single shared reviewer are not related.
+
+    Products are dealt over groups, and a reviewer's list of products goes once to each group that
+    has one of them. Pairs of products, whose number grows with the square of a list, exist
+    for one product at a time and are never shuffled.
     """
+    groups = max(LEAST_GROUPS, pairs.count() // block)
     sizes = pairs.groupBy("product_id").agg(F.count("*").alias("n")).where("n > 1")
-    shared = (shared_reviewers(pairs.join(sizes, "product_id", "left_semi"), block).join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-              .withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))))
-    both = shared.select(F.explode(F.array(*(
-        F.struct(F.col(x).alias("product_id"), F.col(y).alias("related_product_id"), F.col("shared").alias("shared_reviewers"), "similarity")
-        for x, y in (("a", "b"), ("b", "a"))))).alias("r")).select("r.*")
-    best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), F.desc("shared_reviewers"), "related_product_id")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
-        "product_id", "rank", "related_product_id", "shared_reviewers", "similarity")
+    lists = (pairs.join(sizes, "product_id").groupBy("reviewer_id")
+             .agg(F.collect_list(F.struct("product_id", "n")).alias("products")).where("size(products) > 1"))
+
+    def group(product):
+        return F.pmod(F.xxhash64(product["product_id"]), F.lit(groups)).cast("int")
+
+    dealt = lists.select("products", F.explode(F.array_distinct(F.transform("products", group))).alias("group"))
+    own = F.transform(F.filter("products", lambda p: group(p) == F.col("group")), lambda p: p["product_id"])
+    return (dealt.select("group", "products", own.alias("own")).groupBy("group")
+            .applyInArrow(lambda reviewers: most_related(reviewers, most), RELATED))
+
+
+def shared_reviewers(pairs: DataFrame, block: int = BLOCK_PAIRS) -> DataFrame:
+    """(a, b, shared) for products a < b that at least two reviewers have in common."""
+    return related_products(pairs, None, block).where("product_id < related_product_id").select(
+        F.col("product_id").alias("a"), F.col("related_product_id").alias("b"), F.col("shared_reviewers").alias("shared"))
