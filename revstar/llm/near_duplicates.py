@@ -138,11 +138,12 @@ def _may_link(percent: int) -> str:
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets have a Jaccard similarity of at least ``percent``.
 
-    The pairs are stored first: Spark then knows their size and sends few of them to the sets.
+    The pairs are stored first: Spark then knows their size and sends few of them to the sets,
+    once for either end, so that only the sets of pairs are shuffled.
     """
-    pairs = stored(pairs, "pairs")
+    pairs = stored(pairs.select("a", "b"), "pairs")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
+            .join(pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"), ["a", "b"]))
     common = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
@@ -218,11 +219,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     known = sketch.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     member = stored(known.join(classes, "set_id"), "members")
-    bands = member.where("doc_id = id").select("id", F.col("n_shingles").alias("n"), *SKETCH,
-                                                F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(bands.join(shared.select("band"), "band").distinct(), "bands")
-    involved = members.select(F.col("id").alias("doc_id")).distinct()
+    sketched = member.where("doc_id = id").withColumnRenamed("n_shingles", "n")
+    # Most bands hold one document. Only what tells documents apart is shuffled to find the others.
+    bands = sketched.select("id", "n", "low", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    meeting = stored(bands.join(shared.select("band"), "band").distinct(), "bands")
+    members = stored(meeting.join(sketched.select("id", "n", *SKETCH).distinct(), ["id", "n", "low"])
+                     .select("band", "id", "n", *SKETCH), "members")
+    # Stored first: where they are few, Spark sends the ids to the texts instead of shuffling these.
+    involved = stored(members.select(F.col("id").alias("doc_id")).distinct(), "involved")
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stored(shingle_sets(texts, width), "shingles")
     # Most of a set must occur elsewhere, or it has no partner.

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from revstar.llm.components import connected_components
 from revstar.llm.exact_duplicates import directory, exact_duplicates
-from revstar.llm.near_duplicates import band_rows, most_different_bits, near_duplicates, parities
+from revstar.llm.near_duplicates import band_rows, confirmed, most_different_bits, near_duplicates, parities
 from revstar.llm.repeated_spans import remove_repeated_spans
 from revstar.llm.similar_lines import similar_lines
+from revstar.llm.staging import stored
 
 
 def test_exact_duplicates(odd_docs, odd_rows, no_docs):
@@ -77,6 +78,19 @@ def test_parities_never_differ_more_than_the_sets():
         assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(*odd)) <= len(a) + len(b)
 
 
+def test_few_pairs_are_sent_to_the_sets(spark):
+    sets = stored(spark.range(3000).selectExpr("id", "transform(sequence(0, 19), x -> if(x < 18, x, x + id)) AS shingles"), "sets")
+    pairs = spark.createDataFrame([(1, 2), (1, 900), (5, 5)], "a bigint, b bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+        links = confirmed(pairs, sets, 85)
+        assert links._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 2
+        assert sorted(map(tuple, links.collect())) == [(1, 2), (5, 5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_connected_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
