@@ -7,14 +7,17 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revstar.llm.shingles import mix
 from revstar.llm.staging import stored
+from revstar.llm.tokens import text_slices
 
 SAMPLE = 16  # bytes of the substrings that route a window
+ROUTE_BITS = 40  # of a hash; passages that meet by chance have no window in common
 BYTE_KEYS = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
+PASSAGES = "route bigint, doc_id bigint, start bigint, stop bigint, passage binary"
 SUMMARY = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
 
 
@@ -41,7 +44,7 @@ def window_routes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[:n], least[span - width:][:n])
     starts = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1])
-    return least[starts].view(np.int64), starts, np.append(starts[1:], n)
+    return (least[starts] >> np.uint64(64 - ROUTE_BITS)).view(np.int64), starts, np.append(starts[1:], n)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -61,37 +64,73 @@ def _routes(docs: DataFrame, length: int) -> DataFrame:
     return _texts(docs).where("doc_id is not null").mapInArrow(run, "route bigint, doc_id bigint")
 
 
+def _shared_routes(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, route) for the routes that a document shares with another one.
+
+    Sorted by route, such a row has a neighbour from another document.
+    """
+    row = Window.partitionBy("route").orderBy("doc_id")
+    near = _routes(docs, length).select("route", "doc_id", F.lag("doc_id").over(row).alias("before"),
+                                        F.lead("doc_id").over(row).alias("after"))
+    return near.where("before <> doc_id or after <> doc_id").select("doc_id", "route")
+
+
 def _passages(docs: DataFrame, length: int) -> DataFrame:
-    """(route, doc_id, start, passage) for the ``routes`` that each document shares with others."""
+    """The passages of each document that belong to its shared ``routes``, with their place.
+
+    Of copies that meet in one batch only those of the earliest document keep their bytes;
+    the others are known to go, so frequent passages are not sent on with every copy.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for doc_id, text, shared in zip(*b.columns):
-                text = as_bytes(text.as_py())
-                routes, starts, ends = window_routes(text, length)
-                at = np.flatnonzero(np.isin(routes, shared.values.to_numpy()))
-                passages = [text[i:j + length - 1] for i, j in zip(starts[at].tolist(), ends[at].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(routes[at]), pa.array([doc_id.as_py()] * len(at), pa.int64()), pa.array(starts[at]),
-                     pa.array(passages, pa.binary())], names=["route", "doc_id", "start", "passage"])
-
-    return docs.mapInArrow(run, "route bigint, doc_id bigint, start bigint, passage binary")
+            texts = b.column(1).to_pylist()
+            for lo, hi in text_slices(texts):
+                rows: list[tuple] = []
+                first: dict[bytes, int] = {}
+                for doc_id, text, shared in zip(b.column(0)[lo:hi].to_pylist(), texts[lo:hi], b.column(2)[lo:hi]):
+                    text = as_bytes(text)
+                    routes, starts, ends = window_routes(text, length)
+                    at = np.flatnonzero(np.isin(routes, shared.values.to_numpy()))
+                    for route, i, j in zip(routes[at].tolist(), starts[at].tolist(), (ends[at] + length - 1).tolist()):
+                        passage = text[i:j]
+                        first[passage] = min(doc_id, first.get(passage, doc_id))
+                        rows.append((route, doc_id, i, j, passage))
+                if rows:
+                    *places, passages = zip(*rows)
+                    kept = [p if first[p] == doc_id else None for p, doc_id in zip(passages, places[1])]
+                    yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in places), pa.array(kept, pa.binary())],
+                                                     names=["route", "doc_id", "start", "stop", "passage"])
+
+    return docs.mapInArrow(run, PASSAGES)
+
+
+def _ranked(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The rank of each of the ``wanted`` keys among them; other places hold 0."""
+    ranks = np.zeros(len(keys), dtype=np.int64)
+    ranks[wanted] = np.unique(keys[wanted], return_inverse=True)[1]
+    return ranks
 
 
 def earliest_owner(passages: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
     """For every window of each passage, the smallest of ``owners`` whose passage holds it.
 
-    Sorts the suffixes of all passages by their first ``length`` bytes: ranks of 1, 2, 4, ...
+    Sorts the suffixes of all passages by their first ``length`` bytes: ranks of 8, 16, 32, ...
     bytes are joined in pairs until they cover a window. Equal ranks are equal windows.
+    Strings that reach into the next passage are never ranked.
     """
-    text = np.frombuffer(b"".join(passages), dtype=np.uint8)
-    ranks, width = text.astype(np.int64), 1
+    sizes = np.array([len(p) for p in passages])
+    ends = np.cumsum(sizes)
+    room = np.repeat(ends, sizes) - np.arange(ends[-1])
+    keys, width = np.frombuffer(b"".join(passages), dtype=np.uint8).astype(np.uint64), 1
+    while 2 * width <= min(8, length):  # so few bytes are a number themselves
+        keys, width = (keys[:-width] << np.uint64(8 * width)) + keys[width:], 2 * width
+    ranks = _ranked(keys, room[:len(keys)] >= width)
     while width < length:
         step = min(width, length - width)
         pairs = ranks[:-step] * (int(ranks.max()) + 1) + ranks[step:]
-        ranks, width = np.unique(pairs, return_inverse=True)[1], width + step
-    sizes = np.array([len(p) for p in passages])
-    ends = np.cumsum(sizes)
-    inside = np.arange(len(ranks)) <= np.repeat(ends - length, sizes)[:len(ranks)]
+        width += step
+        ranks = _ranked(pairs, room[:len(pairs)] >= width)
+    inside = room[:len(ranks)] >= length
     owner = np.repeat(owners, sizes)[:len(ranks)]
     least = np.full(int(ranks.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, ranks[inside], owner[inside])
@@ -105,39 +144,60 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _repeats(distinct: DataFrame, length: int, batch_bytes: int = 4_000_000) -> DataFrame:
-    """Add to each distinct passage the ranges of bytes that an earlier document holds too.
+def _repeats(passages: DataFrame, length: int, batch_bytes: int = 1_000_000) -> DataFrame:
+    """(doc_id, start, stop): the bytes of each passage that an earlier document holds too.
 
-    ``distinct`` is sorted by route; passages with one route stay together, others need not.
+    A document after the first holder of a passage loses all of it. The first may lose parts,
+    if other passages have the same route. All passages with one route come in one run of rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        size = 0
-
-        def solve() -> pa.RecordBatch:
-            route, passage, first = zip(*rows)
-            first = np.array(first)
-            cuts = []
-            for own, least in zip(first, earliest_owner(passage, first, length)):
-                starts, ends = _runs(least < own)
-                cuts.append([{"start": int(i), "stop": int(j) + length - 1} for i, j in zip(starts, ends)])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(passage, pa.binary()), pa.array(first), pa.array(cuts, kind)],
-                names=["route", "passage", "first_doc", "cuts"])
+        firsts: list[tuple[bytes, int, list[int]]] = []  # distinct passages, first holder, where it has them
+        cuts: list[tuple[int, int, int]] = []
+        size = same_route = 0
+        route = passage = None
+
+        def solve() -> None:
+            owners = np.array([doc_id for _, doc_id, _ in firsts])
+            for (_, own, places), least in zip(firsts, earliest_owner([p for p, *_ in firsts], owners, length)):
+                for i, j in zip(*(edge.tolist() for edge in _runs(least < own))):
+                    cuts.extend((own, start + i, start + j + length - 1) for start in places)
+            firsts.clear()
+
+        def found() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*cuts)], names=["doc_id", "start", "stop"])
+            cuts.clear()
+            return out
 
         for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns)):
-                if size >= batch_bytes and row[0] != rows[-1][0]:
-                    yield solve()
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[1])
-        if rows:
-            yield solve()
-
-    return distinct.select("route", "passage", "first_doc").mapInArrow(
-        run, "route bigint, passage binary, first_doc bigint, cuts array<struct<start:bigint,stop:bigint>>")
+            for now, doc_id, start, stop, text in zip(*(c.to_pylist() for c in b.columns)):
+                if now == route and text == passage:
+                    if doc_id > firsts[-1][1]:
+                        cuts.append((doc_id, start, stop))
+                    else:
+                        firsts[-1][2].append(start)
+                    continue
+                if now != route:
+                    if same_route == 1:  # nothing else to compare it with
+                        size -= len(firsts.pop()[0])
+                    if size >= batch_bytes:
+                        solve()
+                        size = 0
+                    same_route = 0
+                route, passage = now, text
+                firsts.append((text, doc_id, [start]))
+                size += len(text)
+                same_route += 1
+            if cuts:
+                yield found()
+        if same_route == 1:
+            firsts.pop()
+        if firsts:
+            solve()
+        if cuts:
+            yield found()
+
+    return (passages.repartition("route").sortWithinPartitions("route", "passage", "doc_id")
+            .mapInArrow(run, "doc_id bigint, start bigint, stop bigint"))
 
 
 def _without(docs: DataFrame) -> DataFrame:
@@ -169,26 +229,18 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with
     a smaller doc_id. Documents meet through the smallest hash among the substrings of each
-    such string; only passages whose hash occurs in two documents are collected, and of equal
-    passages one. Their suffixes are sorted to find the earliest document of each string.
+    such string; only passages whose hash occurs in two documents are collected. Of equal passages
+    one is compared with others: their suffixes are sorted to find the earliest document of each string.
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the ``kept`` bytes. Null
     texts count as empty; a row without doc_id keeps its text; rows with one doc_id never
     remove each other's text, but should differ in their ids; further columns are ignored;
     an empty table gives no rows.
     """
     texts = _texts(docs)
-    shared = (_routes(docs, length).groupBy("route").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("route"))
-    wanted = _routes(docs, length).join(shared, "route").groupBy("doc_id").agg(F.collect_set("route").alias("routes"))
+    shared = stored(_shared_routes(docs, length), "routes")
+    wanted = shared.groupBy("doc_id").agg(F.collect_set("route").alias("routes"))
     passages = stored(_passages(texts.join(wanted, "doc_id"), length), "passages")
-    distinct = (passages.groupBy("route", "passage").agg(F.min("doc_id").alias("first_doc"))
-                .repartition("route").sortWithinPartitions("route"))
-    known = stored(_repeats(distinct, length), "repeats")
-    # A document after the first holder of a passage loses all of it; the first may lose parts.
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.length("passage").cast("bigint").alias("stop")))
-    cut = (passages.join(known, ["route", "passage"])
-           .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first_doc"), whole)
-                                                .otherwise(F.col("cuts"))).alias("cut"))
-           .select("doc_id", F.struct((F.col("start") + F.col("cut.start")).alias("start"),
-                                      (F.col("start") + F.col("cut.stop")).alias("stop")).alias("cut")))
-    return _without(texts.join(cut.groupBy("doc_id").agg(F.collect_list("cut").alias("cuts")), "doc_id", "left"))
+    known = passages.where("passage is null").select("doc_id", "start", "stop")
+    cuts = stored(known.unionByName(_repeats(passages.where("passage is not null"), length)), "cuts")
+    by_doc = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    return _without(texts.join(by_doc, "doc_id", "left"))

@@ -11,6 +11,8 @@ from revstar.session import shared_dir
 
 #: Rows that Spark hands to a Python worker at once. Whole documents are long, and both sides hold a batch.
 ROWS_PER_BATCH = 1000
+#: Removes the shuffle files of a query when it ends, not when the driver's memory is cleaned.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -30,7 +32,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage:
-    a lost executor costs later steps nothing but a new read."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    a lost executor costs later steps nothing but a new read. What was shuffled for it is
+    not needed any more and leaves the executors' disks at once."""
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

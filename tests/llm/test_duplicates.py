@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from revstar.llm.components import connected_components
 from revstar.llm.exact_duplicates import directory, exact_duplicates
 from revstar.llm.near_duplicates import band_rows, confirmed, most_different_bits, near_duplicates, parities
-from revstar.llm.repeated_spans import remove_repeated_spans
+from revstar.llm.repeated_spans import _passages, remove_repeated_spans, window_routes
 from revstar.llm.similar_lines import similar_lines
 from revstar.llm.staging import stored
+from tests.llm.conftest import make_words
 
 
 def test_exact_duplicates(odd_docs, odd_rows, no_docs):
@@ -116,6 +117,16 @@ def test_repeated_spans(odd_docs, odd_rows, no_docs):
     assert remove_repeated_spans(no_docs).count() == 0
 
 
+def test_copies_of_a_passage_are_sent_on_once(spark):
+    passage = " ".join(make_words(7, 30))
+    docs = spark.createDataFrame([(i, passage) for i in range(50, 0, -1)], "doc_id bigint, text string").coalesce(1)
+    routes = [int(r) for r in set(window_routes(passage.encode(), 50)[0])]
+    rows = _passages(docs.withColumn("routes", F.array(*map(F.lit, routes)).cast("array<bigint>")), 50).collect()
+    assert {r.doc_id for r in rows if r.passage is not None} == {1}
+    assert {r.doc_id for r in rows} == set(range(1, 51))
+    assert sum(r.n_removed for r in remove_repeated_spans(docs, length=50).collect()) == 49 * len(passage)
+
+
 def edit_distance(a, b, most=2):
     """Edits between two texts, or any number above ``most`` if there are more."""
     row = list(range(len(b) + 1))
