@@ -52,13 +52,18 @@ def sliced_words(texts: list[str | None], marks: bool = True) -> Iterator[np.nda
         yield from hashed_words(texts[lo:hi], marks)
 
 
+def run_keys(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of runs of words, given as one array for each place in the run."""
+    total = np.full(len(words[0]), len(words), dtype=np.uint64)
+    for place, values in zip(PLACES, words):
+        total += values * place
+    return mix(total)
+
+
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all runs of ``width`` words in order; a shorter sequence counts as one run."""
     size = min(width, len(words))
     if not size:
         return words
     n = len(words) - size + 1
-    total = np.full(n, size, dtype=np.uint64)
-    for i in range(size):
-        total += words[i:i + n] * PLACES[i]
-    return mix(total)
+    return run_keys([words[i:i + n] for i in range(size)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from revstar.llm.decontamination import contaminated
 from revstar.llm.languages import identify_languages, train
-from revstar.llm.perplexity import perplexities, score_quality, text_pieces
+from revstar.llm.perplexity import common_runs, marks, perplexities, rate_texts, score_quality, text_pieces
 from revstar.llm.perplexity import train as train_pieces
 from revstar.llm.url_filter import FilterCascade, filter_urls, hosts_naming
 from tests.llm.conftest import make_words
@@ -110,6 +110,17 @@ def test_perplexity_equals_plain_kneser_ney(spark):
     assert found == pytest.approx(dict(enumerate(expected)))
 
 
+def test_only_rare_runs_are_joined_to_the_model(spark, odd_docs):
+    docs = odd_docs.select("doc_id", F.lit("aa").alias("lang"), "text")
+    model, every = train_pieces(docs.where("doc_id % 2 = 0"))
+    scores = lambda most: sorted((r.doc_id, r.perplexity) for r in perplexities(docs, model, every, most).collect())
+    expected = [pytest.approx(row) for row in scores(10**6)]
+    assert scores(0) == expected and scores(500) == expected
+    sent = lambda most: rate_texts(docs, *common_runs(model, most), marks(model)).agg(F.sum(F.size("other"))).first()[0]
+    assert sent(10**6) < 0.01 * sent(0)
+    assert len(common_runs(model, 500)[0]) <= 500
+
+
 @pytest.mark.parametrize("per_index", [3, 1000])
 def test_decontamination(spark, no_docs, per_index):
     rng = random.Random(4)
