@@ -25,13 +25,13 @@ def index_keys(edits: int) -> Column:
     return F.array(*(_segment(F.col("line"), F.col("size"), i, edits) for i in range(edits + 1)))
 
 
-def probe_keys(edits: int) -> Column:
-    """Substrings that can equal a segment of a line up to ``edits`` characters shorter.
+def probe_keys(edits: int, shorter_by: range) -> Column:
+    """Substrings that can equal a segment of a line shorter by a number of characters in ``shorter_by``.
 
     The edits before and after a matching segment must add up, which leaves few places.
     """
     keys = []
-    for shorter in range(edits + 1):
+    for shorter in shorter_by:
         for i in range(edits + 1):
             after = edits - i
             for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
@@ -40,11 +40,17 @@ def probe_keys(edits: int) -> Column:
 
 
 def _candidates(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ``lines`` (id, line, size) that have a segment in common."""
-    indexed = lines.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.explode(index_keys(edits)).alias("key"))
-    probes = lines.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.explode(probe_keys(edits)).alias("key"))
-    return (indexed.join(probes, "key").where("a <> b and (size_a < size_b or a < b)")
-            .where(F.col("size_b") - F.col("size_a") <= edits).select("a", "b"))
+    """Pairs (a, b) of ``lines`` (id, line, size) that have a segment in common, b not the shorter one.
+
+    Nearly all keys are met by no other line, so their rows hold no more than an id: as it is
+    where a shorter line is sought, and as -1 - id where one of the same size is.
+    """
+    indexed = lines.select(F.explode(index_keys(edits)).alias("key"), F.col("id").alias("a"))
+    same_size = lines.select(F.explode(probe_keys(edits, range(1))).alias("key"), (-1 - F.col("id")).alias("b"))
+    shorter = lines.select(F.explode(probe_keys(edits, range(1, edits + 1))).alias("key"), F.col("id").alias("b"))
+    # Of two lines of one size, each seeks the other: one pair is enough.
+    return (indexed.join(same_size.unionByName(shorter), "key").where("if(b < 0, a < -1 - b, a <> b)")
+            .select("a", F.expr("if(b < 0, -1 - b, b)").alias("b")))
 
 
 def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:

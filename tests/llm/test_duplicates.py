@@ -13,7 +13,7 @@ from revstar.llm.components import connected_components
 from revstar.llm.exact_duplicates import directory, exact_duplicates
 from revstar.llm.near_duplicates import band_rows, confirmed, most_different_bits, near_duplicates, parities
 from revstar.llm.repeated_spans import _passages, remove_repeated_spans, window_routes
-from revstar.llm.similar_lines import similar_lines
+from revstar.llm.similar_lines import _candidates, similar_lines
 from revstar.llm.staging import stored
 from tests.llm.conftest import make_words
 
@@ -184,3 +184,15 @@ def test_short_lines_allow_fewer_edits(spark):
 def test_exact_duplicates_survive_long_chains_of_copies(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
     assert near_duplicates(docs).where("component_id = 0").count() == 5000
+
+
+def test_lines_seek_each_other_with_ids_alone(spark):
+    texts = ["a line of thirty characters or", "a line of thirty characters oR", "a line of thirty characters", "something else of some length"]
+    lines = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "id bigint, line string, size int")
+    found = _candidates(lines.where("id <> 2"), 2)
+    assert {tuple(r) for r in found.collect()} == {(0, 1)}
+    assert {tuple(r) for r in _candidates(lines.where("id in (0, 2)"), 3).collect()} == {(2, 0)}
+    plan = found._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    assert [plan.children().apply(i).output().length() for i in (0, 1)] == [2, 2]
